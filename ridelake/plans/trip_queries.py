@@ -405,3 +405,10 @@ VALID_DAILY_COUNTS_SQL = f"""
 SELECT request_date, CAST(count(*) AS BIGINT) AS row_count FROM ({CLEAN_TRIPS_SQL})
 GROUP BY request_date ORDER BY request_date
 """
+
+
+def sample_trips_n(spark: SparkSession, base_dir: str, n: int = 10_000, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` random raw trips (all when fewer), the same ones on every run."""
+    from ridelake.operators.sampling import sample_n
+
+    return sample_n(trips(spark, base_dir), n, seed, "trip_id")
