@@ -10,11 +10,16 @@ extraction.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+# Ship this module's functions with each task, so executors need not have
+# the package installed to run the extraction.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_BREAK = "\f"
 
