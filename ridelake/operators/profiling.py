@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators.quantiles import approx_quantiles, exact_quantiles, long_values
+from ridelake.operators.windows import null_safe_join
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
@@ -160,27 +161,31 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return _long(wide, structs)
 
 
-def crosstab(df: DataFrame, row: str, col: str, name: str = "row_count") -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str, name: str = "row_count",
+             max_values: int = 10000) -> DataFrame:
     """Contingency table in long form: every present row value with every
     present column value, absent pairs as 0. Rows with a null key are left out.
 
-    ``pivot`` finds the column values first (bounded by ``spark.sql.pivotMaxValues``),
-    then counts all pairs in one aggregate.
+    Pairs are counted in one aggregate. The column's distinct values (at most
+    ``max_values``, as for a pivot) are gathered into one array by a scalar
+    subquery and exploded next to each row value, which lists every
+    combination without a cross join; values that differ only in case stay
+    apart, which a pivot's column names would not.
     """
     kept = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
-    wide = kept.groupBy(row).pivot(col).count().fillna(0)
-    values = [c for c in wide.columns if c != row]
-    if not values:
-        return kept.select(F.col(row), F.col(col).cast("string").alias(col),
-                           F.lit(0).cast("bigint").alias(name)).limit(0)
-    long = wide.unpivot([row], values, col, name)
-    return long.select(row, col, F.col(name).cast("bigint").alias(name))
+    counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias(name))
+    values = counts.agg(F.array_sort(F.collect_set(col)).alias("v")).select(
+        F.when(F.size("v") > max_values,
+               F.raise_error(F.lit(f"crosstab: more than {max_values} distinct values in {col}")))
+        .otherwise(F.col("v")).alias("v")).scalar()
+    grid = counts.select(row).distinct().select(row, F.explode(values).alias(col))
+    return (null_safe_join(grid, counts, [row, col], "left")
+            .select(row, col, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)))
 
 
 def crosstab_shares(df: DataFrame, row: str, col: str, name: str = "share") -> DataFrame:
     """``crosstab`` with each row's counts divided by the row total."""
     counts = crosstab(df, row, col, "__n")
-    from pyspark.sql import Window
     total = F.sum("__n").over(Window.partitionBy(row))
     return counts.select(row, col, (F.col("__n") / total).alias(name))
 
@@ -284,9 +289,11 @@ def kernel_density(df: DataFrame, col: str, by: str | None = None, grid: int = 2
              .agg(F.grouping("g").alias("overall"), F.count(F.lit(1)).alias("n"),
                   F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi"))
              .filter((F.col("n") >= 2) & (F.col("s") > 0))
+             .filter((F.col("overall") == 1) | F.col("g").isNotNull())
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
     counts = (base.groupingSets([["g", "v"], ["v"]], "g", "v")
-              .agg(F.grouping("g").alias("overall"), F.count(F.lit(1)).alias("cnt")))
+              .agg(F.grouping("g").alias("overall"), F.count(F.lit(1)).alias("cnt"))
+              .filter((F.col("overall") == 1) | F.col("g").isNotNull()))
     if not by:
         stats = stats.filter(F.col("overall") == 1)
         counts = counts.filter(F.col("overall") == 1)

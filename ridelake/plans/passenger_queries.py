@@ -42,8 +42,10 @@ def passenger_projection(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("SibSp") + F.col("Parch")).alias("family_size"))
 
 
+# Spark upper-cases with Unicode's full mappings (ß becomes SS); DuckDB keeps
+# one character, so the reference SQL spells that case out.
 PASSENGER_PROJECTION_SQL = """
-SELECT PassengerId, Name, upper(Name) AS name_upper, Sex, Age, Age + 10 AS age_plus_10,
+SELECT PassengerId, Name, replace(upper(Name), 'ẞ', 'SS') AS name_upper, Sex, Age, Age + 10 AS age_plus_10,
   Age > 30 AS age_over_30, Age IS NULL AS age_missing, Fare BETWEEN 10 AND 50 AS fare_10_to_50,
   SibSp + Parch AS family_size
 FROM passengers

@@ -120,9 +120,11 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _corr_sql(a: str, b: str) -> str:
-    cond = f"{a} IS NOT NULL AND {b} IS NOT NULL"
-    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN var_samp({a}) FILTER (WHERE {cond}) > 0 "
-            f"AND var_samp({b}) FILTER (WHERE {cond}) > 0 THEN corr({b}, {a}) END AS corr FROM trips")
+    # NaN counts as missing, as in the null counts.
+    x, y = (f"(CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END)" for c in (a, b))
+    cond = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN var_samp({x}) FILTER (WHERE {cond}) > 0 "
+            f"AND var_samp({y}) FILTER (WHERE {cond}) > 0 THEN corr({y}, {x}) END AS corr FROM trips")
 
 
 CORRELATION_MATRIX_SQL = "\nUNION ALL ".join(
