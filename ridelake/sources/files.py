@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV dialect the passenger lists use: a header line, commas, fields quoted
-# with " when they hold a comma or quote, and a quote inside a field doubled.
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
-               "multiLine": "false"}
+# with " when they hold a comma or quote, a quote inside a field doubled, and
+# white space inside fields kept as it is.
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "false",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def table_path(base_dir: str, name: str) -> str:
