@@ -69,6 +69,43 @@ def null_counts(df: DataFrame) -> DataFrame:
                         for i, c in enumerate(cols)])
 
 
+def _typed_long(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``(c, l, d, t, s)`` rows: column index and its value in one typed slot.
+
+    Integers go to ``l``, floating values to ``d``, timestamps and dates to
+    ``t`` and everything else to ``s`` (as text), so values compare exactly
+    within a column while all columns share one narrow row layout.
+    """
+    structs = []
+    for i, c in enumerate(cols):
+        t = df.schema[c].dataType
+        slot = ("l" if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) else
+                "d" if isinstance(t, (T.FloatType, T.DoubleType, T.DecimalType)) else
+                "t" if isinstance(t, (T.TimestampNTZType, T.TimestampType, T.DateType)) else "s")
+        values = {
+            "l": F.col(c).cast("long") if slot == "l" else F.lit(None).cast("long"),
+            "d": F.col(c).cast("double") if slot == "d" else F.lit(None).cast("double"),
+            "t": F.col(c).cast("timestamp_ntz") if slot == "t" else F.lit(None).cast("timestamp_ntz"),
+            "s": F.col(c).cast("string") if slot == "s" else F.lit(None).cast("string"),
+        }
+        structs.append(F.struct(F.lit(i).alias("c"), *[v.alias(k) for k, v in values.items()]))
+    return df.select(F.inline(F.array(*structs)))
+
+
+def exact_distinct_counts(df: DataFrame, cols: list[str], name: str = "distinct_count") -> DataFrame:
+    """Distinct values per column, a null counting as one value.
+
+    All columns are unpivoted into one narrow typed layout and deduplicated
+    together (partial deduplication in every task, then one shuffle), which
+    is several times cheaper than one ``count(DISTINCT)`` per column.
+    """
+    spark = df.sparkSession
+    counts = _typed_long(df, cols).distinct().groupBy("c").agg(F.count(F.lit(1)).alias(name))
+    names = spark.createDataFrame(list(enumerate(cols)), "c int, column_name string")
+    return names.join(counts, "c", "left").select(
+        "column_name", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
+
+
 def cardinality_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Distinct values per column.
 
@@ -81,11 +118,7 @@ def cardinality_profile(df: DataFrame, approximate: bool = False, rsd: float = 0
         wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"__d{i}") for i, c in enumerate(cols)])
         return _long(wide, [F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").alias("distinct_estimate"))
                             for i, c in enumerate(cols)])
-    wide = df.agg(*[F.count_distinct(c).alias(f"__d{i}") for i, c in enumerate(cols)],
-                  *[F.max(F.col(c).isNull().cast("int")).alias(f"__n{i}") for i, c in enumerate(cols)])
-    return _long(wide, [F.struct(F.lit(c).alias("column_name"),
-                                 (F.col(f"__d{i}") + F.coalesce(F.col(f"__n{i}"), F.lit(0))).alias("distinct_count"))
-                        for i, c in enumerate(cols)])
+    return exact_distinct_counts(df, cols)
 
 
 def category_counts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -147,18 +180,24 @@ def correlation_and_covariance(df: DataFrame, a: str, b: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson's r for every ordered pair of ``cols``, each pair on its complete rows.
 
-    One aggregate computes the ``k (k + 1) / 2`` distinct pairs; the result is
-    mirrored into all ``k^2`` ordered pairs.
+    Every row yields one ``(pair, x, y)`` entry per distinct pair
+    (``k (k + 1) / 2``); a grouped aggregate per pair reduces each task to one
+    partial row per pair before the shuffle. The result is mirrored into all
+    ``k^2`` ordered pairs.
     """
+    spark = df.sparkSession
+    # Clean each column once; the pairs then refer to plain columns.
+    values = df.select(*[_present(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    present = {c: _present(df, c) for c in cols}
-    wide = df.agg(*[_safe_corr(present[cols[j]], present[cols[i]]).alias(f"__r{i}_{j}") for i, j in pairs])
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            name = f"__r{min(i, j)}_{max(i, j)}"
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(name).alias("corr")))
-    return _long(wide, structs)
+    entries = F.array(*[F.struct(F.lit(i * len(cols) + j).alias("pair"), F.col(f"v{i}").alias("x"),
+                                 F.col(f"v{j}").alias("y")) for i, j in pairs])
+    per_pair = (values.select(F.inline(entries)).groupBy("pair")
+                .agg(_safe_corr(F.col("y"), F.col("x")).alias("corr")))
+    k = len(cols)
+    grid = spark.createDataFrame(
+        [(a, b, min(i, j) * k + max(i, j)) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "col_a string, col_b string, pair int")
+    return grid.join(per_pair, "pair", "left").select("col_a", "col_b", "corr")
 
 
 def crosstab(df: DataFrame, row: str, col: str, name: str = "row_count",
@@ -370,8 +409,6 @@ def profile_report(df: DataFrame) -> DataFrame:
     nums = numeric_columns(df)
     wide = df.agg(F.count(F.lit(1)).alias("__rows"),
                   *[F.count_if(_missing(df, c)).alias(f"__m{i}") for i, c in enumerate(cols)],
-                  *[F.count_distinct(c).alias(f"__d{i}") for i, c in enumerate(cols)],
-                  *[F.max(F.col(c).isNull().cast("int")).alias(f"__z{i}") for i, c in enumerate(cols)],
                   *_moment_aggs(df, nums))
     def d(x: Column) -> Column:
         return x.cast("double")
@@ -379,13 +416,14 @@ def profile_report(df: DataFrame) -> DataFrame:
     structs = []
     for i, c in enumerate(cols):
         structs += [_stat(c, "rows", d(F.col("__rows"))),
-                    _stat(c, "nulls", d(F.col(f"__m{i}"))),
-                    _stat(c, "distinct", d(F.col(f"__d{i}") + F.coalesce(F.col(f"__z{i}"), F.lit(0))))]
+                    _stat(c, "nulls", d(F.col(f"__m{i}")))]
     for i, c in enumerate(nums):
         for stat, name in [("mean", f"__mean{i}"), ("stddev", f"__sd{i}"), ("min", f"__min{i}"),
                            ("max", f"__max{i}")]:
             structs.append(_stat(c, stat, d(F.col(name))))
-    basic = _long(wide, structs)
+    basic = _long(wide, structs).unionByName(
+        exact_distinct_counts(df, cols).select("column_name", F.lit("distinct").alias("statistic"),
+                                               F.col("distinct_count").cast("double").alias("value")))
     if not nums:
         return basic
     q = exact_quantiles(df, nums, [0.25, 0.5, 0.75])

@@ -55,10 +55,16 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
         F.sum("cnt").alias("n"))
 
     # Bucket number = how many bounds lie below the value: monotone in value,
-    # so buckets are ordered ranges and equal values share a bucket.
-    bucketed = (counts.join(F.broadcast(bounds), "column_name")
-                .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("value"))))
-                .drop("bounds"))
+    # so buckets are ordered ranges and equal values share a bucket. Found by
+    # a binary search over the sorted bounds, one compiled step per bit.
+    bucketed = counts.join(F.broadcast(bounds), "column_name").withColumn("bucket", F.lit(0))
+    step = 1 << max(0, (buckets - 1).bit_length() - 1)
+    while step >= 1:
+        probe = F.col("bucket") + F.lit(step)
+        below = (probe <= F.lit(buckets - 1)) & (F.try_element_at("bounds", probe) < F.col("value"))
+        bucketed = bucketed.withColumn("bucket", F.when(below, probe).otherwise(F.col("bucket")))
+        step >>= 1
+    bucketed = bucketed.drop("bounds")
 
     before = Window.partitionBy("column_name").orderBy("bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
