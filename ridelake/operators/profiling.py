@@ -263,9 +263,12 @@ def box_stats(df: DataFrame, cols: list[str], whis: float = 1.5) -> DataFrame:
 
 def outlier_rows(df: DataFrame, col: str, whis: float = 1.5) -> DataFrame:
     """The rows whose ``col`` lies beyond the box-plot fences of the whole table."""
-    f = fences(df, [col], whis).select(F.struct("lower_fence", "upper_fence").alias("f")).scalar()
+    # Two numbers for the whole table, read once.
+    f = fences(df, [col], whis).select("lower_fence", "upper_fence").first()
+    if f is None or f["lower_fence"] is None:
+        return df.limit(0)
     v = F.col(col)
-    return df.filter((v < f["lower_fence"]) | (v > f["upper_fence"]))
+    return df.filter((v < F.lit(f["lower_fence"])) | (v > F.lit(f["upper_fence"])))
 
 
 def histogram(df: DataFrame, col: str) -> DataFrame:
@@ -287,23 +290,27 @@ def histogram(df: DataFrame, col: str) -> DataFrame:
                     r / (F.lit(2.0) * F.sqrt(n)))
     width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
     k = F.when(r == 0, F.lit(1)).otherwise(F.ceil(r / width).cast("int"))
-    spec = stats.filter(F.col("n") > 0).select(lo.alias("lo"), hi.alias("hi"), k.alias("k"))
-    s = spec.select(F.struct("lo", "hi", "k").alias("s")).scalar()
+    # One row of three numbers: read it once and plan the binning with literals.
+    spec = stats.filter(F.col("n") > 0).select(lo.alias("lo"), hi.alias("hi"), k.alias("k")).first()
+    spark = df.sparkSession
+    if spec is None:
+        return spark.createDataFrame([], "bin_index int, bin_start double, bin_end double, row_count bigint")
+    lo_v, hi_v, k_v = float(spec["lo"]), float(spec["hi"]), int(spec["k"])
+    step_v = (hi_v - lo_v) / k_v
 
     def edge(i: Column) -> Column:
-        return F.when(i >= s["k"], s["hi"]).otherwise(s["lo"] + i * ((s["hi"] - s["lo"]) / s["k"]))
+        return F.when(i >= F.lit(k_v), F.lit(hi_v)).otherwise(F.lit(lo_v) + i * F.lit(step_v))
 
     v = F.col("v")
-    raw = F.when(s["hi"] == s["lo"], F.lit(0)).otherwise(
-        F.floor((v - s["lo"]) * (s["k"] / (s["hi"] - s["lo"])))).cast("int")
-    first = F.least(F.greatest(raw, F.lit(0)), s["k"] - 1)
+    raw = (F.lit(0) if hi_v == lo_v else F.floor((v - F.lit(lo_v)) * F.lit(k_v / (hi_v - lo_v)))).cast("int")
+    first = F.least(F.greatest(raw, F.lit(0)), F.lit(k_v - 1))
     binned = (vals.select(v, first.alias("b0"))
               .withColumn("b1", F.when((v < edge(F.col("b0"))) & (F.col("b0") > 0), F.col("b0") - 1)
                           .otherwise(F.col("b0")))
-              .withColumn("bin_index", F.when((v >= edge(F.col("b1") + 1)) & (F.col("b1") < s["k"] - 1),
+              .withColumn("bin_index", F.when((v >= edge(F.col("b1") + 1)) & (F.col("b1") < k_v - 1),
                                               F.col("b1") + 1).otherwise(F.col("b1"))))
     counts = binned.groupBy("bin_index").agg(F.count(F.lit(1)).alias("row_count"))
-    bins = spec.select(F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin_index"))
+    bins = spark.range(k_v).select(F.col("id").cast("int").alias("bin_index"))
     return (bins.join(counts, "bin_index", "left")
             .select(F.col("bin_index").cast("int").alias("bin_index"),
                     edge(F.col("bin_index")).alias("bin_start"),
@@ -365,16 +372,20 @@ def pair_distribution(df: DataFrame, cols: list[str], label: str, bins: int = 10
     pairs, aggregated per task before the shuffle.
     """
     present = {c: _present(df, c) for c in cols}
-    rng = df.agg(*[F.min(present[c]).alias(f"lo{i}") for i, c in enumerate(cols)],
-                 *[F.max(present[c]).alias(f"hi{i}") for i, c in enumerate(cols)])
-    r = rng.select(F.struct(*rng.columns).alias("r")).scalar()
+    # The global range of every column: one row, read once.
+    r = df.agg(*[F.min(present[c]).alias(f"lo{i}") for i, c in enumerate(cols)],
+               *[F.max(present[c]).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
 
     def bin_of(i: int, c: str) -> Column:
         lo, hi = r[f"lo{i}"], r[f"hi{i}"]
-        raw = F.floor(F.lit(float(bins)) * (present[c] - lo) / (hi - lo))
+        if lo is None:
+            return F.lit(None).cast("int")
+        if hi == lo:
+            return F.when(present[c].isNull(), F.lit(None)).otherwise(F.lit(0)).cast("int")
+        raw = F.floor(F.lit(float(bins)) * (present[c] - F.lit(lo)) / F.lit(hi - lo))
         # Not least(): it skips nulls, and a missing value must stay missing.
         capped = F.when(raw > bins - 1, F.lit(bins - 1)).otherwise(raw)
-        return F.when(present[c].isNull(), F.lit(None)).when(hi == lo, F.lit(0)).otherwise(capped).cast("int")
+        return F.when(present[c].isNull(), F.lit(None)).otherwise(capped).cast("int")
 
     binned = df.select(F.col(label).alias(label), *[bin_of(i, c).alias(f"b{i}") for i, c in enumerate(cols)])
     entries = F.array(*[F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"),

@@ -85,12 +85,13 @@ def id_segment(df: DataFrame, id_col: str, segments: int = 1024) -> Column:
     """Equal-width ranges of a unique integer id, about ``segments`` of them.
 
     With unique ids a range holds at most its width in rows. The width comes
-    from the id range, attached as a one-row scalar subquery.
+    from the id range (one row, read once).
     """
-    span = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"))
-    r = span.select(F.struct("lo", "hi").alias("r")).scalar()
-    width = F.greatest(F.lit(1), F.ceil((r["hi"] - r["lo"] + 1) / F.lit(segments)))
-    return F.floor((F.col(id_col) - r["lo"]) / width).cast("long")
+    r = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
+    if r["lo"] is None:
+        return F.lit(0).cast("long")
+    width = max(1, -(-(int(r["hi"]) - int(r["lo"]) + 1) // segments))
+    return F.floor((F.col(id_col) - F.lit(int(r["lo"]))) / F.lit(width)).cast("long")
 
 
 def slice_rows(df: DataFrame, order: list[Column], start: int, stop: int, cols: list[str],
