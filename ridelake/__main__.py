@@ -12,11 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ridelake.plans import (load_jobs, model_jobs, passenger_queries, profile_queries,
+from ridelake.plans import (load_jobs, model_jobs, passenger_queries, profile_queries, quality_jobs,
                             trip_queries, trip_windows)
 from ridelake.session import build_session
 
-_MODULES = [trip_queries, trip_windows, profile_queries, passenger_queries, load_jobs, model_jobs]
+_MODULES = [trip_queries, trip_windows, profile_queries, passenger_queries, load_jobs, model_jobs,
+            quality_jobs]
 
 
 def jobs() -> dict:
