@@ -37,15 +37,28 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def default_buckets(spark) -> int:
+    """Buckets per column: four per shuffle partition, between 128 and 16384.
+
+    A cluster sized for a large table runs with many shuffle partitions, so
+    the buckets (each ranked by one task) shrink as the table grows.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(128, min(16384, 4 * parts))
+
+
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
-                    buckets: int = 128, accuracy: int = 10000) -> DataFrame:
+                    buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
     """One row per column: ``column_name``, ``n`` and ``q_0 .. q_k`` for ``probs``.
 
     ``q_j`` is the exact ``probs[j]`` quantile of the column's non-missing
     values with linear interpolation between closest ranks; null when the
-    column has no values.
+    column has no values. ``accuracy`` only balances the buckets; it never
+    changes a result.
     """
     spark = df.sparkSession
+    buckets = buckets or default_buckets(spark)
+    accuracy = accuracy or max(10000, 4 * buckets)
     counts = (long_values(df, cols)
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
 

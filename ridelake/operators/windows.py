@@ -26,7 +26,7 @@ _NULL_LAST = 2 ** 62
 
 
 
-def time_segment(ts: str, seconds: int = 3600) -> Column:
+def time_segment(ts: str, seconds: int = 60) -> Column:
     """Ascending segment of a zone-less timestamp: whole ``seconds`` since 1970.
 
     Computed without any time zone, so it never goes backwards across a
@@ -107,7 +107,7 @@ def rank_in_group(df: DataFrame, keys: list[str], value: str, tiebreak: str,
 
 
 def running_total(df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str,
-                  name: str, seconds: int = 3600) -> DataFrame:
+                  name: str, seconds: int = 60) -> DataFrame:
     """Cumulative sum of ``value`` per group in ``(ts, tiebreak)`` order.
 
     Segments are ``seconds``-long time slices: each row adds the totals of
@@ -125,7 +125,7 @@ def running_total(df: DataFrame, keys: list[str], ts: str, tiebreak: str, value:
 
 
 def compare_neighbours(df: DataFrame, keys: list[str], ts: str, tiebreak: str,
-                       prev_name: str, next_name: str, seconds: int = 3600) -> DataFrame:
+                       prev_name: str, next_name: str, seconds: int = 60) -> DataFrame:
     """Previous and next ``ts`` of each row within its group in ``(ts, tiebreak)``
     order; null at the ends. Across a slice boundary the neighbour comes from
     the last (first) time of the adjacent non-empty slice."""

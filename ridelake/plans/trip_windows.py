@@ -35,7 +35,7 @@ WHERE place <= 3
 """
 
 
-def rank_trips_in_zone(spark: SparkSession, base_dir: str, width: float = 0.5) -> DataFrame:
+def rank_trips_in_zone(spark: SparkSession, base_dir: str, width: float = 0.01) -> DataFrame:
     """Rank of every trip's distance within its pickup zone: plain, dense and row number.
 
     The zone is split into ``width``-mile distance buckets so that a busy zone
@@ -58,7 +58,7 @@ FROM trips
 """
 
 
-def running_pay_by_license(spark: SparkSession, base_dir: str, seconds: int = 3600) -> DataFrame:
+def running_pay_by_license(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """Cumulative driver pay of each licensee in request order.
 
     A licensee's trips are summed per ``seconds``-long slice of request time;
@@ -78,7 +78,7 @@ FROM trips
 """
 
 
-def request_gap_neighbours(spark: SparkSession, base_dir: str, seconds: int = 3600) -> DataFrame:
+def request_gap_neighbours(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """Previous and next request in the same pickup zone, and the gap to the previous one."""
     t = _trips(spark, base_dir).select("trip_id", "PULocationID", "request_datetime")
     out = win.compare_neighbours(t, ["PULocationID"], "request_datetime", "trip_id",

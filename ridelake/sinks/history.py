@@ -77,16 +77,20 @@ def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None
     if mode not in ("replace", "overwrite", "append", "restore"):
         raise ValueError(f"unknown load mode {mode!r}")
     load_id = next_load_id(spark, vt)
-    (df.withColumn("load_id", F.lit(load_id)).write.mode("append")
+    # The history gets the file layout; the table is then written from those
+    # files as they are (one output file per history file, no second shuffle).
+    laid_out, options = sink.layout(df, (vt.key,), target_bytes, None)
+    (laid_out.withColumn("load_id", F.lit(load_id)).write.mode("append").options(**options)
      .partitionBy("load_id", vt.key).parquet(vt.history_path))
     batch = spark.read.parquet(vt.history_path).filter(F.col("load_id") == load_id).drop("load_id")
     batch = batch.select(*df.columns)
+    keep = sink.KEEP_FILES if target_bytes else None
     if mode in REPLACING_MODES:
-        sink.write_replace(batch, vt.table, target_bytes)
+        sink.write_replace(batch, vt.table, keep)
     elif mode == "overwrite":
-        sink.write_overwrite_partitions(batch, vt.table, target_bytes)
+        sink.write_overwrite_partitions(batch, vt.table, keep)
     else:
-        sink.write_append(batch, vt.table, target_bytes)
+        sink.write_append(batch, vt.table, keep)
     entries = (batch.groupBy(vt.key).agg(F.count(F.lit(1)).alias("rows"))
                .select(F.lit(load_id).alias("load_id"), F.lit(mode).alias("mode"),
                        F.col(vt.key).alias("partition_value"), "rows",

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 # Size the load jobs aim for, per data file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Pass as ``target_bytes`` to write rows as they are partitioned, with no
+# shuffle: for input already laid out in files of the right size.
+KEEP_FILES = -1
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ def register(spark: SparkSession, table: TableRef) -> None:
     spark.catalog.refreshTable(table.name)
 
 
-def _layout(df: DataFrame, partition_by: tuple[str, ...], target_bytes: int | None,
+def layout(df: DataFrame, partition_by: tuple[str, ...], target_bytes: int | None,
             bytes_per_row: float | None) -> tuple[DataFrame, dict[str, str]]:
     """Arrange rows so that each data file is about ``target_bytes``.
 
@@ -81,6 +84,8 @@ def _layout(df: DataFrame, partition_by: tuple[str, ...], target_bytes: int | No
     size, and a busy date is spread over many tasks. ``maxRecordsPerFile``
     caps the rare task that receives two groups.
     """
+    if target_bytes == KEEP_FILES:
+        return df, {}
     if not target_bytes or not partition_by:
         return (df.hint("rebalance", *partition_by) if partition_by else df), {}
     per_row = bytes_per_row or estimate_bytes_per_row(df)
@@ -115,7 +120,7 @@ def write_replace(df: DataFrame, table: TableRef, target_bytes: int | None = TAR
                   bytes_per_row: float | None = None) -> None:
     """Replace the whole table (every partition) with ``df``."""
     spark = df.sparkSession
-    laid_out, options = _layout(df, table.partition_by, target_bytes, bytes_per_row)
+    laid_out, options = layout(df, table.partition_by, target_bytes, bytes_per_row)
     writer = laid_out.write.mode("overwrite").options(**options)
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
@@ -130,7 +135,7 @@ def write_overwrite_partitions(df: DataFrame, table: TableRef, target_bytes: int
     A batch must therefore hold whole partitions (every row of each date it touches).
     """
     spark = df.sparkSession
-    laid_out, options = _layout(df, table.partition_by, target_bytes, bytes_per_row)
+    laid_out, options = layout(df, table.partition_by, target_bytes, bytes_per_row)
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
      .partitionBy(*table.partition_by).parquet(table.path))
     register(spark, table)
@@ -140,7 +145,7 @@ def write_append(df: DataFrame, table: TableRef, target_bytes: int | None = TARG
                  bytes_per_row: float | None = None) -> None:
     """Add the rows of ``df``; existing rows are never touched or deduplicated."""
     spark = df.sparkSession
-    laid_out, options = _layout(df, table.partition_by, target_bytes, bytes_per_row)
+    laid_out, options = layout(df, table.partition_by, target_bytes, bytes_per_row)
     writer = laid_out.write.mode("append").options(**options)
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
