@@ -11,9 +11,10 @@ values. Instead:
    ``percentile_approx`` (bounded memory, one small row per column);
 3. total the rows of each bucket and turn the totals into running offsets
    (a table of at most ``columns x buckets`` rows);
-4. rank values inside each bucket with a window, add the bucket offset to get
+4. checkpoint the bucketed counts, so both uses below see one computation;
+5. rank values inside each bucket with a window, add the bucket offset to get
    each value's first and last position in the sorted column;
-5. join the wanted positions ``floor(h)`` and ``ceil(h)`` (``h = p (n - 1)``)
+6. join the wanted positions ``floor(h)`` and ``ceil(h)`` (``h = p (n - 1)``)
    and interpolate linearly, as ``percentile`` and DuckDB's
    ``quantile_cont`` do.
 
@@ -26,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.session import checkpoint_dir
+
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """``(column_name, value)`` rows of the non-missing values of ``cols`` as doubles.
@@ -77,7 +80,12 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
         below = (probe <= F.lit(buckets - 1)) & (F.try_element_at("bounds", probe) < F.col("value"))
         bucketed = bucketed.withColumn("bucket", F.when(below, probe).otherwise(F.col("bucket")))
         step >>= 1
-    bucketed = bucketed.drop("bounds")
+    # Offsets and ranks below both read these rows. Checkpointing them (to the
+    # session's checkpoint folder) computes the approximate bounds once, so a
+    # recomputed branch can never bucket a value differently, and the value
+    # counts survive the loss of the executors that made them.
+    checkpoint_dir(spark)
+    bucketed = bucketed.drop("bounds").checkpoint(eager=True)
 
     before = Window.partitionBy("column_name").orderBy("bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
