@@ -90,3 +90,19 @@ def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
         value = med.filter(F.col("column_name") == c).select(F.col("q_0")).scalar()
         out = out.withColumn(c, F.coalesce(F.col(c), value.cast(df.schema[c].dataType)))
     return out
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
+    """Cast columns to the given Spark SQL types, keeping column order.
+
+    Text that does not convert becomes null (``try_cast``), as dirty CSV
+    input needs; ``strict=True`` uses ``cast`` and fails on such text when
+    ANSI mode is on.
+    """
+    def convert(c: str) -> Column:
+        if c not in types:
+            return F.col(c)
+        target = types[c]
+        return (F.col(c).cast(target) if strict else F.col(c).try_cast(target)).alias(c)
+
+    return df.select(*[convert(c) for c in df.columns])
