@@ -49,11 +49,11 @@ def load_trips(spark: SparkSession, source: str, table: TableRef, mode: str = "r
     if mode == "create_or_overwrite":
         sink.create_or_overwrite(clean, table, target_bytes=target_bytes)
     elif mode == "replace":
-        sink.write_replace(clean, table, target_bytes)
+        sink.create_or_replace(clean, table, target_bytes)
     elif mode == "overwrite":
-        sink.write_overwrite_partitions(clean, table, target_bytes)
+        sink.overwrite_partitions(clean, table, target_bytes)
     elif mode == "append":
-        sink.write_append(clean, table, target_bytes)
+        sink.append_table(clean, table, target_bytes)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return read_clean_table(spark, table)
@@ -111,7 +111,7 @@ def daily_report(spark: SparkSession, table_name: str, log: TableRef, run_ts: dt
         F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("run_ts"),
         "request_date", "row_count",
         F.format_string("%s: %d", F.date_format("request_date", "yyyy-MM-dd"), F.col("row_count")).alias("line"))
-    sink.write_append(entry, log, target_bytes=None)
+    sink.append_table(entry, log, target_bytes=None)
 
 
 def daily_report_log(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -151,10 +151,10 @@ def elt_two_stage(spark: SparkSession, base_dir: str, cutoff: str = "2025-07-15"
     raw_table = TableRef(f"{DATABASE}.trips_raw_{suffix}", f"{root}/trips_raw", ())
     clean_table = trip_table(root, suffix)
     first, rest = cleaning.split_by_date(scan_table_file(spark, base_dir, "trips"), "request_datetime", cutoff)
-    sink.write_replace(first, raw_table, target_bytes=None)
-    sink.write_append(rest, raw_table, target_bytes=None)
+    sink.create_or_replace(first, raw_table, target_bytes=None)
+    sink.append_table(rest, raw_table, target_bytes=None)
     raw = spark.table(raw_table.name).select(*RAW_TRIP_COLUMNS)
-    sink.write_replace(cleaning.clean_trips(raw), clean_table)
+    sink.create_or_replace(cleaning.clean_trips(raw), clean_table)
     return daily_counts_of(spark, clean_table.name)
 
 
@@ -177,7 +177,7 @@ def read_trips_as_of_load(spark: SparkSession, base_dir: str, root: str | None =
 def restore_trips_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Load trips and the resent delivery, then roll the table back to the first load."""
     vt, first, _ = _versioned_loads(spark, base_dir, "restore_trips_load", root)
-    hist.restore(spark, vt, first)
+    hist.restore_load(spark, vt, first)
     return read_clean_table(spark, vt.table)
 
 
@@ -187,7 +187,7 @@ def write_sized_files(spark: SparkSession, base_dir: str, root: str | None = Non
     return the file count and sizes per date folder."""
     root, suffix = _root(spark, "write_sized_files", root)
     table = trip_table(root, suffix)
-    sink.write_replace(cleaning.clean_trips(scan_table_file(spark, base_dir, "trips")), table, target_bytes)
+    sink.create_or_replace(cleaning.clean_trips(scan_table_file(spark, base_dir, "trips")), table, target_bytes)
     return sink.files_per_partition(spark, table)
 
 

@@ -86,11 +86,11 @@ def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None
     batch = batch.select(*df.columns)
     keep = sink.KEEP_FILES if target_bytes else None
     if mode in REPLACING_MODES:
-        sink.write_replace(batch, vt.table, keep)
+        sink.create_or_replace(batch, vt.table, keep)
     elif mode == "overwrite":
-        sink.write_overwrite_partitions(batch, vt.table, keep)
+        sink.overwrite_partitions(batch, vt.table, keep)
     else:
-        sink.write_append(batch, vt.table, keep)
+        sink.append_table(batch, vt.table, keep)
     entries = (batch.groupBy(vt.key).agg(F.count(F.lit(1)).alias("rows"))
                .select(F.lit(load_id).alias("load_id"), F.lit(mode).alias("mode"),
                        F.col(vt.key).alias("partition_value"), "rows",
@@ -141,7 +141,7 @@ def read_as_of(spark: SparkSession, vt: VersionedTable, load_id: int) -> DataFra
     return rows.select(*data_cols)
 
 
-def restore(spark: SparkSession, vt: VersionedTable, load_id: int,
+def restore_load(spark: SparkSession, vt: VersionedTable, load_id: int,
             target_bytes: int | None = TARGET_FILE_BYTES) -> int:
     """Make the table equal its state after ``load_id`` again; logged as a new load."""
     state = read_as_of(spark, vt, load_id)

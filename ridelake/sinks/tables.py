@@ -116,7 +116,7 @@ def estimate_bytes_per_row(df: DataFrame) -> float:
     return max(1.0, size / rows * share)
 
 
-def write_replace(df: DataFrame, table: TableRef, target_bytes: int | None = TARGET_FILE_BYTES,
+def create_or_replace(df: DataFrame, table: TableRef, target_bytes: int | None = TARGET_FILE_BYTES,
                   bytes_per_row: float | None = None) -> None:
     """Replace the whole table (every partition) with ``df``."""
     spark = df.sparkSession
@@ -128,7 +128,7 @@ def write_replace(df: DataFrame, table: TableRef, target_bytes: int | None = TAR
     register(spark, table)
 
 
-def write_overwrite_partitions(df: DataFrame, table: TableRef, target_bytes: int | None = TARGET_FILE_BYTES,
+def overwrite_partitions(df: DataFrame, table: TableRef, target_bytes: int | None = TARGET_FILE_BYTES,
                                bytes_per_row: float | None = None) -> None:
     """Replace only the partitions present in ``df``; other partitions stay.
 
@@ -141,7 +141,7 @@ def write_overwrite_partitions(df: DataFrame, table: TableRef, target_bytes: int
     register(spark, table)
 
 
-def write_append(df: DataFrame, table: TableRef, target_bytes: int | None = TARGET_FILE_BYTES,
+def append_table(df: DataFrame, table: TableRef, target_bytes: int | None = TARGET_FILE_BYTES,
                  bytes_per_row: float | None = None) -> None:
     """Add the rows of ``df``; existing rows are never touched or deduplicated."""
     spark = df.sparkSession
@@ -157,9 +157,9 @@ def create_or_overwrite(df: DataFrame, table: TableRef, **kw) -> str:
     """Create the table from ``df`` when it does not exist, otherwise overwrite
     the partitions ``df`` holds. Returns the mode used."""
     if table_exists(df.sparkSession, table):
-        write_overwrite_partitions(df, table, **kw)
+        overwrite_partitions(df, table, **kw)
         return "overwrite"
-    write_replace(df, table, **kw)
+    create_or_replace(df, table, **kw)
     return "replace"
 
 

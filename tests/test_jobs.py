@@ -31,7 +31,7 @@ def test_cast_columns_nulls_dirty_text(spark):
 
 def test_daily_report_appends_and_schedule_runs(spark, built_dir, tmp_path):
     table = TableRef("tests_db.report_src", str(tmp_path / "src"), ("request_date",))
-    sink.write_replace(clean_trips(spark.read.parquet(f"{built_dir}/trips.parquet")), table)
+    sink.create_or_replace(clean_trips(spark.read.parquet(f"{built_dir}/trips.parquet")), table)
     log = TableRef("tests_db.report_log", str(tmp_path / "log"), ())
     load_jobs.daily_report(spark, table.name, log, dt.datetime(2025, 8, 8, 10, 0))
     load_jobs.daily_report(spark, table.name, log, dt.datetime(2025, 8, 8, 10, 2))

@@ -31,12 +31,12 @@ def _table(tmp_path, name):
 def test_replace_is_idempotent_and_survives_a_lost_catalog_entry(spark, built_dir, tmp_path):
     t = _table(tmp_path, "replace_t")
     rows = _clean(spark, built_dir)
-    sink.write_replace(rows, t, target_bytes=10_000)
-    sink.write_replace(rows, t, target_bytes=10_000)
+    sink.create_or_replace(rows, t, target_bytes=10_000)
+    sink.create_or_replace(rows, t, target_bytes=10_000)
     assert _bag(spark.table(t.name)) == _bag(rows)
     spark.sql(f"DROP TABLE {t.name}")  # the folder stays; only the entry goes
     assert sink.table_exists(spark, t)
-    sink.write_replace(rows.limit(5), t, target_bytes=None)
+    sink.create_or_replace(rows.limit(5), t, target_bytes=None)
     assert spark.table(t.name).count() == 5
 
 
@@ -55,15 +55,15 @@ def test_overwrite_partitions_touches_only_present_dates(spark, built_dir, tmp_p
 def test_append_keeps_existing_rows(spark, built_dir, tmp_path):
     t = _table(tmp_path, "append_t")
     first, second = _clean(spark, built_dir), _clean(spark, built_dir, "resent_trips")
-    sink.write_replace(first, t)
-    sink.write_append(second, t)
+    sink.create_or_replace(first, t)
+    sink.append_table(second, t)
     assert _bag(spark.table(t.name)) == _bag(first.unionByName(second))
 
 
 def test_sized_layout_splits_a_busy_date(spark, built_dir, tmp_path):
     t = _table(tmp_path, "sized_t")
     rows = _clean(spark, built_dir)
-    sink.write_replace(rows, t, target_bytes=2_000, bytes_per_row=1_000.0)
+    sink.create_or_replace(rows, t, target_bytes=2_000, bytes_per_row=1_000.0)
     files = sink.files_per_partition(spark, t)
     assert files.agg(F.max("files")).first()[0] > 1
     assert _bag(spark.table(t.name)) == _bag(rows)
@@ -79,8 +79,8 @@ def test_history_reads_and_restores_earlier_loads(spark, built_dir, tmp_path):
     assert _bag(hist.read_as_of(spark, vt, one)) == _bag(first)
     assert _bag(hist.read_as_of(spark, vt, two)) == current
     assert _bag(spark.table(vt.table.name)) == current  # reading the past changes nothing
-    hist.restore(spark, vt, one)
-    hist.restore(spark, vt, one)
+    hist.restore_load(spark, vt, one)
+    hist.restore_load(spark, vt, one)
     assert _bag(spark.table(vt.table.name)) == _bag(first)
     four = hist.load(second, vt, "overwrite")
     assert _bag(spark.table(vt.table.name)) == current
