@@ -115,12 +115,29 @@ def cardinality_profile(df: DataFrame, approximate: bool = False, rsd: float = 0
     """
     cols = df.columns
     if approximate:
-        wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"__d{i}") for i, c in enumerate(cols)])
-        return _long(wide, [F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").alias("distinct_estimate"))
-                            for i, c in enumerate(cols)])
+        return approx_distinct_counts(df, cols, rsd)
     return exact_distinct_counts(df, cols)
 
 
+def approx_distinct_counts(df: DataFrame, cols: list[str], rsd: float = 0.02,
+                           name: str = "distinct_estimate") -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-null values per column.
+
+    Columns are unpivoted into the narrow typed layout and sketched per
+    column, so each task keeps one small sketch per column, whatever the
+    number of columns (one wide aggregate would generate code for every
+    sketch register of every column).
+    """
+    spark = df.sparkSession
+    long = _typed_long(df, cols)
+    present = F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("t").isNotNull() | F.col("s").isNotNull()
+    key = F.xxhash64("l", "d", "t", "s")
+    est = long.filter(present).groupBy("c").agg(F.approx_count_distinct(key, rsd).alias(name))
+    names = spark.createDataFrame(list(enumerate(cols)), "c int, column_name string")
+    return names.join(est, "c", "left").select(
+        "column_name", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
+
+
 def category_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows per (column, value) for each categorical column; null is its own value."""
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(

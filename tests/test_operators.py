@@ -158,3 +158,16 @@ def test_sample_n_exact_and_repeatable(spark, hot):
     b = sample_n(hot.repartition(9), 100, 42, "id").collect()
     assert len(a) == 100 and sorted(map(tuple, a)) == sorted(map(tuple, b))
     assert len(sample_n(hot, 10 ** 6, 42, "id").collect()) == hot.count()
+
+
+def test_approx_distinct_within_bounds(spark, built_dir):
+    trips = spark.read.parquet(f"{built_dir}/trips.parquet").withColumn("one", F.lit("x")) \
+        .withColumn("none", F.lit(None).cast("string"))
+    exact = {r.column_name: r.distinct_count for r in profiling.cardinality_profile(trips).collect()}
+    nulls = {r.column_name: r.null_count for r in profiling.null_counts(trips).collect()}
+    est = {r.column_name: r.distinct_estimate
+           for r in profiling.cardinality_profile(trips, approximate=True).collect()}
+    assert est["one"] == 1 and est["none"] == 0
+    for c, n in exact.items():
+        true = n - (1 if trips.filter(F.col(c).isNull()).count() else 0)
+        assert abs(est[c] - true) <= 0.1 * true, (c, est[c], true, nulls[c])
