@@ -60,20 +60,48 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     changes a result.
     """
     spark = df.sparkSession
+    long = long_values(df, cols).withColumnRenamed("column_name", "__key")
+    # One statistics row per column: small by construction, so broadcast.
+    q = _quantiles_by_key(long, probs, buckets, accuracy, broadcast_stats=True)
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, ordinal int")
+    return (names.join(q.withColumnRenamed("__key", "column_name"), "column_name", "left")
+            .select("column_name", F.coalesce("n", F.lit(0)).alias("n"),
+                    *[f"q_{j}" for j in range(len(probs))], "ordinal"))
+
+
+def grouped_exact_quantiles(df: DataFrame, keys: list[str], value, probs: list[float],
+                            buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
+    """Exact quantiles of ``value`` (a column name or expression) per group of
+    ``keys``: the keys, ``n`` and ``q_0 .. q_k``. Groups with no value are absent.
+
+    The same bucketed ranking as ``exact_quantiles``, so a group holding a
+    large share of the rows is ranked by many tasks.
+    """
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
+    long = (df.select(F.struct(*keys).alias("__key"), v.alias("value"))
+            .filter(F.col("value").isNotNull() & ~F.isnan("value")))
+    q = _quantiles_by_key(long, probs, buckets, accuracy, broadcast_stats=False)
+    return q.select(*[F.col("__key")[k].alias(k) for k in keys], "n", *[f"q_{j}" for j in range(len(probs))])
+
+
+def _quantiles_by_key(long: DataFrame, probs: list[float], buckets: int | None, accuracy: int | None,
+                      broadcast_stats: bool) -> DataFrame:
+    """``(__key, n, q_0 ..)`` from ``(__key, value)`` rows of non-missing values."""
+    spark = long.sparkSession
     buckets = buckets or default_buckets(spark)
     accuracy = accuracy or max(10000, 4 * buckets)
-    counts = (long_values(df, cols)
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    small = F.broadcast if broadcast_stats else (lambda d: d)
+    counts = long.groupBy("__key", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy("column_name").agg(
+    bounds = counts.groupBy("__key").agg(
         F.percentile_approx("value", fractions, accuracy).alias("bounds"),
         F.sum("cnt").alias("n"))
 
     # Bucket number = how many bounds lie below the value: monotone in value,
     # so buckets are ordered ranges and equal values share a bucket. Found by
     # a binary search over the sorted bounds, one compiled step per bit.
-    bucketed = counts.join(F.broadcast(bounds), "column_name").withColumn("bucket", F.lit(0))
+    bucketed = counts.join(small(bounds.drop("n")), "__key").withColumn("bucket", F.lit(0))
     step = 1 << max(0, (buckets - 1).bit_length() - 1)
     while step >= 1:
         probe = F.col("bucket") + F.lit(step)
@@ -87,43 +115,37 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
     checkpoint_dir(spark)
     bucketed = bucketed.drop("bounds").checkpoint(eager=True)
 
-    before = Window.partitionBy("column_name").orderBy("bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("bucket_rows"))
+    before = Window.partitionBy("__key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy("__key", "bucket").agg(F.sum("cnt").alias("bucket_rows"))
                .withColumn("offset", F.coalesce(F.sum("bucket_rows").over(before), F.lit(0)))
                .drop("bucket_rows"))
 
-    within = Window.partitionBy("column_name", "bucket").orderBy("value") \
+    within = Window.partitionBy("__key", "bucket").orderBy("value") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (bucketed.join(F.broadcast(offsets), ["column_name", "bucket"])
+    ranked = (bucketed.join(small(offsets), ["__key", "bucket"])
               .withColumn("last_pos", F.col("offset") + F.sum("cnt").over(within) - 1)
               .withColumn("first_pos", F.col("last_pos") - F.col("cnt") + 1)
-              .select("column_name", "value", "first_pos", "last_pos"))
+              .select("__key", "value", "first_pos", "last_pos"))
 
+    sizes = bucketed.groupBy("__key").agg(F.sum("cnt").alias("n"))
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (bounds.select("column_name", "n", F.posexplode(prob_array).alias("j", "p"))
+    targets = (sizes.select("__key", "n", F.posexplode(prob_array).alias("j", "p"))
                .withColumn("h", F.col("p") * (F.col("n") - 1))
                .withColumn("pos", F.explode(F.array(F.floor("h"), F.ceil("h"))))
                .withColumn("pos", F.col("pos").cast("long")))
 
-    hit = ranked.alias("r").join(
-        F.broadcast(targets.alias("t")),
-        (F.col("r.column_name") == F.col("t.column_name"))
-        & (F.col("t.pos") >= F.col("r.first_pos")) & (F.col("t.pos") <= F.col("r.last_pos")))
-    per_prob = (hit.groupBy(F.col("t.column_name").alias("column_name"), "t.j", "t.h")
-                .agg(F.min("r.value").alias("x_lo"), F.max("r.value").alias("x_hi")))
+    t = targets.select(F.col("__key").alias("t_key"), "j", "h", "pos")
+    hit = ranked.join(small(t), (F.col("__key") == F.col("t_key"))
+                      & (F.col("pos") >= F.col("first_pos")) & (F.col("pos") <= F.col("last_pos")))
+    per_prob = (hit.groupBy("__key", "j", "h")
+                .agg(F.min("value").alias("x_lo"), F.max("value").alias("x_hi")))
     # x_lo and x_hi are the values at floor(h) and ceil(h): positions ascend
     # with value, so the smaller hit is the lower position.
     per_prob = per_prob.withColumn(
         "q", F.col("x_lo") + (F.col("h") - F.floor("h")) * (F.col("x_hi") - F.col("x_lo")))
-    wide = per_prob.groupBy("column_name").agg(
+    wide = per_prob.groupBy("__key").agg(
         *[F.max(F.when(F.col("j") == j, F.col("q"))).alias(f"q_{j}") for j in range(len(probs))])
-
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, ordinal int")
-    return (names.join(wide, "column_name", "left")
-            .join(bounds.select("column_name", "n"), "column_name", "left")
-            .select("column_name", F.coalesce("n", F.lit(0)).alias("n"),
-                    *[f"q_{j}" for j in range(len(probs))], "ordinal"))
+    return sizes.join(wide, "__key", "left")
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float],

@@ -412,3 +412,20 @@ def sample_trips_n(spark: SparkSession, base_dir: str, n: int = 10_000, seed: in
     from ridelake.operators.sampling import sample_n
 
     return sample_n(trips(spark, base_dir), n, seed, "trip_id")
+
+
+def zone_hour_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips and mean wait for the driver per pickup zone and request hour,
+    the demand view a dispatcher plans with. Waits count only trips that
+    record an arrival."""
+    t = trips(spark, base_dir)
+    wait = seconds_between(F.col("request_datetime"), F.col("on_scene_datetime"))
+    return (t.groupBy("PULocationID", F.hour("request_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trip_count"), F.avg(wait).alias("mean_wait_sec")))
+
+
+ZONE_HOUR_DEMAND_SQL = """
+SELECT PULocationID, CAST(hour(request_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS trip_count,
+  avg(date_sub('second', request_datetime, on_scene_datetime)) AS mean_wait_sec
+FROM trips GROUP BY 1, 2
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.time import seconds_between
 from ridelake.operators import windows as win
+from ridelake.operators.quantiles import grouped_exact_quantiles
 from ridelake.operators.relational import broadcast_if_small, lookup_join
 from ridelake.sources.files import scan_table_file
 
@@ -181,3 +182,31 @@ SELECT t.trip_id, t.PULocationID, t.DOLocationID, p.Zone AS pickup_zone, d.Zone
 FROM trips t LEFT JOIN zones p ON t.PULocationID = p.LocationID
 LEFT JOIN zones d ON t.DOLocationID = d.LocationID
 """
+
+
+def fare_per_mile_by_borough(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median base fare per mile of trips with a positive distance, per pickup
+    borough and licensee (borough null for zones not in the lookup).
+
+    The zone lookup is broadcast after a size check; the medians are exact and
+    computed per group with the bucketed ranking, so the busiest borough is
+    split over many tasks.
+    """
+    t = (_trips(spark, base_dir).filter((F.col("trip_miles") > 0) & F.col("base_passenger_fare").isNotNull())
+         .select("PULocationID", "hvfhs_license_num",
+                 (F.col("base_passenger_fare") / F.col("trip_miles")).alias("fare_per_mile")))
+    named = lookup_join(t, _zones(spark, base_dir), "PULocationID", "LocationID",
+                        {"Borough": "pickup_borough"}, "left")
+    med = grouped_exact_quantiles(named, ["pickup_borough", "hvfhs_license_num"], "fare_per_mile", [0.5])
+    return med.select("pickup_borough", "hvfhs_license_num", F.col("n").alias("trip_count"),
+                      F.col("q_0").alias("median_fare_per_mile"))
+
+
+FARE_PER_MILE_BY_BOROUGH_SQL = """
+SELECT z.Borough AS pickup_borough, t.hvfhs_license_num, CAST(count(*) AS BIGINT) AS trip_count,
+  quantile_cont(t.base_passenger_fare / t.trip_miles, 0.5) AS median_fare_per_mile
+FROM trips t LEFT JOIN zones z ON t.PULocationID = z.LocationID
+WHERE t.trip_miles > 0 AND t.base_passenger_fare IS NOT NULL
+  AND NOT isnan(t.base_passenger_fare / t.trip_miles)
+GROUP BY 1, 2
+"""
