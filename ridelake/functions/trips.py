@@ -38,18 +38,21 @@ def request_date(ts: str = "request_datetime") -> Column:
     return F.to_date(F.col(ts))
 
 
-def calendar_columns(ts: str = "request_datetime") -> list[Column]:
-    """Day, month, year, hour and two Monday-0 weekday columns of ``ts``."""
+CALENDAR_ORDER = ["day_req", "month_req", "year_req", "hour_req", "week_day_req", "dayofweek_req"]
+
+
+def calendar_columns(ts: str = "request_datetime", order: list[str] = CALENDAR_ORDER) -> list[Column]:
+    """Day, month, year, hour and two Monday-0 weekday columns of ``ts``, in ``order``."""
     c = F.col(ts)
-    weekday = weekday_monday0(c)
-    return [
-        F.dayofmonth(c).alias("day_req"),
-        F.month(c).alias("month_req"),
-        F.year(c).alias("year_req"),
-        F.hour(c).alias("hour_req"),
-        weekday.alias("week_day_req"),
-        weekday.alias("dayofweek_req"),
-    ]
+    parts = {
+        "day_req": F.dayofmonth(c),
+        "month_req": F.month(c),
+        "year_req": F.year(c),
+        "hour_req": F.hour(c),
+        "week_day_req": weekday_monday0(c),
+        "dayofweek_req": weekday_monday0(c),
+    }
+    return [parts[name].alias(name) for name in order]
 
 
 def wait_columns() -> list[Column]:

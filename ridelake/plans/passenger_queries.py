@@ -153,17 +153,13 @@ def passenger_sql_group_count(spark: SparkSession, base_dir: str, view: str = "p
     View and column names are bound with ``IDENTIFIER`` parameters.
     """
     passengers(spark, base_dir).createOrReplaceTempView(view)
+    # The grouped column keeps its own name, so no name enters the SQL text.
     return spark.sql(
-        "SELECT IDENTIFIER(:key) AS {k}, COUNT(IDENTIFIER(:counted)) AS count_pssng "
-        "FROM IDENTIFIER(:view) GROUP BY IDENTIFIER(:key) ORDER BY count_pssng".format(k=_ident(key)),
+        "SELECT IDENTIFIER(:key), COUNT(IDENTIFIER(:counted)) AS count_pssng "
+        "FROM IDENTIFIER(:view) GROUP BY IDENTIFIER(:key) ORDER BY count_pssng",
         args={"view": view, "key": key, "counted": counted})
 
 
-def _ident(name: str) -> str:
-    """A column alias, back-quoted so any name is taken literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 PASSENGER_SQL_GROUP_COUNT_SQL = """
 SELECT Pclass, CAST(count(PassengerId) AS BIGINT) AS count_pssng FROM passengers GROUP BY Pclass
 ORDER BY count_pssng

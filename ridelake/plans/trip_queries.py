@@ -190,20 +190,20 @@ def trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
     calendar parts, waits and the same-zone test, in one projection."""
     encoded = dict(zip(TRIP_FLAG_COLUMNS, tf.encoded_flag_columns()))
     base = [encoded.get(c, F.col(c)) for c in RAW_TRIP_COLUMNS]
+    calendar = tf.calendar_columns(
+        order=["week_day_req", "day_req", "month_req", "year_req", "hour_req", "dayofweek_req"])
     return trips(spark, base_dir).select(
-        *base, *tf.calendar_columns(), *tf.wait_columns(), tf.is_same_zone().alias("is_same_zone"))
+        *base, *calendar, *tf.wait_columns(), tf.is_same_zone().alias("is_same_zone"))
 
 
 TRIP_FEATURES_SQL = "SELECT " + ", ".join(
     f"CAST(CASE WHEN {c} IS NOT DISTINCT FROM 'N' THEN 0 ELSE 1 END AS INTEGER) AS {c}"
-    if c in ("shared_request_flag", "shared_match_flag", "access_a_ride_flag",
-             "wav_request_flag", "wav_match_flag") else c
-    for c in RAW_TRIP_COLUMNS) + """,
+    if c in TRIP_FLAG_COLUMNS else c for c in RAW_TRIP_COLUMNS) + """,
+  CAST(isodow(request_datetime) - 1 AS INTEGER) AS week_day_req,
   CAST(day(request_datetime) AS INTEGER) AS day_req,
   CAST(month(request_datetime) AS INTEGER) AS month_req,
   CAST(year(request_datetime) AS INTEGER) AS year_req,
   CAST(hour(request_datetime) AS INTEGER) AS hour_req,
-  CAST(isodow(request_datetime) - 1 AS INTEGER) AS week_day_req,
   CAST(isodow(request_datetime) - 1 AS INTEGER) AS dayofweek_req,
   date_sub('second', request_datetime, on_scene_datetime) AS time_wait_sec,
   date_sub('second', on_scene_datetime, pickup_datetime) AS time_wait_start_trip,
