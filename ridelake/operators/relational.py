@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.windows import null_safe_join
+from ridelake.operators.windows import OrderSpec, null_safe_join, spark_order, with_range_segment
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
@@ -59,39 +59,23 @@ def first_rows(df: DataFrame, n: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def row_positions(df: DataFrame, segment: list[tuple[Column, bool]], order: list[Column],
-                  name: str = "position", start: int = 0) -> DataFrame:
-    """Number rows ``start, start + 1, ...`` in ``order``, without a global window.
+def row_positions(df: DataFrame, order: list[OrderSpec], name: str = "position", start: int = 0,
+                  segments: int | None = None) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` in ``order`` (``(column, ascending,
+    nulls first)`` specs ending in a unique column), without a global window.
 
-    ``segment`` is a list of (expression, ascending) pairs whose lexicographic
-    order agrees with ``order``: rows are numbered within each segment, and each
-    segment is offset by the rows of all earlier segments. The per-segment count
-    table is the only thing ordered in one task.
+    Rows are cut into range segments of the order; each segment is numbered
+    on its own and offset by the rows of all earlier segments. Only the
+    per-segment counts (one row per segment) are ordered in one task.
     """
-    seg_cols = [f"__s{i}" for i in range(len(segment))]
-    keyed = df.select("*", *[e.alias(c) for (e, _), c in zip(segment, seg_cols)])
-    counts = keyed.groupBy(*seg_cols).agg(F.count(F.lit(1)).alias("__rows"))
-    seg_order = [F.asc_nulls_first(c) if asc else F.desc_nulls_last(c)
-                 for c, (_, asc) in zip(seg_cols, segment)]
-    before = Window.orderBy(*seg_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*seg_cols, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    local = Window.partitionBy(*seg_cols).orderBy(*order)
-    out = null_safe_join(keyed, offsets, seg_cols)
+    keyed = with_range_segment(df, [], order, segments=segments)
+    counts = keyed.groupBy("__seg").agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__seg", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
+    local = Window.partitionBy("__seg").orderBy(*spark_order(order))
+    out = keyed.join(offsets, "__seg")
     return (out.withColumn(name, (F.col("__offset") + F.row_number().over(local) - 1 + start).cast("long"))
-            .drop(*seg_cols, "__offset"))
-
-
-def id_segment(df: DataFrame, id_col: str, segments: int = 1024) -> Column:
-    """Equal-width ranges of a unique integer id, about ``segments`` of them.
-
-    With unique ids a range holds at most its width in rows. The width comes
-    from the id range (one row, read once).
-    """
-    r = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
-    if r["lo"] is None:
-        return F.lit(0).cast("long")
-    width = max(1, -(-(int(r["hi"]) - int(r["lo"]) + 1) // segments))
-    return F.floor((F.col(id_col) - F.lit(int(r["lo"]))) / F.lit(width)).cast("long")
+            .drop("__seg", "__offset"))
 
 
 def slice_rows(df: DataFrame, order: list[Column], start: int, stop: int, cols: list[str],
@@ -104,18 +88,17 @@ def slice_rows(df: DataFrame, order: list[Column], start: int, stop: int, cols:
     return block.select((F.row_number().over(w) - 1 + start).cast("long").alias(name), *cols)
 
 
-def concat_columns(left: DataFrame, right: DataFrame, left_segment, right_segment,
-                   left_order: list[Column], right_order: list[Column],
-                   left_cols: dict[str, str], right_cols: dict[str, str],
+def concat_columns(left: DataFrame, right: DataFrame, left_order: list[OrderSpec],
+                   right_order: list[OrderSpec], left_cols: dict[str, str], right_cols: dict[str, str],
                    name: str = "position") -> DataFrame:
     """Two tables side by side by position; the shorter one is padded with nulls.
 
     Each side is numbered with ``row_positions`` and the two are joined on the
     position (a full outer join, shuffled by position).
     """
-    lp = row_positions(left, left_segment, left_order, name).select(
+    lp = row_positions(left, left_order, name).select(
         name, *[F.col(k).alias(v) for k, v in left_cols.items()])
-    rp = row_positions(right, right_segment, right_order, name).select(
+    rp = row_positions(right, right_order, name).select(
         F.col(name).alias("__rp"), *[F.col(k).alias(v) for k, v in right_cols.items()])
     joined = lp.join(rp, lp[name] == rp["__rp"], "full")
     return joined.select(F.coalesce(F.col(name), F.col("__rp")).alias(name),

@@ -2,47 +2,120 @@
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task; a
 licensee or pickup zone with a third of all trips would make that one task
-sort a third of the table. The operators here split each key into ordered
-*segments* (hour of the order time, or a bucket of the order value) that
-follow the window order:
-
+sort a third of the table. The operators here cut the whole window order
+``(keys, order columns)`` into *range segments* of about equal size, the way
+a range-partitioned sort does:
+
+* segment boundaries come from a repeatable hash sample of the sort keys,
+  sorted and cut every ``1 / segments`` of the way; each row finds its
+  segment by a binary search over the boundaries, so a busy key spans many
+  segments and a quiet one shares a segment with its neighbours;
 * the window runs per ``(key, segment)``, so tasks stay small;
 * what a row needs from earlier segments (a running sum, a row count, the
   last value of the previous segment) comes from a per-segment summary with
-  one row per ``(key, segment)``, whose own window is tiny;
+  one row per ``(key, segment)`` (at most keys plus segments rows), whose
+  own window is tiny;
 * the summary joins back on ``(key, segment)``.
 
-Equal order values always share a segment, so ranks and ties are exact.
+Ranks are computed from per-value counts rather than per-row windows, so a
+single value shared by many rows never has to be ranked in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-# Segment ids for null order values: first for ascending, last for descending order.
-_NULL_FIRST = -(2 ** 62)
-_NULL_LAST = 2 ** 62
-
-
-
-def time_segment(ts: str, seconds: int = 60) -> Column:
-    """Ascending segment of a zone-less timestamp: whole ``seconds`` since 1970.
-
-    Computed without any time zone, so it never goes backwards across a
-    daylight-saving change; nulls sort first, as in an ascending window.
+from pyspark.sql import types as T
+
+# (column, ascending, nulls first)
+OrderSpec = tuple[str, bool, bool]
+
+
+def default_segments(spark) -> int:
+    """Four segments per shuffle partition, between 16 and 16384."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(16, min(16384, 4 * parts))
+
+
+def _sortable(df: DataFrame, name: str, ascending: bool) -> Column:
+    """The column as a number or text that sorts like it, without any time zone."""
+    t = df.schema[name].dataType
+    c = F.col(name)
+    if isinstance(t, (T.TimestampNTZType, T.TimestampType)):
+        c = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                             c.cast("timestamp_ntz"))
+    elif isinstance(t, T.DateType):
+        c = F.datediff(c, F.lit("1970-01-01").cast("date"))
+    elif isinstance(t, T.BooleanType):
+        c = c.cast("int")
+    elif isinstance(t, (T.FloatType, T.DoubleType)):
+        # NaN sorts above every number; as +inf it still does, and it
+        # compares equal to itself when the sample is sorted in Python.
+        c = F.when(F.isnan(c), F.lit(float("inf"))).otherwise(c.cast("double"))
+    if not ascending:
+        if isinstance(t, (T.StringType, T.BinaryType)):
+            raise ValueError(f"descending order on text column {name} is not supported here")
+        c = -c
+    return c
+
+
+def sort_key(df: DataFrame, keys: list[str], order: list[OrderSpec]) -> Column:
+    """One struct that sorts ascending exactly like ``keys`` then ``order``.
+
+    Each column contributes a null flag (placing nulls first or last) and
+    its value, negated for descending order.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    units = F.timestamp_diff("SECOND", epoch, F.col(ts))
-    return F.when(F.col(ts).isNull(), F.lit(_NULL_FIRST)).otherwise(
-        F.floor(units / F.lit(seconds))).cast("long")
-
-
-def value_segment(col: str, width: float, descending: bool = False) -> Column:
-    """Segment of a numeric value: buckets of ``width``, ordered like the window
-    (``descending`` flips them); nulls go last."""
-    b = F.floor(F.col(col) / F.lit(float(width)))
-    return F.when(F.col(col).isNull(), F.lit(_NULL_LAST)).otherwise(-b if descending else b).cast("long")
+    fields = []
+    for i, k in enumerate(keys):
+        fields += [F.col(k).isNotNull().alias(f"k{i}_set"), _sortable(df, k, True).alias(f"k{i}")]
+    for j, (c, asc, nulls_first) in enumerate(order):
+        flag = F.col(c).isNotNull() if nulls_first else F.col(c).isNull()
+        fields += [flag.alias(f"o{j}_flag"), _sortable(df, c, asc).alias(f"o{j}")]
+    return F.struct(*fields)
+
+
+def with_range_segment(df: DataFrame, keys: list[str], order: list[OrderSpec], name: str = "__seg",
+                       segments: int | None = None, per_segment: int = 64, seed: int = 17) -> DataFrame:
+    """Add the segment number of each row in the window order.
+
+    Counts the rows, samples about ``per_segment`` sort keys per segment by a
+    hash (the same sample on every run and partitioning), brings the sample
+    (at most 100,000 keys) to the driver, sorts it there and reads every
+    ``1 / segments``-th key back as a boundary. Each key field is a null flag
+    and a value of one type, so Python's tuple order is the struct order.
+    A binary search over the boundaries, one projection per bit, gives each
+    row its segment; rows with equal sort keys share a segment.
+    """
+    spark = df.sparkSession
+    segments = segments or default_segments(spark)
+    key = sort_key(df, keys, order)
+    n = df.count()
+    if n == 0 or segments <= 1:
+        return df.withColumn(name, F.lit(0))
+    want = min(n, segments * per_segment, 100_000)
+    share = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11).cast("double") / F.lit(float(2 ** 53))
+    sample = df.select(key.alias("k")).filter(share < F.lit(want / n))
+    fields = sample.schema["k"].dataType.fields
+    rows = sorted(tuple(r.k) for r in sample.collect())
+    picks = []
+    for i in range(1, segments):
+        if rows:
+            b = rows[(i * len(rows)) // segments]
+            if not picks or picks[-1] != b:
+                picks.append(b)
+    out = df.withColumn(name, F.lit(0))
+    if not picks:
+        return out
+    bounds = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields)])
+                       for b in picks])
+    out = out.withColumn("__sk", key)
+    step = 1 << max(0, len(picks).bit_length() - 1)
+    while step >= 1:
+        probe = F.col(name) + F.lit(step)
+        below = (probe <= F.lit(len(picks))) & (F.try_element_at(bounds, probe) < F.col("__sk"))
+        out = out.withColumn(name, F.when(below, probe).otherwise(F.col(name)))
+        step >>= 1
+    return out.drop("__sk")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -55,14 +128,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def _with_segment_summary(df: DataFrame, keys: list[str], seg: Column, aggs: dict[str, Column],
-                          derive) -> DataFrame:
+def spark_order(order: list[OrderSpec]) -> list[Column]:
+    """Sort expressions for ``(column, ascending, nulls first)`` specs."""
+    out = []
+    for c, asc, nulls_first in order:
+        if asc:
+            out.append(F.asc_nulls_first(c) if nulls_first else F.asc_nulls_last(c))
+        else:
+            out.append(F.desc_nulls_first(c) if nulls_first else F.desc_nulls_last(c))
+    return out
+
+
+def _with_segment_summary(seg_df: DataFrame, keys: list[str], aggs: dict[str, Column], derive) -> DataFrame:
     """Attach to every row a summary of its segment and the segments before it.
 
-    ``aggs`` are aggregates per ``(keys, segment)``; ``derive(window)`` turns
-    them into the columns to attach, given a window over segments of a key.
+    ``seg_df`` carries ``__seg``; ``aggs`` are aggregates per ``(keys, __seg)``;
+    ``derive(window)`` turns them into the columns to attach, given a window
+    over the segments of a key (at most keys plus segments rows in all).
     """
-    seg_df = df.withColumn("__seg", seg)
     per_seg = seg_df.groupBy(*keys, "__seg").agg(*[e.alias(n) for n, e in aggs.items()])
     w = Window.partitionBy(*keys).orderBy("__seg")
     summary = per_seg.select(*keys, "__seg", *derive(w))
@@ -81,65 +164,88 @@ def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
 
 
 def rank_in_group(df: DataFrame, keys: list[str], value: str, tiebreak: str,
-                  width: float, descending: bool = True, prefix: str = "") -> DataFrame:
-    """Plain, dense and row-number ranks of ``value`` within each group.
-
-    Null values rank last. Segments are value buckets of ``width``: the rank
-    is the rows in earlier buckets plus the rank within the bucket, the dense
-    rank the distinct values in earlier buckets plus the dense rank within it.
+                  descending: bool = True, prefix: str = "", segments: int | None = None) -> DataFrame:
+    """Plain, dense and row-number ranks of ``value`` within each group; nulls rank last.
+
+    Rank and dense rank depend only on the value, so they are computed on
+    the table of distinct ``(keys, value)`` with their row counts: a running
+    sum of counts (rows with a better value) and a running count (better
+    values), both segmented, then joined back. Row numbers break ties by
+    ``tiebreak`` with a segmented running count over the rows themselves.
+    A value shared by many rows is thus never ranked in one task.
     """
-    seg = value_segment(value, width, descending)
+    vorder: list[OrderSpec] = [(value, not descending, False)]
+    before = (lambda w: w.rowsBetween(Window.unboundedPreceding, -1))
 
-    def derive(w):
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        return [F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("__prior_rows"),
-                F.coalesce(F.sum("values").over(before), F.lit(0)).alias("__prior_values")]
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    cseg = with_range_segment(counts, keys, vorder, segments=segments)
+
+    def prior_counts(w):
+        return [F.coalesce(F.sum("rows").over(before(w)), F.lit(0)).alias("__prior_rows"),
+                F.coalesce(F.sum("values").over(before(w)), F.lit(0)).alias("__prior_values")]
+
+    csum = _with_segment_summary(cseg, keys, {"rows": F.sum("__cnt"), "values": F.count(F.lit(1))},
+                                 prior_counts)
+    local = before(Window.partitionBy(*keys, "__seg").orderBy(*spark_order(vorder)))
+    ranks = csum.select(
+        *keys, value,
+        (F.col("__prior_rows") + F.coalesce(F.sum("__cnt").over(local), F.lit(0)) + 1).cast("int")
+        .alias(f"{prefix}rank"),
+        (F.col("__prior_values") + F.count(F.lit(1)).over(local) + 1).cast("int").alias(f"{prefix}dense_rank"))
 
-    out = _with_segment_summary(df, keys, seg, {"rows": F.count(F.lit(1)),
-                                                "values": F.count_distinct(F.col(value))}, derive)
-    v = F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-    local = Window.partitionBy(*keys, "__seg").orderBy(v)
-    local_rn = Window.partitionBy(*keys, "__seg").orderBy(v, F.asc_nulls_last(tiebreak))
-    return (out.withColumn(f"{prefix}rank", (F.col("__prior_rows") + F.rank().over(local)).cast("int"))
-            .withColumn(f"{prefix}dense_rank", (F.col("__prior_values") + F.dense_rank().over(local)).cast("int"))
-            .withColumn(f"{prefix}row_number", (F.col("__prior_rows") + F.row_number().over(local_rn)).cast("int"))
-            .drop("__seg", "__prior_rows", "__prior_values"))
+    rorder: list[OrderSpec] = vorder + [(tiebreak, True, False)]
+    rseg = with_range_segment(df, keys, rorder, segments=segments)
+
+    def prior_rows(w):
+        return [F.coalesce(F.sum("rows").over(before(w)), F.lit(0)).alias("__prior")]
+
+    rows = _with_segment_summary(rseg, keys, {"rows": F.count(F.lit(1))}, prior_rows)
+    numbered = rows.withColumn(
+        f"{prefix}row_number",
+        (F.col("__prior") + F.row_number().over(Window.partitionBy(*keys, "__seg").orderBy(*spark_order(rorder))))
+        .cast("int")).drop("__seg", "__prior")
+    return null_safe_join(numbered, ranks, keys + [value], "left")
 
 
 def running_total(df: DataFrame, keys: list[str], ts: str, tiebreak: str, value: str,
-                  name: str, seconds: int = 60) -> DataFrame:
+                  name: str, segments: int | None = None) -> DataFrame:
     """Cumulative sum of ``value`` per group in ``(ts, tiebreak)`` order.
 
-    Segments are ``seconds``-long time slices: each row adds the totals of
-    all earlier slices of its group to its running sum inside its slice.
+    Each row adds the totals of all earlier segments of its group to its
+    running sum inside its segment.
     """
+    order: list[OrderSpec] = [(ts, True, True), (tiebreak, True, True)]
+
     def derive(w):
         prior = F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, -1))
         return [F.coalesce(prior, F.lit(0.0)).alias("__prior")]
 
-    out = _with_segment_summary(df, keys, time_segment(ts, seconds), {"total": F.sum(value)}, derive)
-    local = (Window.partitionBy(*keys, "__seg").orderBy(F.asc(ts), F.asc(tiebreak))
+    out = _with_segment_summary(with_range_segment(df, keys, order, segments=segments), keys,
+                                {"total": F.sum(value)}, derive)
+    local = (Window.partitionBy(*keys, "__seg").orderBy(*spark_order(order))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (out.withColumn(name, F.col("__prior") + F.coalesce(F.sum(value).over(local), F.lit(0.0)))
             .drop("__seg", "__prior"))
 
 
 def compare_neighbours(df: DataFrame, keys: list[str], ts: str, tiebreak: str,
-                       prev_name: str, next_name: str, seconds: int = 60) -> DataFrame:
+                       prev_name: str, next_name: str, segments: int | None = None) -> DataFrame:
     """Previous and next ``ts`` of each row within its group in ``(ts, tiebreak)``
-    order; null at the ends. Across a slice boundary the neighbour comes from
-    the last (first) time of the adjacent non-empty slice."""
+    order; null at the ends. Across a segment boundary the neighbour is the
+    last (first) row of the adjacent segment of the same group."""
+    order: list[OrderSpec] = [(ts, True, True), (tiebreak, True, True)]
+    key = sort_key(df, [], order)
+
     def derive(w):
         return [F.lag("last_ts").over(w).alias("__prev_last"),
                 F.lead("first_ts").over(w).alias("__next_first"),
                 F.col("rows").alias("__rows")]
 
-    out = _with_segment_summary(df, keys, time_segment(ts, seconds),
-                                {"first_ts": F.min(ts), "last_ts": F.max(ts), "rows": F.count(F.lit(1))},
-                                derive)
-    local = Window.partitionBy(*keys, "__seg").orderBy(F.asc(ts), F.asc(tiebreak))
-    rn = F.row_number().over(local)
-    return (out.withColumn("__rn", rn)
+    out = _with_segment_summary(with_range_segment(df, keys, order, segments=segments), keys,
+                                {"first_ts": F.min_by(ts, key), "last_ts": F.max_by(ts, key),
+                                 "rows": F.count(F.lit(1))}, derive)
+    local = Window.partitionBy(*keys, "__seg").orderBy(*spark_order(order))
+    return (out.withColumn("__rn", F.row_number().over(local))
             .withColumn(prev_name, F.when(F.col("__rn") == 1, F.col("__prev_last"))
                         .otherwise(F.lag(ts).over(local)))
             .withColumn(next_name, F.when(F.col("__rn") == F.col("__rows"), F.col("__next_first"))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.trips import nonzero_indicator
 from ridelake.operators import aggregates as agg
 from ridelake.operators import cleaning
-from ridelake.operators.relational import concat_columns, id_segment, row_positions, slice_rows
-from ridelake.operators.windows import value_segment
+from ridelake.operators.relational import concat_columns, row_positions, slice_rows
 from ridelake.schemas import PASSENGER_COLUMNS
 from ridelake.sources.files import scan_table_file
 
@@ -170,15 +169,11 @@ def passengers_sorted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every passenger by class ascending, fare descending (missing last), then id,
     with the 1-based sort position.
 
-    Positions are numbered per (class, fare bucket, id range) segment and
-    offset by the sizes of earlier segments, so no task sorts the whole list.
+    Positions are numbered per range segment of that order and offset by
+    the sizes of earlier segments, so no task sorts the whole list.
     """
-    p = passengers(spark, base_dir)
-    segment = [(F.col("Pclass"), True), (value_segment("Fare", 1.0, descending=True), True),
-               (F.when(F.col("Fare").isNull(), F.lit(None)).otherwise(-F.col("Fare")), True),
-               (id_segment(p, "PassengerId"), True)]
-    order = [F.asc("Pclass"), F.desc_nulls_last("Fare"), F.asc("PassengerId")]
-    return row_positions(p, segment, order, "sort_position", start=1).select(
+    order = [("Pclass", True, True), ("Fare", False, False), ("PassengerId", True, True)]
+    return row_positions(passengers(spark, base_dir), order, "sort_position", start=1).select(
         *PASSENGER_COLUMNS, "sort_position")
 
 
@@ -215,10 +210,9 @@ def survivor_lists_side_by_side(spark: SparkSession, base_dir: str) -> DataFrame
     """Survivors and non-survivors side by side by position, each ordered by id."""
     p = passengers(spark, base_dir)
     left, right = p.filter(F.col("Survived") == 1), p.filter(F.col("Survived") == 0)
+    by_id = [("PassengerId", True, True)]
     return concat_columns(
-        left, right,
-        [(id_segment(p, "PassengerId"), True)], [(id_segment(p, "PassengerId"), True)],
-        [F.asc("PassengerId")], [F.asc("PassengerId")],
+        left, right, by_id, by_id,
         {"PassengerId": "left_id", "Name": "left_name"}, {"PassengerId": "right_id", "Name": "right_name"})
 
 

@@ -36,14 +36,14 @@ WHERE place <= 3
 """
 
 
-def rank_trips_in_zone(spark: SparkSession, base_dir: str, width: float = 0.01) -> DataFrame:
+def rank_trips_in_zone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of every trip's distance within its pickup zone: plain, dense and row number.
 
-    The zone is split into ``width``-mile distance buckets so that a busy zone
-    is ranked by many tasks.
+    Ranks come from per-distance counts and range segments of each zone, so
+    a busy zone (or a distance many trips share) is ranked by many tasks.
     """
     t = _trips(spark, base_dir).select("trip_id", "PULocationID", "trip_miles")
-    ranked = win.rank_in_group(t, ["PULocationID"], "trip_miles", "trip_id", width, True, "r_")
+    ranked = win.rank_in_group(t, ["PULocationID"], "trip_miles", "trip_id", True, "r_")
     return ranked.select("trip_id", "PULocationID", "trip_miles",
                          F.col("r_rank").alias("rank_miles"), F.col("r_dense_rank").alias("dense_rank_miles"),
                          F.col("r_row_number").alias("row_number_miles"))
@@ -59,15 +59,15 @@ FROM trips
 """
 
 
-def running_pay_by_license(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
+def running_pay_by_license(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulative driver pay of each licensee in request order.
 
-    A licensee's trips are summed per ``seconds``-long slice of request time;
-    each slice starts from the total of the slices before it.
+    A licensee's trips are summed per range segment of request order; each
+    segment starts from the total of the segments before it.
     """
     t = _trips(spark, base_dir).select("trip_id", "hvfhs_license_num", "request_datetime", "driver_pay")
     return win.running_total(t, ["hvfhs_license_num"], "request_datetime", "trip_id", "driver_pay",
-                             "running_driver_pay", seconds).select(
+                             "running_driver_pay").select(
         "trip_id", "hvfhs_license_num", "request_datetime", "driver_pay", "running_driver_pay")
 
 
@@ -79,11 +79,11 @@ FROM trips
 """
 
 
-def request_gap_neighbours(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
+def request_gap_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Previous and next request in the same pickup zone, and the gap to the previous one."""
     t = _trips(spark, base_dir).select("trip_id", "PULocationID", "request_datetime")
     out = win.compare_neighbours(t, ["PULocationID"], "request_datetime", "trip_id",
-                                 "prev_request", "next_request", seconds)
+                                 "prev_request", "next_request")
     return out.select("trip_id", "PULocationID", "request_datetime", "prev_request", "next_request",
                       seconds_between(F.col("prev_request"), F.col("request_datetime")).alias("gap_sec"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import profiling, windows
 from ridelake.operators.quantiles import approx_quantiles, exact_quantiles
-from ridelake.operators.relational import concat_columns, id_segment, row_positions
+from ridelake.operators.relational import concat_columns, row_positions
 from ridelake.operators.sampling import sample_fraction, sample_n
 
 
@@ -34,7 +34,7 @@ def _by_id(df, cols):
 
 
 def test_rank_in_group_matches_plain_window(spark, hot):
-    got = windows.rank_in_group(hot, ["k"], "v", "id", width=2.0, descending=True, prefix="r_")
+    got = windows.rank_in_group(hot, ["k"], "v", "id", descending=True, prefix="r_", segments=37)
     w = Window.partitionBy("k").orderBy(F.desc_nulls_last("v"))
     want = hot.select("*", F.rank().over(w).alias("r_rank"), F.dense_rank().over(w).alias("r_dense_rank"))
     cols = ["id", "k", "v", "r_rank", "r_dense_rank"]
@@ -46,7 +46,7 @@ def test_rank_in_group_matches_plain_window(spark, hot):
 
 
 def test_running_total_matches_plain_window(spark, hot):
-    got = windows.running_total(hot, ["k"], "ts", "id", "v", "run", seconds=600)
+    got = windows.running_total(hot, ["k"], "ts", "id", "v", "run", segments=41)
     w = Window.partitionBy("k").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = hot.withColumn("run", F.coalesce(F.sum("v").over(w), F.lit(0.0)))
     a = {(r.id, round(r.run, 6)) for r in got.collect()}
@@ -55,7 +55,7 @@ def test_running_total_matches_plain_window(spark, hot):
 
 
 def test_neighbours_match_plain_window(spark, hot):
-    got = windows.compare_neighbours(hot, ["k"], "ts", "id", "p", "n", seconds=300)
+    got = windows.compare_neighbours(hot, ["k"], "ts", "id", "p", "n", segments=43)
     w = Window.partitionBy("k").orderBy("ts", "id")
     want = hot.select("*", F.lag("ts").over(w).alias("p"), F.lead("ts").over(w).alias("n"))
     cols = ["id", "k", "ts", "p", "n"]
@@ -132,16 +132,16 @@ def test_constant_column_has_null_correlation(spark):
 
 def test_row_positions_without_global_window(spark, hot):
     distinct = hot.dropDuplicates(["id"])
-    got = row_positions(distinct, [(id_segment(distinct, "id", 16), True)], [F.asc("id")])
-    assert [r.id for r in got.orderBy("position").collect()] == sorted(r.id for r in distinct.collect())
-    assert [r.position for r in got.orderBy("position").collect()] == list(range(distinct.count()))
+    got = row_positions(distinct, [("v", False, False), ("id", True, True)], segments=29)
+    w = Window.orderBy(F.desc_nulls_last("v"), F.asc("id"))
+    want = distinct.select("id", (F.row_number().over(w) - 1).alias("position"))
+    assert _by_id(got, ["id", "position"]) == _by_id(want, ["id", "position"])
 
 
 def test_concat_columns_pads_shorter(spark):
     left = spark.createDataFrame([(i, f"l{i}") for i in range(5)], "id long, name string")
     right = spark.createDataFrame([(i, f"r{i}") for i in range(10, 12)], "id long, name string")
-    got = concat_columns(left, right, [(id_segment(left, "id"), True)], [(id_segment(right, "id"), True)],
-                         [F.asc("id")], [F.asc("id")], {"id": "lid", "name": "lname"},
+    got = concat_columns(left, right, [("id", True, True)], [("id", True, True)], {"id": "lid", "name": "lname"},
                          {"id": "rid", "name": "rname"}).orderBy("position").collect()
     assert [(r.position, r.lid, r.rid) for r in got] == [(0, 0, 10), (1, 1, 11), (2, 2, None), (3, 3, None),
                                                           (4, 4, None)]
@@ -171,3 +171,19 @@ def test_approx_distinct_within_bounds(spark, built_dir):
     for c, n in exact.items():
         true = n - (1 if trips.filter(F.col(c).isNull()).count() else 0)
         assert abs(est[c] - true) <= 0.1 * true, (c, est[c], true, nulls[c])
+
+
+def test_one_tie_holding_most_rows_is_split(spark):
+    """A single (key, value) with most of the rows still gets exact ranks, and
+    its rows spread over several segments."""
+    rows = [(i, "hot", 0.0 if i % 10 else float(i)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, k string, v double")
+    order = [("v", False, False), ("id", True, True)]
+    seg = windows.with_range_segment(df, ["k"], order, segments=20)
+    assert seg.select("__seg").distinct().count() > 5
+    got = windows.rank_in_group(df, ["k"], "v", "id", segments=20)
+    w = Window.partitionBy("k").orderBy(F.desc_nulls_last("v"))
+    want = df.select("id", F.rank().over(w).alias("rank"), F.dense_rank().over(w).alias("dense_rank"),
+                     F.row_number().over(w.orderBy(F.desc_nulls_last("v"), "id")).alias("row_number"))
+    cols = ["id", "rank", "dense_rank", "row_number"]
+    assert _by_id(got, cols) == _by_id(want, cols)
