@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.operators.relational import broadcast_if_small
 from ridelake.sinks import tables as sink
 from ridelake.sinks.tables import TARGET_FILE_BYTES, TableRef
 
@@ -134,9 +135,9 @@ def read_as_of(spark: SparkSession, vt: VersionedTable, load_id: int) -> DataFra
     history = spark.read.parquet(vt.history_path)
     p = pairs.select(F.col("load_id").alias("__load"), F.col(vt.key).alias("__value"))
     cond = (history["load_id"] == p["__load"]) & history[vt.key].eqNullSafe(p["__value"])
-    # One pair per load and partition value: metadata-sized, so it is broadcast,
+    # One pair per load and partition value: broadcast after checking its size,
     # and the join prunes the history's partition folders.
-    rows = history.join(F.broadcast(p), cond, "left_semi")
+    rows = history.join(broadcast_if_small(p), cond, "left_semi")
     data_cols = [c for c in history.columns if c != "load_id"]
     return rows.select(*data_cols)
 
