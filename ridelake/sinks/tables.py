@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.relational import broadcast_if_small
 
 # Size the load jobs aim for, per data file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -94,9 +93,11 @@ def layout(df: DataFrame, partition_by: tuple[str, ...], target_bytes: int | Non
     rows_per_file = max(1, int(target_bytes / per_row))
     counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("__rows"))
     plan = counts.select(*partition_by, F.ceil(F.col("__rows") / F.lit(rows_per_file)).alias("__files"))
-    total_files = plan.agg(F.sum("__files")).first()[0] or 1
-    # One row per partition value: broadcast after checking its size.
-    salted = (df.join(broadcast_if_small(plan), list(partition_by), "left")
+    totals = plan.agg(F.sum("__files").alias("files"), F.count(F.lit(1)).alias("values")).first()
+    total_files = totals["files"] or 1
+    # One row per partition value: broadcast when there are at most a million.
+    side = F.broadcast(plan) if totals["values"] <= 1_000_000 else plan
+    salted = (df.join(side, list(partition_by), "left")
               .withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__files")))
               .repartition(int(total_files), *partition_by, "__salt")
               .drop("__files", "__salt"))
