@@ -24,7 +24,8 @@ def request_features(trips: DataFrame) -> DataFrame:
         return F.when(F.col(c) == "Y", F.lit(1.0)).otherwise(F.lit(0.0))
 
     return trips.select(
-        "trip_id", "trip_time", (F.col("shared_request_flag") == "Y").cast("double").alias("shared_label"),
+        "trip_id", "trip_time",
+        F.coalesce(F.col("shared_request_flag") == "Y", F.lit(False)).cast("double").alias("shared_label"),
         F.col("trip_miles").cast("double").alias("miles"),
         F.log1p(F.greatest(F.col("trip_miles"), F.lit(0.0))).alias("log_miles"),
         F.coalesce(F.col("PULocationID"), F.lit(0)).alias("pickup_zone"),

@@ -31,9 +31,18 @@ def test_trip_time_beats_the_mean_clearly(spark):
 
 def test_shared_request_ranks_well(spark):
     pred = model_jobs.predict_shared_request(spark, BASE)
-    truth = _truth(spark).select("trip_id", (F.col("shared_request_flag") == "Y").cast("double").alias("y"))
+    truth = _truth(spark).select(
+        "trip_id", F.coalesce(F.col("shared_request_flag") == "Y", F.lit(False)).cast("double").alias("y"))
     joined = truth.join(pred, "trip_id")
     assert joined.count() == truth.count()
     assert joined.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="probability").evaluate(joined)
     assert not math.isnan(auc) and auc >= 0.65
+
+
+def test_models_run_on_odd_rows(spark):
+    odd = str(DATA_DIR / "odd")
+    for job, col in ((model_jobs.predict_trip_time, "predicted_trip_time"),
+                     (model_jobs.predict_shared_request, "probability")):
+        out = job(spark, odd)
+        assert out.filter(F.col(col).isNull()).count() == 0 and out.count() > 0
