@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.windows import OrderSpec, null_safe_join, spark_order, with_range_segment
+from ridelake.operators.windows import OrderSpec, spark_order, with_range_segment
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
