@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.session import checkpoint_dir
+
 # (column, ascending, nulls first)
 OrderSpec = tuple[str, bool, bool]
 
@@ -177,7 +179,10 @@ def rank_in_group(df: DataFrame, keys: list[str], value: str, tiebreak: str,
     vorder: list[OrderSpec] = [(value, not descending, False)]
     before = (lambda w: w.rowsBetween(Window.unboundedPreceding, -1))
 
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__cnt"))
+    # The per-value table is counted, sampled and ranked: checkpoint it once
+    # (to the session's checkpoint folder) instead of aggregating three times.
+    checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__cnt")).checkpoint(eager=True)
     cseg = with_range_segment(counts, keys, vorder, segments=segments)
 
     def prior_counts(w):
