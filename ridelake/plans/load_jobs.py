@@ -13,10 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelake.operators import cleaning
 from ridelake.operators.sampling import sample_fraction
-from ridelake.schemas import CLEAN_TRIP_COLUMNS, RAW_TRIP_COLUMNS
+from ridelake.schemas import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, RAW_TRIP_COLUMNS
 from ridelake.session import work_area
 from ridelake.sinks import history as hist
 from ridelake.sinks import tables as sink
@@ -60,7 +61,7 @@ def load_trips(spark: SparkSession, source: str, table: TableRef, mode: str = "r
 
 
 def read_clean_table(spark: SparkSession, table: TableRef) -> DataFrame:
-    return spark.table(table.name).select(*CLEAN_TRIP_COLUMNS)
+    return sink.read_table(spark, table, CLEAN_TRIP_SCHEMA).select(*CLEAN_TRIP_COLUMNS)
 
 
 def load_trips_replace(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -87,8 +88,13 @@ def load_trips_append(spark: SparkSession, base_dir: str, root: str | None = Non
 
 
 def daily_counts_of(spark: SparkSession, table_name: str) -> DataFrame:
-    """Rows per request date of a loaded trip table, read by name, in date order."""
-    return (spark.table(table_name).groupBy("request_date").agg(F.count(F.lit(1)).alias("row_count"))
+    """Rows per request date of a loaded trip table, read by name, in date order.
+
+    A table that was never loaded with rows counts no dates.
+    """
+    rows = spark.table(table_name) if spark.catalog.tableExists(table_name) \
+        else spark.createDataFrame([], CLEAN_TRIP_SCHEMA)
+    return (rows.groupBy("request_date").agg(F.count(F.lit(1)).alias("row_count"))
             .orderBy("request_date"))
 
 
@@ -124,7 +130,9 @@ def daily_report_log(spark: SparkSession, base_dir: str, root: str | None = None
     log = TableRef(f"{DATABASE}.daily_report_{suffix}", f"{root}/daily_report", ())
     for ts in runs:
         daily_report(spark, table.name, log, dt.datetime.fromisoformat(ts))
-    return spark.table(log.name).select("run_ts", "request_date", "row_count", "line")
+    log_schema = "run_ts timestamp_ntz, request_date date, row_count bigint, line string"
+    return sink.read_table(spark, log, T.StructType.fromDDL(log_schema)).select(
+        "run_ts", "request_date", "row_count", "line")
 
 
 def schedule_daily_report(spark: SparkSession, table_name: str, log: TableRef, checkpoint: str,
@@ -153,7 +161,7 @@ def elt_two_stage(spark: SparkSession, base_dir: str, cutoff: str = "2025-07-15"
     first, rest = cleaning.split_by_date(scan_table_file(spark, base_dir, "trips"), "request_datetime", cutoff)
     sink.create_or_replace(first, raw_table, target_bytes=None)
     sink.append_table(rest, raw_table, target_bytes=None)
-    raw = spark.table(raw_table.name).select(*RAW_TRIP_COLUMNS)
+    raw = sink.read_table(spark, raw_table, first.schema).select(*RAW_TRIP_COLUMNS)
     sink.create_or_replace(cleaning.clean_trips(raw), clean_table)
     return daily_counts_of(spark, clean_table.name)
 
@@ -171,13 +179,13 @@ def read_trips_as_of_load(spark: SparkSession, base_dir: str, root: str | None =
     """Load trips, then the resent delivery over their dates, and read the
     table as it stood after the first load."""
     vt, first, _ = _versioned_loads(spark, base_dir, "read_trips_as_of_load", root)
-    return hist.read_as_of(spark, vt, first).select(*CLEAN_TRIP_COLUMNS)
+    return hist.read_as_of(spark, vt, first, CLEAN_TRIP_SCHEMA).select(*CLEAN_TRIP_COLUMNS)
 
 
 def restore_trips_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Load trips and the resent delivery, then roll the table back to the first load."""
     vt, first, _ = _versioned_loads(spark, base_dir, "restore_trips_load", root)
-    hist.restore_load(spark, vt, first)
+    hist.restore_load(spark, vt, first, schema=CLEAN_TRIP_SCHEMA)
     return read_clean_table(spark, vt.table)
 
 
@@ -199,7 +207,7 @@ def write_trips_by_date(spark: SparkSession, base_dir: str, root: str | None = N
     clean = cleaning.clean_trips(scan_table_file(spark, base_dir, "trips"))
     write_by_date(clean, path, "request_date")
     write_by_date(clean, path, "request_date")
-    return spark.read.parquet(path).select(*CLEAN_TRIP_COLUMNS)
+    return sink.read_folder(spark, path, CLEAN_TRIP_SCHEMA).select(*CLEAN_TRIP_COLUMNS)
 
 
 def sample_trips_to_parquet(spark: SparkSession, base_dir: str, root: str | None = None,

@@ -344,7 +344,8 @@ def zone_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 ZONE_DISTINCT_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_non_null, "
-    f"CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_with_null "
+    f"CAST(count(DISTINCT {c}) + coalesce(max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) "
+    f"AS distinct_with_null "
     f"FROM trips" for c in ["PULocationID", "DOLocationID", "shared_request_flag"])
 
 

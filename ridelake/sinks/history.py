@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelake.operators.relational import broadcast_if_small
 from ridelake.sinks import tables as sink
@@ -83,8 +84,9 @@ def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None
     laid_out, options = sink.layout(df, (vt.key,), target_bytes, None)
     (laid_out.withColumn("load_id", F.lit(load_id)).write.mode("append").options(**options)
      .partitionBy("load_id", vt.key).parquet(vt.history_path))
-    batch = spark.read.parquet(vt.history_path).filter(F.col("load_id") == load_id).drop("load_id")
-    batch = batch.select(*df.columns)
+    history_schema = T.StructType([*df.schema.fields, T.StructField("load_id", T.IntegerType())])
+    history = sink.read_folder(spark, vt.history_path, history_schema)
+    batch = history.filter(F.col("load_id") == load_id).select(*df.columns)
     keep = sink.KEEP_FILES if target_bytes else None
     if mode in REPLACING_MODES:
         sink.create_or_replace(batch, vt.table, keep)
@@ -126,12 +128,21 @@ def visible_loads(spark: SparkSession, vt: VersionedTable, load_id: int) -> Data
             .select("load_id", F.col("partition_value").alias(vt.key)).distinct())
 
 
-def read_as_of(spark: SparkSession, vt: VersionedTable, load_id: int) -> DataFrame:
+def read_as_of(spark: SparkSession, vt: VersionedTable, load_id: int,
+               schema: T.StructType | None = None) -> DataFrame:
     """The table's rows as they stood right after load ``load_id``.
 
-    Reads the history only; the current table is not touched.
+    Reads the history only; the current table is not touched. When every
+    load so far was empty there is no history to read: the result is then no
+    rows of ``schema`` (or of the current table's columns).
     """
     pairs = visible_loads(spark, vt, load_id)
+    if not sink.folder_has_data(spark, vt.history_path):
+        if schema is not None:
+            return spark.createDataFrame([], schema)
+        if spark.catalog.tableExists(vt.table.name):
+            return spark.table(vt.table.name).limit(0)
+        raise ValueError("no rows were ever loaded, and no schema was given")
     history = spark.read.parquet(vt.history_path)
     p = pairs.select(F.col("load_id").alias("__load"), F.col(vt.key).alias("__value"))
     cond = (history["load_id"] == p["__load"]) & history[vt.key].eqNullSafe(p["__value"])
@@ -143,8 +154,9 @@ def read_as_of(spark: SparkSession, vt: VersionedTable, load_id: int) -> DataFra
 
 
 def restore_load(spark: SparkSession, vt: VersionedTable, load_id: int,
-            target_bytes: int | None = TARGET_FILE_BYTES) -> int:
+                 target_bytes: int | None = TARGET_FILE_BYTES, schema: T.StructType | None = None) -> int:
     """Make the table equal its state after ``load_id`` again; logged as a new load."""
-    state = read_as_of(spark, vt, load_id)
-    columns = spark.table(vt.table.name).columns
-    return load(state.select(*columns), vt, "restore", target_bytes)
+    state = read_as_of(spark, vt, load_id, schema)
+    if spark.catalog.tableExists(vt.table.name):
+        state = state.select(*spark.table(vt.table.name).columns)
+    return load(state, vt, "restore", target_bytes)

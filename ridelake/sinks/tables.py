@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 # Size the load jobs aim for, per data file.
@@ -64,16 +65,34 @@ def table_exists(spark: SparkSession, table: TableRef) -> bool:
 
 def register(spark: SparkSession, table: TableRef) -> None:
     """Make the catalog entry match the folder: create it if missing, find new
-    partitions, and drop cached file listings."""
+    partitions, and drop cached file listings. A folder without data files
+    (an empty load) is not registered; ``read_table`` then gives no rows."""
     if table.database:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": table.database})
     if not spark.catalog.tableExists(table.name):
+        if not folder_has_data(spark, table.path):
+            return
         spark.catalog.createTable(table.name, path=table.path, source="parquet")
     if table.partition_by:
         spark.catalog.recoverPartitions(table.name)
     spark.catalog.refreshTable(table.name)
 
 
+def read_table(spark: SparkSession, table: TableRef, schema: T.StructType) -> DataFrame:
+    """The table by name, or no rows of ``schema`` when nothing was ever loaded."""
+    if spark.catalog.tableExists(table.name) or table_exists(spark, table):
+        return spark.table(table.name)
+    return spark.createDataFrame([], schema)
+
+
+def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet folder (partition columns from folder names), or no rows of
+    ``schema`` when the folder holds no data files."""
+    if folder_has_data(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def layout(df: DataFrame, partition_by: tuple[str, ...], target_bytes: int | None,
             bytes_per_row: float | None) -> tuple[DataFrame, dict[str, str]]:
     """Arrange rows so that each data file is about ``target_bytes``.

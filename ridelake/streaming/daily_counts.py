@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.schemas import CLEAN_TRIP_SCHEMA
@@ -47,4 +48,8 @@ def daily_counts_query(spark: SparkSession, landing: str, output: str, checkpoin
 
 
 def read_counts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("request_date", "row_count")
+    """The latest published counts (no rows before the first trigger)."""
+    from ridelake.sinks.tables import read_folder
+
+    schema = T.StructType.fromDDL("request_date date, row_count bigint")
+    return read_folder(spark, output, schema).select("request_date", "row_count")

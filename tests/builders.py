@@ -95,3 +95,12 @@ def write_tables(spark, folder: str) -> str:
         f"{folder}/passengers.parquet")
     spark.createDataFrame(zone_rows(), ZONE_SCHEMA).coalesce(1).write.parquet(f"{folder}/zones.parquet")
     return folder
+
+
+def write_empty_tables(spark, folder: str) -> str:
+    """The same tables with no rows."""
+    spark.createDataFrame([], TRIP_SCHEMA).write.parquet(f"{folder}/trips.parquet")
+    spark.createDataFrame([], TRIP_SCHEMA).write.parquet(f"{folder}/resent_trips.parquet")
+    spark.createDataFrame([], PASSENGER_SCHEMA).write.parquet(f"{folder}/passengers.parquet")
+    spark.createDataFrame(zone_rows(), ZONE_SCHEMA).coalesce(1).write.parquet(f"{folder}/zones.parquet")
+    return folder

@@ -79,3 +79,10 @@ def built_dir(spark, tmp_path_factory):
     from tests.builders import write_tables
 
     return write_tables(spark, str(tmp_path_factory.mktemp("tables")))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    from tests.builders import write_empty_tables
+
+    return write_empty_tables(spark, str(tmp_path_factory.mktemp("empty")))

@@ -32,3 +32,8 @@ SMALL = [p for p in PAIRS if p[0] in ("trip_queries", "profile_queries", "trip_w
 @pytest.mark.parametrize("module,name,fn,sql", SMALL, ids=[f"{m}.{n}" for m, n, _, _ in SMALL])
 def test_odd_tables(spark, odd_dir, module, name, fn, sql):
     assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("module,name,fn,sql", PAIRS, ids=[f"{m}.{n}" for m, n, _, _ in PAIRS])
+def test_empty_tables(spark, empty_dir, module, name, fn, sql):
+    assert_same(fn(spark, empty_dir), empty_dir, sql)
