@@ -86,12 +86,9 @@ def trip_minutes() -> Column:
     return (F.col("trip_time") / F.lit(60.0)).alias("trip_time_minutes")
 
 
-def uniform_hash(seed: int, *cols: str) -> Column:
-    """A repeatable number in [0, 1) from a seed and key columns.
-
-    xxhash64 spreads the key over 64 bits; the top 53 bits become the
-    mantissa of a double. Rows with equal keys always get the same number,
-    whatever the partitioning.
-    """
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
+def md5_bucket(seed: int, key: str) -> Column:
+    """A repeatable number in ``[0, 2^32)`` for a key: the first 8 hex digits
+    of ``md5("<seed>:<key>")``. Any SQL engine with ``md5`` gives the same
+    number, so a sample drawn with it can be reproduced elsewhere."""
+    text = F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")

@@ -278,3 +278,9 @@ RESTORE_TRIPS_LOAD_SQL = _clean_sql("trips")
 WRITE_TRIPS_BY_DATE_SQL = _clean_sql("trips")
 
 DAILY_COUNTS_STREAM_SQL = _daily_sql(LOAD_TRIPS_APPEND_SQL)
+
+
+SAMPLE_TRIPS_TO_PARQUET_SQL = """
+SELECT * FROM trips
+WHERE ('0x' || substr(md5('42:' || trip_id), 1, 8))::UBIGINT < 0.05 * 4294967296
+"""

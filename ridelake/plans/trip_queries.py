@@ -430,3 +430,9 @@ SELECT PULocationID, CAST(hour(request_datetime) AS INTEGER) AS hour, CAST(count
   avg(date_sub('second', request_datetime, on_scene_datetime)) AS mean_wait_sec
 FROM trips GROUP BY 1, 2
 """
+
+
+SAMPLE_TRIPS_N_SQL = f"""
+SELECT {_RAW} FROM trips
+ORDER BY ('0x' || substr(md5('42:' || trip_id), 1, 8))::UBIGINT, trip_id LIMIT 10000
+"""
