@@ -48,3 +48,14 @@ def test_daily_report_appends_and_schedule_runs(spark, built_dir, tmp_path):
         query.stop()
     spark.catalog.refreshTable(log.name)
     assert spark.table(log.name).select(F.col("run_ts")).distinct().count() >= 3
+
+
+def test_command_line_runs_a_job(built_dir, tmp_path):
+    repo = Path(__file__).resolve().parents[1]
+    out = str(tmp_path / "out")
+    subprocess.run([sys.executable, "-m", "ridelake", "run", "trips_by_hour", "--input", built_dir,
+                    "--output", out, "--master", "local[2]"], capture_output=True, text=True, check=True, cwd=repo)
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(out)
+    assert table.column_names == ["hour", "trip_count"] and table.num_rows == 24
