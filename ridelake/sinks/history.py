@@ -52,9 +52,7 @@ def versioned(name: str, root: str, partition_by: str = "request_date") -> Versi
 
 
 def load_log(spark: SparkSession, vt: VersionedTable) -> DataFrame | None:
-    if not sink.folder_has_data(spark, vt.log_path):
-        return None
-    return spark.read.parquet(vt.log_path)
+    return sink.try_read(spark, vt.log_path)
 
 
 def next_load_id(spark: SparkSession, vt: VersionedTable) -> int:
@@ -137,13 +135,13 @@ def read_as_of(spark: SparkSession, vt: VersionedTable, load_id: int,
     rows of ``schema`` (or of the current table's columns).
     """
     pairs = visible_loads(spark, vt, load_id)
-    if not sink.folder_has_data(spark, vt.history_path):
+    history = sink.try_read(spark, vt.history_path)
+    if history is None:
         if schema is not None:
             return spark.createDataFrame([], schema)
         if spark.catalog.tableExists(vt.table.name):
             return spark.table(vt.table.name).limit(0)
         raise ValueError("no rows were ever loaded, and no schema was given")
-    history = spark.read.parquet(vt.history_path)
     p = pairs.select(F.col("load_id").alias("__load"), F.col(vt.key).alias("__value"))
     cond = (history["load_id"] == p["__load"]) & history[vt.key].eqNullSafe(p["__value"])
     # One pair per load and partition value: broadcast after checking its size,

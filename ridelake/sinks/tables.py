@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,16 +42,25 @@ class TableRef:
         return self.name.rsplit(".", 1)[0] if "." in self.name else None
 
 
-def folder_has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one data file."""
+_NO_DATA = ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
+
+
+def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder, or None when it is missing or holds no data files.
+
+    Opening the folder only lists it and reads a footer; no job runs.
+    """
     try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(path).select("length").limit(1).collect())
-    except Exception as err:  # a missing folder is the only expected failure
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if any(code in str(err) for code in _NO_DATA):
+            return None
         raise
-    return len(files) > 0
+
+
+def folder_has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds Parquet data files."""
+    return try_read(spark, path) is not None
 
 
 def table_exists(spark: SparkSession, table: TableRef) -> bool:
@@ -88,9 +98,8 @@ def read_table(spark: SparkSession, table: TableRef, schema: T.StructType) -> Da
 def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet folder (partition columns from folder names), or no rows of
     ``schema`` when the folder holds no data files."""
-    if folder_has_data(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
+    found = try_read(spark, path)
+    return found if found is not None else spark.createDataFrame([], schema)
 
 
 def layout(df: DataFrame, partition_by: tuple[str, ...], target_bytes: int | None,
