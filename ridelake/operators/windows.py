@@ -177,7 +177,9 @@ def rank_in_group(df: DataFrame, keys: list[str], value: str, tiebreak: str,
     A value shared by many rows is thus never ranked in one task.
     """
     vorder: list[OrderSpec] = [(value, not descending, False)]
-    before = (lambda w: w.rowsBetween(Window.unboundedPreceding, -1))
+
+    def before(w):
+        return w.rowsBetween(Window.unboundedPreceding, -1)
 
     # The per-value table is counted, sampled and ranked: checkpoint it once
     # (to the session's checkpoint folder) instead of aggregating three times.
