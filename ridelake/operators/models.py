@@ -54,7 +54,7 @@ def fit_trip_time(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[*_encoders(), assemble, model]).fit(train)
 
 
-def fit_shared_request(train: DataFrame, trees: int = 40, depth: int = 5) -> PipelineModel:
+def fit_shared_request(train: DataFrame, trees: int = 20, depth: int = 5) -> PipelineModel:
     """Boosted trees for the chance of a shared-ride request, from distance,
     zones, request hour and weekday, and licensee."""
     assemble = VectorAssembler(
