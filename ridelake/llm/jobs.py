@@ -9,9 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.llm.exact_dedup import create_index, deduplicate
+from ridelake.llm.fuzzy_passages import fuzzy_passages
 from ridelake.llm.language import identify_languages
 from ridelake.llm.mixing import mix_sources
 from ridelake.llm.packing import pack_documents
+from ridelake.llm.repeated_passages import repeated_passages
 from ridelake.llm.similar_texts import group_similar
 from ridelake.llm.topk import nearest_vectors
 from ridelake.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls
@@ -35,6 +37,16 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return group_similar(_table(spark, base_dir, "documents"), width=3, percent=90)
 
 
+def changed_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents have, changed or not."""
+    return fuzzy_passages(_table(spark, base_dir, "documents"))
+
+
+def copied_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents have word for word."""
+    return repeated_passages(_table(spark, base_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page as read back from normalised WARC archives, equal payloads stored once."""
     return archive_pages(spark, _table(spark, base_dir, "pages"))

@@ -29,8 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
+from ridelake.llm.seeds import PACKED, pack, texts_as_words, unpack
 from ridelake.llm.storage import saved
-from ridelake.llm.words import mix, shingle_codes, slices, split_words, text_bytes, word_codes
+from ridelake.llm.words import mix, shingle_codes
 from ridelake.operators.relational import broadcast_if_small
 
 BAND_RATIO = 1.25
@@ -93,12 +94,8 @@ def odd_sketch(codes: np.ndarray) -> bytes:
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle codes of every text."""
-    for low, high in slices(texts):
-        data, bounds = text_bytes(texts[low:high])
-        starts, ends, first = split_words(data, bounds)
-        codes = word_codes(data, starts, ends, fold_case=True)
-        for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-            yield np.unique(shingle_codes(codes[a:b], width))
+    for words in texts_as_words(texts):
+        yield np.unique(shingle_codes(words, width))
 
 
 def set_id(codes: np.ndarray) -> int | None:
@@ -135,22 +132,10 @@ def _shared_segments(docs: DataFrame, width: int, percent: int, partitions: int)
             if not keys:
                 continue
             keys, ids = np.concatenate(keys), np.concatenate(ids)
-            part = (keys % np.uint64(partitions)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            keys, ids, part = keys[order], ids[order], part[order]
-            cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part)).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part[cuts[:-1]]), pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                 pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "keys", "ids"])
+            yield pack((keys % np.uint64(partitions)).astype(np.int32), [keys, ids])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple[bytes, bytes]]] = {}
-        for batch in batches:
-            for part, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                parts.setdefault(part, []).append(row)
-        for rows in parts.values():
-            keys = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
-            ids = np.frombuffer(b"".join(r[1] for r in rows), np.int64)
+        for keys, ids in unpack(batches, [np.uint64, np.int64]):
             order = np.lexsort((ids, keys))
             keys, ids = keys[order], ids[order]
             new = np.ones(len(keys), bool)
@@ -172,7 +157,7 @@ def _shared_segments(docs: DataFrame, width: int, percent: int, partitions: int)
                     [pa.array(np.repeat([c for _, c in out], [len(m) for m, _ in out])), pa.array(np.concatenate([m for m, _ in out]))],
                     ["cell", "set_id"])
 
-    filed = docs.select("text").mapInArrow(file, "part int, keys binary, ids binary")
+    filed = docs.select("text").mapInArrow(file, PACKED)
     return filed.repartition(partitions, "part").mapInArrow(meet, "cell long, set_id long").distinct()
 
 
