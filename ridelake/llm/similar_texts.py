@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.components import connected_components
 from ridelake.llm.seeds import PACKED, pack, texts_as_words, unpack
 from ridelake.llm.storage import saved
-from ridelake.llm.words import mix, shingle_codes
+from ridelake.llm.words import distinct, mix, shingle_codes
 from ridelake.operators.relational import broadcast_if_small
 
 BAND_RATIO = 1.25
@@ -95,7 +95,7 @@ def odd_sketch(codes: np.ndarray) -> bytes:
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle codes of every text."""
     for words in texts_as_words(texts):
-        yield np.unique(shingle_codes(words, width))
+        yield distinct(shingle_codes(words, width))
 
 
 def set_id(codes: np.ndarray) -> int | None:

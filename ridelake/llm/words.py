@@ -91,3 +91,9 @@ def shingle_codes(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = mix(total + words[k:len(words) - width + k + 1])
     return total
+
+
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The codes in order, each once."""
+    codes = np.sort(codes)
+    return codes[np.append(True, codes[1:] != codes[:-1])] if len(codes) else codes

@@ -1,5 +1,7 @@
 import corpus_pipeline
 from tests.llm.rows import DOCUMENTS, documents
+from tests.llm.test_similar_texts import brute_force
+from tests.llm.test_similar_texts import brute_force
 
 
 def test_stages_keep_what_they_should(spark, tmp_path):
@@ -16,9 +18,12 @@ def test_stages_keep_what_they_should(spark, tmp_path):
         if name == "language":
             assert kept == {i for i in left if any(c.isalpha() for c in text[i] or "")}
         if name == "exact copies":
-            assert len({"".join((text[i] or "").split(" ")) for i in kept}) >= len(kept) - 1
+            texts = ["".join(text[i].split()) for i in kept]
+            assert len(set(texts)) == len(texts) and set(texts) == {"".join(text[i].split()) for i in left}
+        if name == "near copies":
+            groups = brute_force([r for r in rows if r[0] in left], 5, 80)
+            assert kept == {i for i, (_, group) in groups.items() if i == group}
         left = kept
-    assert set(range(60)) <= left and len(left & set(range(60, 104))) < 12
 
 
 def test_whole_run(spark, tmp_path):
