@@ -217,24 +217,17 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return grid.join(per_pair, "pair", "left").select("col_a", "col_b", "corr")
 
 
-def crosstab(df: DataFrame, row: str, col: str, name: str = "row_count",
-             max_values: int = 10000) -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str, name: str = "row_count") -> DataFrame:
     """Contingency table in long form: every present row value with every
     present column value, absent pairs as 0. Rows with a null key are left out.
 
-    Pairs are counted in one aggregate. The column's distinct values (at most
-    ``max_values``, as for a pivot) are gathered into one array by a scalar
-    subquery and exploded next to each row value, which lists every
-    combination without a cross join; values that differ only in case stay
-    apart, which a pivot's column names would not.
+    Pairs are counted in one aggregate; the two lists of distinct values are
+    then crossed, as the result holds every combination. Values that differ only
+    in case stay apart, which a pivot's column names would not.
     """
     kept = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
     counts = kept.groupBy(row, col).agg(F.count(F.lit(1)).alias(name))
-    values = counts.agg(F.array_sort(F.collect_set(col)).alias("v")).select(
-        F.when(F.size("v") > max_values,
-               F.raise_error(F.lit(f"crosstab: more than {max_values} distinct values in {col}")))
-        .otherwise(F.col("v")).alias("v")).scalar()
-    grid = counts.select(row).distinct().select(row, F.explode(values).alias(col))
+    grid = kept.select(row).distinct().crossJoin(kept.select(col).distinct())
     return (null_safe_join(grid, counts, [row, col], "left")
             .select(row, col, F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)))
 

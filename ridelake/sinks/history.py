@@ -55,12 +55,20 @@ def load_log(spark: SparkSession, vt: VersionedTable) -> DataFrame | None:
     return sink.try_read(spark, vt.log_path)
 
 
-def next_load_id(spark: SparkSession, vt: VersionedTable) -> int:
-    log = load_log(spark, vt)
-    if log is None:
-        return 1
-    last = log.agg(F.max("load_id")).first()[0]
-    return int(last or 0) + 1
+def last_load_ids(spark: SparkSession, vt: VersionedTable) -> tuple[int, int]:
+    """The newest finished load and the newest one the history holds; 0 for none.
+
+    The second is larger when a load stopped before it was logged.
+    """
+    newest = [folder.agg(F.max("load_id")).first()[0] if folder is not None else 0
+              for folder in (load_log(spark, vt), sink.try_read(spark, vt.history_path))]
+    return int(newest[0] or 0), int(newest[1] or 0)
+
+
+def undo_unfinished(spark: SparkSession, vt: VersionedTable, finished: int, schema: T.StructType) -> None:
+    """Put the table back to its state after the load ``finished``, or empty it when there is none."""
+    state = read_as_of(spark, vt, finished, schema) if finished else spark.createDataFrame([], schema)
+    sink.create_or_replace(state.select(*schema.names), vt.table, sink.KEEP_FILES)
 
 
 def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None = TARGET_FILE_BYTES) -> int:
@@ -69,14 +77,19 @@ def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None
     history and log it. Returns the load id.
 
     The batch is computed once: it lands in the history first, and the
-    table is written from that history partition.
+    table is written from that history partition. A load counts once it is
+    logged: what an earlier one left that stopped before that is undone first,
+    so a load that failed can simply be run again.
     """
     spark = df.sparkSession
     if mode == "create_or_overwrite":
         mode = "overwrite" if sink.table_exists(spark, vt.table) else "replace"
     if mode not in ("replace", "overwrite", "append", "restore"):
         raise ValueError(f"unknown load mode {mode!r}")
-    load_id = next_load_id(spark, vt)
+    finished, newest = last_load_ids(spark, vt)
+    load_id = max(finished, newest) + 1
+    if newest > finished and mode not in REPLACING_MODES:
+        undo_unfinished(spark, vt, finished, df.schema)
     # The history gets the file layout; the table is then written from those
     # files as they are (one output file per history file, no second shuffle).
     laid_out, options = sink.layout(df, (vt.key,), target_bytes, None)

@@ -15,6 +15,7 @@ load log that makes earlier states readable).
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,7 @@ def table_exists(spark: SparkSession, table: TableRef) -> bool:
 
 def register(spark: SparkSession, table: TableRef) -> None:
     """Make the catalog entry match the folder: create it if missing, find new
-    partitions, and drop cached file listings. A folder without data files
+    partitions, forget those that are gone, and drop cached file listings. A folder without data files
     (an empty load) is not registered; ``read_table`` then gives no rows."""
     if table.database:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": table.database})
@@ -84,7 +85,7 @@ def register(spark: SparkSession, table: TableRef) -> None:
             return
         spark.catalog.createTable(table.name, path=table.path, source="parquet")
     if table.partition_by:
-        spark.catalog.recoverPartitions(table.name)
+        spark.sql(f"MSCK REPAIR TABLE {table.name} SYNC PARTITIONS")
     spark.catalog.refreshTable(table.name)
 
 
@@ -136,7 +137,7 @@ def estimate_bytes_per_row(df: DataFrame) -> float:
     """Compressed bytes per output row, from the sizes and row count of the input
     files, scaled by the share of input columns kept."""
     spark = df.sparkSession
-    files = df.inputFiles()
+    files = [unquote(f) for f in df.inputFiles()]  # listed as encoded URIs, read as plain paths
     if not files:
         return 64.0
     size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0

@@ -112,6 +112,12 @@ def test_density_integrates_to_about_one(spark, hot):
     assert 0.5 < np.trapezoid(ys, xs) <= 1.0 + 1e-9
 
 
+def test_crosstab_lists_every_pair_of_many_values(spark):
+    df = spark.range(20_000).selectExpr("cast(id as string) c", "id % 2 r")
+    out = profiling.crosstab(df, "r", "c")
+    assert out.agg({"row_count": "sum", "*": "count"}).first().asDict() == {"sum(row_count)": 20_000, "count(1)": 40_000}
+
+
 def test_crosstab_shares_add_to_one(spark, hot):
     s = profiling.crosstab_shares(hot.withColumn("v", F.col("v").cast("string")), "k", "v")
     for r in s.groupBy("k").agg(F.sum("share").alias("t")).collect():

@@ -126,3 +126,38 @@ def test_stream_equals_batch_after_restart(spark, built_dir, tmp_path):
 def test_unknown_mode_is_rejected(spark, built_dir, tmp_path):
     with pytest.raises(ValueError):
         hist.load(_clean(spark, built_dir), hist.versioned("tests_db.bad", str(tmp_path / "bad")), "merge")
+
+
+@pytest.mark.parametrize("mode", ["replace", "overwrite", "append"])
+@pytest.mark.parametrize("first", [True, False])
+@pytest.mark.parametrize("stops_at", ["create_or_replace overwrite_partitions append_table", "log"])
+def test_a_failed_load_can_be_run_again(spark, tmp_path, monkeypatch, mode, first, stops_at):
+    def batch(low, high):
+        return spark.range(low, high).withColumn("request_date", F.expr("date_add(date'2025-06-01', cast(id % 3 as int))"))
+
+    vt = hist.versioned(f"tests_db.retry_{tmp_path.name}", str(tmp_path / "t"))
+    if not first:
+        hist.load(batch(0, 10), vt, "replace")
+    with monkeypatch.context() as m:
+        if stops_at == "log":
+            m.setattr(F, "localtimestamp", lambda: 1 / 0)  # used by the log alone
+        else:
+            for name in stops_at.split():
+                m.setattr(sink, name, lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            hist.load(batch(10, 16), vt, mode)
+    done = hist.load(batch(10, 16), vt, mode)
+    want = set(range(10, 16)) | (set() if first or mode != "append" else set(range(10)))
+    for df in (spark.table(vt.table.name), hist.read_as_of(spark, vt, done)):
+        assert sorted(r["id"] for r in df.collect()) == sorted(want)
+
+
+def test_replace_forgets_partitions_and_reads_odd_paths(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a b"), (2, "12:30"), (3, "c")], "id long, request_date string")
+    source = str(tmp_path / "raw files")
+    rows.write.partitionBy("request_date").parquet(source)
+    table = _table(tmp_path, "odd_paths")
+    for kept in (3, 1):
+        sink.create_or_replace(spark.read.parquet(source).filter(F.col("id") <= kept), table)
+        assert spark.table(table.name).count() == kept
+        assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == kept
