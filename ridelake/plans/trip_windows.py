@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.time import seconds_between
 from ridelake.operators import windows as win
+from ridelake.operators.cleaning import valid_trips
 from ridelake.operators.quantiles import grouped_exact_quantiles
 from ridelake.operators.relational import broadcast_if_small, lookup_join
 from ridelake.sources.files import scan_table_file
@@ -210,3 +211,72 @@ WHERE t.trip_miles > 0 AND t.base_passenger_fare IS NOT NULL
   AND NOT isnan(t.base_passenger_fare / t.trip_miles)
 GROUP BY 1, 2
 """
+
+
+def tip_rate_by_hour_and_borough(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how much riders tip, per pickup borough and request hour.
+
+    The share is of trips with a recorded tip; the mean is of tip over fare, for
+    positive fares. Trips from zones not in the lookup have a null borough.
+    """
+    t = _trips(spark, base_dir).select("PULocationID", "request_datetime", "tips", "base_passenger_fare")
+    named = lookup_join(t, _zones(spark, base_dir), "PULocationID", "LocationID", {"Borough": "pickup_borough"}, "left")
+    tip = F.col("tips")
+    return named.groupBy("pickup_borough", F.hour("request_datetime").alias("hour")).agg(
+        F.count("*").alias("trip_count"),
+        F.avg(F.when(tip.isNotNull(), (tip > 0).cast("int"))).alias("tipped_share"),
+        F.avg(F.when(F.col("base_passenger_fare") > 0, tip / F.col("base_passenger_fare"))).alias("mean_tip_share"))
+
+
+TIP_RATE_BY_HOUR_AND_BOROUGH_SQL = """
+SELECT z.Borough AS pickup_borough, CAST(hour(t.request_datetime) AS INT) AS hour, count(*) AS trip_count,
+  CAST(count(*) FILTER (tips > 0) AS DOUBLE) / nullif(count(tips), 0) AS tipped_share,
+  avg(tips / base_passenger_fare) FILTER (base_passenger_fare > 0) AS mean_tip_share
+FROM trips t LEFT JOIN zones z ON t.PULocationID = z.LocationID
+GROUP BY 1, 2
+"""
+
+
+def airport_trip_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips that start or end at an airport, per licensee and request month."""
+    airports = _zones(spark, base_dir).filter(F.col("service_zone") == "Airports")
+    t = _trips(spark, base_dir).select("PULocationID", "DOLocationID", "hvfhs_license_num", "request_datetime",
+                                       "base_passenger_fare", "trip_time")
+    for zone, flag in (("PULocationID", "from_airport"), ("DOLocationID", "to_airport")):
+        t = lookup_join(t, airports, zone, "LocationID", {"service_zone": flag}, "left")
+    at_airport = t.filter(F.col("from_airport").isNotNull() | F.col("to_airport").isNotNull())
+    month = F.trunc("request_datetime", "month").alias("month")
+    return at_airport.groupBy("hvfhs_license_num", month).agg(
+        F.count("*").alias("trip_count"), F.sum("base_passenger_fare").alias("total_fare"),
+        F.avg("base_passenger_fare").alias("mean_fare"), F.avg(F.col("trip_time") / 60).alias("mean_trip_minutes"))
+
+
+AIRPORT_TRIP_SUMMARY_SQL = """
+WITH airports AS (SELECT LocationID FROM zones WHERE service_zone = 'Airports')
+SELECT hvfhs_license_num, CAST(date_trunc('month', request_datetime) AS DATE) AS month, count(*) AS trip_count,
+  sum(base_passenger_fare) AS total_fare, avg(base_passenger_fare) AS mean_fare, avg(trip_time / 60) AS mean_trip_minutes
+FROM trips
+WHERE PULocationID IN (FROM airports) OR DOLocationID IN (FROM airports)
+GROUP BY 1, 2
+"""
+
+
+def route_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typical and slow duration of valid trips between every two zones, each trip counted once.
+
+    Durations are whole seconds, so the exact quantiles work on a few thousand
+    distinct values a route, counted before the shuffle.
+    """
+    t = valid_trips(_trips(spark, base_dir)).select("trip_id", "PULocationID", "DOLocationID", "trip_time").dropDuplicates(["trip_id"])
+    quantiles = F.percentile("trip_time", F.array(F.lit(0.5), F.lit(0.9)))
+    return t.groupBy("PULocationID", "DOLocationID").agg(F.count("*").alias("trip_count"), quantiles.alias("q")).select(
+        "PULocationID", "DOLocationID", "trip_count", F.col("q")[0].alias("median_trip_sec"), F.col("q")[1].alias("p90_trip_sec"))
+
+
+ROUTE_TRAVEL_TIMES_SQL = """
+SELECT PULocationID, DOLocationID, count(*) AS trip_count,
+  quantile_cont(CAST(trip_time AS DOUBLE), 0.5) AS median_trip_sec, quantile_cont(CAST(trip_time AS DOUBLE), 0.9) AS p90_trip_sec
+FROM (SELECT DISTINCT trip_id, PULocationID, DOLocationID, trip_time FROM trips
+      WHERE trip_miles > 0 AND trip_time > 0 AND driver_pay > 0 AND tips >= 0)
+GROUP BY 1, 2
+"""
