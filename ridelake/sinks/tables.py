@@ -196,6 +196,23 @@ def create_or_overwrite(df: DataFrame, table: TableRef, **kw) -> str:
     return "replace"
 
 
+def merge_records(delivery: DataFrame, table: TableRef, key: str, folder: str) -> None:
+    """Bring an unpartitioned table up to date: records of ``delivery`` replace those
+    with the same ``key``, new ones are added, all others stay.
+
+    The merged rows are written to the new ``folder``, and only then does the
+    table point there, so a merge that fails leaves the table as it was.
+    Rows of the delivery that share a key are copies and count once.
+    """
+    spark = delivery.sparkSession
+    current = spark.table(table.name)
+    fresh = delivery.select(*current.columns).dropDuplicates([key])
+    kept = current.join(fresh.select(key), key, "left_anti").select(*current.columns)
+    kept.unionByName(fresh).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table.name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table.name)
+
+
 def files_per_partition(spark: SparkSession, table: TableRef) -> DataFrame:
     """Data files of a table per partition folder: count and sizes in bytes."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")

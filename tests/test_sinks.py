@@ -161,3 +161,15 @@ def test_replace_forgets_partitions_and_reads_odd_paths(spark, tmp_path):
         sink.create_or_replace(spark.read.parquet(source).filter(F.col("id") <= kept), table)
         assert spark.table(table.name).count() == kept
         assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == kept
+
+
+def test_merge_replaces_adds_and_survives_a_failure(spark, tmp_path):
+    table = TableRef("tests_db.merged", str(tmp_path / "one"), ())
+    sink.create_or_replace(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), table)
+    resent = spark.createDataFrame([(2, None), (2, None), (3, "c")], "id long, v string")
+    with pytest.raises(Exception):
+        sink.merge_records(resent.withColumn("v", F.raise_error(F.lit("stop")).cast("string")), table, "id", str(tmp_path / "two"))
+    assert rows_of(spark.table(table.name)) == [(1, "a"), (2, "b")]
+    for folder in ("three", "four"):  # merging again changes nothing
+        sink.merge_records(resent, table, "id", str(tmp_path / folder))
+        assert rows_of(spark.table(table.name)) == [(1, "a"), (2, None), (3, "c")]
