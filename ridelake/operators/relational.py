@@ -12,19 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.broadcasting import broadcast_if_small
 from ridelake.operators.windows import OrderSpec, spark_order, with_range_segment
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only after checking the table is at most ``max_rows`` rows.
-
-    Larger tables are left to the planner, which joins them by shuffle (and
-    still broadcasts at run time when adaptive execution finds them small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
                 cols: dict[str, str], how: str = "inner", max_lookup_rows: int = 1_000_000) -> DataFrame:
     """Attach ``cols`` (lookup name -> output name) of ``lookup`` to each fact row
@@ -73,7 +64,7 @@ def row_positions(df: DataFrame, order: list[OrderSpec], name: str = "position",
     before = Window.orderBy("__seg").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__seg", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
     local = Window.partitionBy("__seg").orderBy(*spark_order(order))
-    out = keyed.join(offsets, "__seg")
+    out = keyed.join(F.broadcast(offsets), "__seg")  # one row per segment
     return (out.withColumn(name, (F.col("__offset") + F.row_number().over(local) - 1 + start).cast("long"))
             .drop("__seg", "__offset"))
 

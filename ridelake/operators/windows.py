@@ -7,7 +7,7 @@ sort a third of the table. The operators here cut the whole window order
 a range-partitioned sort does:
 
 * segment boundaries come from a repeatable hash sample of the sort keys,
-  sorted and cut every ``1 / segments`` of the way; each row finds its
+  sorted by Spark and cut every ``1 / segments`` of the way; each row finds its
   segment by a binary search over the boundaries, so a busy key spans many
   segments and a quiet one shares a segment with its neighbours;
 * the window runs per ``(key, segment)``, so tasks stay small;
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.operators.broadcasting import summary_side
 from ridelake.session import checkpoint_dir
 
 # (column, ascending, nulls first)
@@ -34,9 +35,8 @@ OrderSpec = tuple[str, bool, bool]
 
 
 def default_segments(spark) -> int:
-    """Four segments per shuffle partition, between 16 and 16384."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, min(16384, 4 * parts))
+    """Four segments per shuffle partition, and at least 16."""
+    return max(16, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def _sortable(df: DataFrame, name: str, ascending: bool) -> Column:
@@ -51,8 +51,7 @@ def _sortable(df: DataFrame, name: str, ascending: bool) -> Column:
     elif isinstance(t, T.BooleanType):
         c = c.cast("int")
     elif isinstance(t, (T.FloatType, T.DoubleType)):
-        # NaN sorts above every number; as +inf it still does, and it
-        # compares equal to itself when the sample is sorted in Python.
+        # NaN sorts above every number, and as +inf it still does when negated.
         c = F.when(F.isnan(c), F.lit(float("inf"))).otherwise(c.cast("double"))
     if not ascending:
         if isinstance(t, (T.StringType, T.BinaryType)):
@@ -76,45 +75,42 @@ def sort_key(df: DataFrame, keys: list[str], order: list[OrderSpec]) -> Column:
     return F.struct(*fields)
 
 
+def _boundaries(df: DataFrame, key: Column, rows: int, segments: int, per_segment: int, seed: int) -> Column:
+    """``segments - 1`` sort keys in order that cut ``df`` into parts of about equal size.
+
+    The keys come from a hash sample, which is the same on every run and
+    partitioning. Copies of a key count once, so the sample has about
+    ``segments * per_segment`` keys however often one occurs. It is sorted and
+    thinned out by Spark, and the driver never handles single keys.
+    """
+    share = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11).cast("double") / F.lit(float(2 ** 53))
+    sample = df.select(key.alias("k")).filter(share < F.lit(segments * per_segment / rows)).distinct()
+    place = lambda i: F.floor(i * F.size("sorted") / segments).cast("int") + 1
+    cuts = F.transform(F.sequence(F.lit(1), F.lit(segments - 1)), lambda i: F.try_element_at("sorted", place(i)))
+    checkpoint_dir(df.sparkSession)
+    return sample.agg(F.sort_array(F.collect_list("k")).alias("sorted")).select(cuts.alias("cuts")).checkpoint().scalar()
+
+
 def with_range_segment(df: DataFrame, keys: list[str], order: list[OrderSpec], name: str = "__seg",
-                       segments: int | None = None, per_segment: int = 64, seed: int = 17) -> DataFrame:
+                       segments: int | None = None, per_segment: int = 32, seed: int = 17) -> DataFrame:
     """Add the segment number of each row in the window order.
 
-    Counts the rows, samples about ``per_segment`` sort keys per segment by a
-    hash (the same sample on every run and partitioning), brings the sample
-    (at most 100,000 keys) to the driver, sorts it there and reads every
-    ``1 / segments``-th key back as a boundary. Each key field is a null flag
-    and a value of one type, so Python's tuple order is the struct order.
-    A binary search over the boundaries, one projection per bit, gives each
-    row its segment; rows with equal sort keys share a segment.
+    A row's segment is the number of boundaries below its sort key, found by
+    a binary search with one projection per bit; rows with equal sort keys
+    share a segment.
     """
-    spark = df.sparkSession
-    segments = segments or default_segments(spark)
-    key = sort_key(df, keys, order)
-    n = df.count()
-    if n == 0 or segments <= 1:
-        return df.withColumn(name, F.lit(0))
-    want = min(n, segments * per_segment, 100_000)
-    share = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11).cast("double") / F.lit(float(2 ** 53))
-    sample = df.select(key.alias("k")).filter(share < F.lit(want / n))
-    fields = sample.schema["k"].dataType.fields
-    rows = sorted(tuple(r.k) for r in sample.collect())
-    picks = []
-    for i in range(1, segments):
-        if rows:
-            b = rows[(i * len(rows)) // segments]
-            if not picks or picks[-1] != b:
-                picks.append(b)
+    segments = segments or default_segments(df.sparkSession)
+    rows = df.count()
     out = df.withColumn(name, F.lit(0))
-    if not picks:
+    if rows == 0 or segments <= 1:
         return out
-    bounds = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, fields)])
-                       for b in picks])
+    key = sort_key(df, keys, order)
+    bounds = _boundaries(df, key, rows, segments, per_segment, seed)
     out = out.withColumn("__sk", key)
-    step = 1 << max(0, len(picks).bit_length() - 1)
-    while step >= 1:
+    step = 1 << ((segments - 1).bit_length() - 1)
+    while step:
         probe = F.col(name) + F.lit(step)
-        below = (probe <= F.lit(len(picks))) & (F.try_element_at(bounds, probe) < F.col("__sk"))
+        below = (probe < F.lit(segments)) & (F.try_element_at(bounds, probe) < F.col("__sk"))
         out = out.withColumn(name, F.when(below, probe).otherwise(F.col(name)))
         step >>= 1
     return out.drop("__sk")
@@ -151,7 +147,7 @@ def _with_segment_summary(seg_df: DataFrame, keys: list[str], aggs: dict[str, Co
     per_seg = seg_df.groupBy(*keys, "__seg").agg(*[e.alias(n) for n, e in aggs.items()])
     w = Window.partitionBy(*keys).orderBy("__seg")
     summary = per_seg.select(*keys, "__seg", *derive(w))
-    return null_safe_join(seg_df, summary, keys + ["__seg"])
+    return null_safe_join(seg_df, summary_side(summary), keys + ["__seg"])
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
@@ -275,9 +271,9 @@ def share_of_group(df: DataFrame, keys: list[str], col: str, name: str,
     """Each row's share of its group's total of ``col``.
 
     The totals are an aggregate (one row per group) joined back, rather than
-    a window over whole groups; the join is broadcast when the adaptive
-    planner sees the totals are small, and split by its skew handling when not.
+    a window over whole groups; small totals are broadcast, so that the rows
+    stay where they are.
     """
-    totals = df.groupBy(*keys).agg(F.sum(col).alias(total_name))
+    totals = summary_side(df.groupBy(*keys).agg(F.sum(col).alias(total_name)))
     out = null_safe_join(df, totals, keys, "left")
     return out.withColumn(name, F.try_divide(F.col(col), F.col(total_name)))

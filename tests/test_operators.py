@@ -1,5 +1,6 @@
 """Operators against brute-force versions on small rows built here."""
 
+import time
 import datetime as dt
 import math
 import random
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.windows import with_range_segment
 from ridelake.operators import profiling, windows
 from ridelake.operators.quantiles import approx_quantiles, exact_quantiles
 from ridelake.operators.relational import concat_columns, row_positions
@@ -193,3 +195,13 @@ def test_one_tie_holding_most_rows_is_split(spark):
                      F.row_number().over(w.orderBy(F.desc_nulls_last("v"), "id")).alias("row_number"))
     cols = ["id", "rank", "dense_rank", "row_number"]
     assert _by_id(got, cols) == _by_id(want, cols)
+
+
+def test_many_segments_plan_quickly_and_stay_even(spark):
+    rows = spark.range(200_000).select((F.col("id") % 3).alias("k"), F.when(F.col("id") % 2 == 0, F.hash("id")).alias("v"), "id")
+    began = time.monotonic()
+    cut = with_range_segment(rows, ["k"], [("v", False, True), ("id", True, True)], segments=2048)
+    cut._jdf.queryExecution().executedPlan()
+    assert time.monotonic() - began < 20
+    sizes = [r["count"] for r in cut.groupBy("__seg").count().collect()]
+    assert len(sizes) > 1900 and max(sizes) < 400
