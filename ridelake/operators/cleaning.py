@@ -6,21 +6,35 @@ which needs one aggregate of the column.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelake.functions import trips as tf
-from ridelake.functions.time import as_ntz
+from ridelake.functions.time import as_ntz, parse_timestamp
 from ridelake.schemas import CLEAN_TRIP_COLUMNS
 
+TIME_COLUMNS = ["request_datetime", "on_scene_datetime", "pickup_datetime", "dropoff_datetime"]
+
+
+def trip_checks() -> dict[str, Column]:
+    """What a trip must fulfil, by the column that is checked: positive distance,
+    duration and pay, and a tip that is not negative."""
+    return {"trip_miles": F.col("trip_miles") > 0, "trip_time": F.col("trip_time") > 0,
+            "driver_pay": F.col("driver_pay") > 0, "tips": F.col("tips") >= 0}
+
 
 def valid_trip_condition() -> Column:
-    """Positive distance, duration and pay, and a tip that is not negative.
+    """Whether a trip passes every check; a null makes its check null, and ``filter`` drops the row."""
+    return reduce(and_, trip_checks().values())
 
-    A null in any of the four makes the comparison null, and ``filter`` drops it.
-    """
-    return ((F.col("trip_miles") > 0) & (F.col("trip_time") > 0)
-            & (F.col("driver_pay") > 0) & (F.col("tips") >= 0))
+
+def failed_checks() -> Column:
+    """The columns that fail their check, joined by commas; a null fails, and valid trips give empty text."""
+    return F.concat_ws(",", *[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in trip_checks().items()])
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:
@@ -38,18 +52,24 @@ def fill_base_defaults(trips: DataFrame, code: str = "UNKWN") -> DataFrame:
     return fill_constants(trips, {"originating_base_num": code})
 
 
+def with_real_times(trips: DataFrame) -> DataFrame:
+    """Trip times given as text, such as ``2025-06-01 08:30:00``, as timestamps; other text becomes null."""
+    texts = [c for c in TIME_COLUMNS if isinstance(trips.schema[c].dataType, T.StringType)]
+    return trips.withColumns({c: parse_timestamp(F.col(c), "yyyy-MM-dd HH:mm:ss") for c in texts}) if texts else trips
+
+
 def clean_trips(trips: DataFrame) -> DataFrame:
     """Raw trip records to the 13-column cleaned trip table.
 
     Valid trips only, ``total_price`` added, ``request_date`` derived from the
-    zone-less request time. One filter and one projection: Spark pushes the
+    zone-less request time, which may be text. One filter and one projection: Spark pushes the
     filter into the Parquet scan and reads only the columns used.
     """
     exprs = {
         "total_price": tf.total_price(),
         "request_date": tf.request_date(),
     }
-    return (trips.filter(valid_trip_condition())
+    return (with_real_times(trips).filter(valid_trip_condition())
             .select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in CLEAN_TRIP_COLUMNS]))
 
 

@@ -1,6 +1,6 @@
-"""Models on trip records with Spark ML: trip duration and shared-ride requests.
+"""Models with Spark ML: trip duration, shared-ride requests and passenger survival.
 
-Features use only what is known when a ride is requested (distance as
+Trip features use only what is known when a ride is requested (distance as
 quoted, zones, request time, licensee, request flags); never pickup,
 drop-off or arrival times, fares, pay or tips. Training is distributed
 (L-BFGS for the linear model, tree aggregation for boosted trees), and
@@ -10,8 +10,8 @@ scoring is a plain projection.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -65,9 +65,32 @@ def fit_shared_request(train: DataFrame, trees: int = 20, depth: int = 5) -> Pip
     return Pipeline(stages=[_encoders()[0], assemble, model]).fit(train)
 
 
+def passenger_features(passengers: DataFrame) -> DataFrame:
+    """Model inputs of each passenger; missing ages and fares stay null for the model to fill."""
+    return passengers.select(
+        "PassengerId", F.col("Survived").cast("double").alias("survived"),
+        (F.col("Sex") == "female").cast("double").alias("female"),
+        F.coalesce("Pclass", F.lit(0)).alias("travel_class"), F.coalesce("Embarked", F.lit("?")).alias("port"),
+        F.col("Age").cast("double").alias("age"), F.log1p(F.greatest("Fare", F.lit(0.0))).alias("log_fare"),
+        (F.coalesce("SibSp", F.lit(0)) + F.coalesce("Parch", F.lit(0))).cast("double").alias("relatives"),
+        F.col("Cabin").isNotNull().cast("double").alias("cabin_known")).fillna(0.0, ["female"])
+
+
+def fit_survival(train: DataFrame) -> PipelineModel:
+    """Logistic model of survival on sex, class, age, fare, relatives aboard, port and cabin."""
+    stages = [
+        Imputer(inputCols=["age", "log_fare"], outputCols=["age_filled", "fare_filled"], strategy="median"),
+        StringIndexer(inputCol="port", outputCol="port_index", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["travel_class", "port_index"], outputCols=["class_vec", "port_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["female", "age_filled", "fare_filled", "relatives", "cabin_known", "class_vec", "port_vec"],
+                        outputCol="features"),
+        LogisticRegression(labelCol="survived", regParam=0.001)]
+    return Pipeline(stages=stages).fit(train)
+
+
 def predicted_value(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     return model.transform(rows).select("trip_id", F.col("prediction").alias(name))
 
 
-def predicted_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    return model.transform(rows).select("trip_id", vector_to_array("probability")[1].alias(name))
+def predicted_probability(model: PipelineModel, rows: DataFrame, name: str, key: str = "trip_id") -> DataFrame:
+    return model.transform(rows).select(key, vector_to_array("probability")[1].alias(name))

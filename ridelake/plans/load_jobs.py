@@ -151,6 +151,45 @@ def schedule_daily_report(spark: SparkSession, table_name: str, log: TableRef, c
             .trigger(processingTime=every).start())
 
 
+def load_named_table(spark: SparkSession, database: str, name: str, source: str, mode: str = "replace",
+                     glob: str = "*.parquet") -> None:
+    """Clean the raw trip files in ``source`` and write them to the table of that name with ``mode``."""
+    table = sink.named_table(spark, database, name)
+    sink.declare(spark, table, CLEAN_TRIP_SCHEMA)
+    load_trips(spark, source, table, mode, glob)
+
+
+def report_named_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Trips per request date of the table of that name; an unknown name is an error."""
+    table = sink.named_table(spark, database, name)
+    if not sink.table_exists(spark, table):
+        raise ValueError(f"there is no table {table.name}")
+    spark.catalog.refreshTable(table.name)  # another session may have loaded it since this one last read it
+    return daily_counts_of(spark, table.name)
+
+
+def load_and_report_by_name(spark: SparkSession, base_dir: str, database: str = "lake") -> DataFrame:
+    """Load two trip tables by name, each load in a session of its own, and count their trips per day."""
+    first, resent = table_path(base_dir, "trips"), table_path(base_dir, "resent_trips")
+    for name, source, mode in [("trips_main", first, "replace"), ("trips_main", resent, "overwrite"),
+                               ("trips_resent", resent, "replace"), ("trips_resent", resent, "replace")]:
+        load_named_table(spark.newSession(), database, name, source, mode)
+    main, other = (report_named_table(spark, database, name).select(F.lit(name).alias("table_name"), "request_date", "row_count")
+                   for name in ("trips_main", "trips_resent"))
+    return main.union(other)
+
+
+def quarantine_invalid_trips(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load the valid trips; set all others aside unchanged, with the checks they failed."""
+    root, suffix = _root(spark, "quarantine_invalid_trips", root)
+    trips = scan_table_file(spark, base_dir, "trips").select(*RAW_TRIP_COLUMNS)
+    sink.create_or_replace(cleaning.clean_trips(trips), trip_table(root, suffix))
+    rejected = trips.withColumn("failed_checks", cleaning.failed_checks()).where("failed_checks <> ''")
+    quarantine = TableRef(f"{DATABASE}.trips_rejected_{suffix}", f"{root.rstrip('/')}/trips_rejected", ())
+    sink.create_or_replace(rejected, quarantine)
+    return sink.read_table(spark, quarantine, rejected.schema)
+
+
 def elt_two_stage(spark: SparkSession, base_dir: str, cutoff: str = "2025-07-15",
                   root: str | None = None) -> DataFrame:
     """Land raw trips in two parts (up to the cutoff, then the rest) in a raw
@@ -303,3 +342,15 @@ SELECT DISTINCT {", ".join(RAW_TRIP_COLUMNS)} FROM resent_trips
 UNION ALL
 SELECT DISTINCT {", ".join(RAW_TRIP_COLUMNS)} FROM trips WHERE trip_id NOT IN (SELECT trip_id FROM resent_trips)
 """
+
+LOAD_AND_REPORT_BY_NAME_SQL = f"""
+SELECT 'trips_main' AS table_name, * FROM ({_daily_sql(LOAD_TRIPS_OVERWRITE_PARTITIONS_SQL)})
+UNION ALL SELECT 'trips_resent', * FROM ({_daily_sql(_clean_sql("resent_trips"))})
+"""
+
+QUARANTINE_INVALID_TRIPS_SQL = f"""
+SELECT {", ".join(RAW_TRIP_COLUMNS)}, concat_ws(',',
+  CASE WHEN trip_miles > 0 THEN NULL ELSE 'trip_miles' END, CASE WHEN trip_time > 0 THEN NULL ELSE 'trip_time' END,
+  CASE WHEN driver_pay > 0 THEN NULL ELSE 'driver_pay' END, CASE WHEN tips >= 0 THEN NULL ELSE 'tips' END) AS failed_checks
+FROM trips WHERE failed_checks <> ''
+"""

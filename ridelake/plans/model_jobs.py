@@ -1,5 +1,5 @@
-"""Prediction jobs on the valid trips: held-out trips are those whose id is
-divisible by 5, and exact repeats of a record are counted once."""
+"""Prediction jobs on the valid trips and on the passenger list: held-out records
+are those whose id is divisible by 5, and repeats of a record are counted once."""
 
 from __future__ import annotations
 
@@ -29,3 +29,11 @@ def predict_shared_request(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = _split(spark, base_dir)
     model = models.fit_shared_request(train)
     return models.predicted_probability(model, test, "probability")
+
+
+def predict_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance of survival of every held-out passenger."""
+    rows = models.passenger_features(scan_table_file(spark, base_dir, "passengers").dropDuplicates(["PassengerId"]))
+    held_out = (F.col("PassengerId") % 5) == 0
+    model = models.fit_survival(rows.where(~held_out & F.col("survived").isNotNull()))
+    return models.predicted_probability(model, rows.where(held_out), "probability", "PassengerId")

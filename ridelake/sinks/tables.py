@@ -89,6 +89,27 @@ def register(spark: SparkSession, table: TableRef) -> None:
     spark.catalog.refreshTable(table.name)
 
 
+def declare(spark: SparkSession, table: TableRef, schema: T.StructType) -> None:
+    """Create the catalog entry of a table that may not have any rows yet."""
+    if table.database:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": table.database})
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f" PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING parquet{parts} LOCATION '{table.path}'")
+
+
+def named_table(spark: SparkSession, database: str, name: str, partition_by: tuple[str, ...] = ("request_date",)) -> TableRef:
+    """The table of that name where the catalog has it, or else where the database keeps its tables."""
+    full = f"{database}.{name}"
+    if spark.catalog.tableExists(full):
+        path = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").first()["data_type"]
+    elif spark.catalog.databaseExists(database):
+        path = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+    else:
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db/{name}"
+    return TableRef(full, path, partition_by)
+
+
 def read_table(spark: SparkSession, table: TableRef, schema: T.StructType) -> DataFrame:
     """The table by name, or no rows of ``schema`` when nothing was ever loaded."""
     if spark.catalog.tableExists(table.name) or table_exists(spark, table):

@@ -6,8 +6,10 @@ import sys
 import time
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from ridelake.__main__ import main
 from ridelake.operators.cleaning import cast_columns, clean_trips
 from ridelake.plans import load_jobs
 from ridelake.sinks import tables as sink
@@ -59,3 +61,23 @@ def test_command_line_runs_a_job(built_dir, tmp_path):
 
     table = pq.read_table(out)
     assert table.column_names == ["hour", "trip_count"] and table.num_rows == 24
+
+
+def test_command_line_loads_and_reports_by_name(spark, built_dir, capsys):
+    load = ["load", "cli_lake", "trips", "--source", f"{built_dir}/trips.parquet"]
+    for _ in range(2):
+        assert main(load) == 0
+    assert main(["report", "cli_lake", "trips"]) == 0
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("20")]
+    want = clean_trips(spark.read.parquet(f"{built_dir}/trips.parquet")).groupBy("request_date").count().orderBy("request_date")
+    assert lines == [f"{r['request_date']} {r['count']}" for r in want.collect()]
+    with pytest.raises(ValueError, match="no table"):
+        main(["report", "cli_lake", "unknown"])
+    assert not spark.catalog.tableExists("cli_lake.unknown")
+
+
+def test_text_times_are_parsed_while_cleaning(spark, built_dir):
+    trips = spark.read.parquet(f"{built_dir}/trips.parquet").withColumn("request_datetime", F.lit("2025-07-01 08:30:00"))
+    row = clean_trips(trips.withColumn("on_scene_datetime", F.lit("n/a"))).first()
+    assert (row.request_datetime, row.on_scene_datetime) == (dt.datetime(2025, 7, 1, 8, 30), None)
+    assert row.request_date == dt.date(2025, 7, 1)

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ridelake.operators import cleaning
-from ridelake.plans import model_jobs
+from ridelake.plans import model_jobs, planning_jobs
 from tests.conftest import DATA_DIR
 
 BASE = str(DATA_DIR / "sf0.01")
@@ -46,3 +46,28 @@ def test_models_run_on_odd_rows(spark):
                      (model_jobs.predict_shared_request, "probability")):
         out = job(spark, odd)
         assert out.filter(F.col(col).isNull()).count() == 0 and out.count() > 0
+
+
+def test_survival_ranks_well(spark):
+    pred = model_jobs.predict_survival(spark, BASE)
+    truth = (spark.read.parquet(f"{BASE}/passengers.parquet").dropDuplicates(["PassengerId"]).filter("PassengerId % 5 = 0")
+             .select("PassengerId", F.col("Survived").cast("double").alias("y")))
+    joined = truth.join(pred, "PassengerId")
+    assert joined.count() == truth.count() == pred.count()
+    assert joined.filter("probability is null or probability < 0 or probability > 1").count() == 0
+    assert BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="probability").evaluate(joined) >= 0.7
+
+
+def test_hourly_forecast_beats_the_mean(spark):
+    pred = planning_jobs.forecast_hourly_trips(spark, BASE)
+    key = ["hvfhs_license_num", "request_hour"]
+    trips, resent = (spark.read.parquet(f"{BASE}/{name}.parquet").dropDuplicates(["trip_id"]) for name in ("trips", "resent_trips"))
+    hour = F.to_date("request_datetime").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("request_datetime"))
+    actual = resent.groupBy("hvfhs_license_num", hour.alias("request_hour")).agg(F.count("*").alias("actual"))
+    mean = (trips.filter("request_datetime >= '2025-06-01' and request_datetime < '2025-08-01'")
+            .groupBy("hvfhs_license_num").agg((F.count("*") / (61 * 24)).alias("mean")))
+    rows = pred.join(actual, key, "left").join(mean, "hvfhs_license_num").fillna(0, ["actual"])
+    r = rows.agg(F.count("*").alias("n"), F.min("predicted_trips").alias("least"),
+                 *[F.sqrt(F.avg((F.col(c) - F.col("actual")) ** 2)).alias(c) for c in ("predicted_trips", "mean")]).first()
+    assert r.n == pred.count() == pred.select(*key).distinct().count() == 168 * trips.select(key[0]).distinct().count()
+    assert r.least >= 0 and r.predicted_trips <= 0.85 * r["mean"]

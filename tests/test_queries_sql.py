@@ -3,11 +3,11 @@ on tables built here and on the small and odd test tables."""
 
 import pytest
 
-from ridelake.plans import (load_jobs, passenger_queries, profile_queries, quality_jobs, trip_queries,
-                            trip_windows)
+from ridelake.plans import (load_jobs, passenger_queries, planning_jobs, profile_queries, quality_jobs,
+                            trip_queries, trip_windows)
 from tests.conftest import assert_same
 
-MODULES = [trip_queries, profile_queries, trip_windows, passenger_queries, load_jobs, quality_jobs]
+MODULES = [trip_queries, profile_queries, trip_windows, passenger_queries, load_jobs, quality_jobs, planning_jobs]
 PAIRS = []
 for module in MODULES:
     for name in dir(module):
