@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.time import parse_timestamp
-from ridelake.operators.documents import extract_text, text_dump_pages
+from ridelake.operators.documents import extract_text, text_dumps
 from ridelake.operators.relational import concat_rows
 from ridelake.schemas import PASSENGER_SCHEMA, RAW_TRIP_COLUMNS
 from ridelake.sources import files as src
@@ -61,9 +61,11 @@ def document_inventory(spark: SparkSession, root: str, glob: str = "*.pdf") -> D
 
 
 def document_texts(spark: SparkSession, root: str, glob: str = "*.pdf",
-                   page_extractor: Callable[[bytes], list[str]] = text_dump_pages) -> DataFrame:
+                   page_extractor: Callable[[bytes], list[str]] | None = None) -> DataFrame:
     """Text of every matching file below ``root``, pages joined by a blank line;
-    a file that cannot be read gives null text and its error."""
+    a file that cannot be read gives null text and its error. Files are text
+    dumps unless ``page_extractor`` turns their bytes into pages."""
     files = src.scan_binary_files(spark, root, glob).withColumn(
         "path", src.relative_path(F.col("path"), root))
-    return extract_text(files, page_extractor).withColumnRenamed("path", "rel_path")
+    texts = extract_text(files, page_extractor) if page_extractor else text_dumps(files)
+    return texts.withColumnRenamed("path", "rel_path")

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ridelake.operators.documents import join_pages, text_dump_pages
+from ridelake.operators.documents import extract_text, text_dumps
 from ridelake.plans import ingest_jobs as ingest
 from ridelake.schemas import PASSENGER_COLUMNS
 from tests.builders import passenger_rows
@@ -46,8 +46,15 @@ def test_extraction_records_errors_per_file(spark, tmp_path):
     assert got["bad.pdf"][0] is None and "UnicodeDecodeError" in got["bad.pdf"][1]
 
 
-def test_page_helpers():
-    assert join_pages(text_dump_pages(b"\n a \fb\f")) == "a \n\nb"
+def test_text_dumps_equal_a_page_extractor(spark):
+    # Made-up file contents: white space of all kinds, empty pages, and bytes that are not UTF-8.
+    contents = [b"\n a \fb\f", b"", b"\f\f", "\u3000\u00a0x\x1c\u2028".encode(), "\U0001f600\fя".encode(), b"\xed\xa0\x80", b"a\xc0\xaf", b"a\x00b", None]
+    files = spark.createDataFrame([(str(i), c) for i, c in enumerate(contents)], "path string, content binary")
+    dumps = {r.path: (r.text, r.error) for r in text_dumps(files).collect()}
+    assert dumps["0"] == ("a \n\nb", None)
+    assert all((text is None) != (error is None) for text, error in dumps.values())
+    by_function = extract_text(files, lambda content: content.decode("utf-8").split("\f"))
+    assert {r.path: r.text for r in by_function.collect()} == {path: text for path, (text, _) in dumps.items()}
 
 
 def test_csv_round_trips(spark, tmp_path):
