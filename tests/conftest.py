@@ -68,7 +68,8 @@ def sql_rows(base_dir: str, sql: str):
 
 
 def assert_same(df, base_dir: str, sql: str):
-    """The DataFrame equals the SQL's result as a multiset (floats to 9 digits)."""
+    """The DataFrame has the SQL's columns and, as a multiset, its rows (floats to 9 digits)."""
+    assert df.columns == duck(base_dir).sql(sql).columns
     got, want = rows_of(df), sql_rows(base_dir, sql)
     assert len(got) == len(want)
     assert got == want
