@@ -1,10 +1,9 @@
-"""Passages that stand word for word in several documents, by a sparse suffix array.
+"""Passages that stand word for word in several documents, by the runs of words they hold.
 
-Only suffixes that begin at a seed are kept, and of these only the ones whose
-seed another document has too. They are sorted across the cluster by what
-follows, and once more by what goes before; each is compared with its nearest
-neighbours of other documents, and the match is extended to both sides. Matches in one document that overlap are
-one passage.
+A passage is made of runs of ``least`` words, and each of these holds a seed.
+So only the runs around seeds that another document has too are looked at:
+they are filed by hash, and those found in two documents or more count. Runs
+that overlap or touch in one document are one passage.
 """
 
 from __future__ import annotations
@@ -16,13 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.seeds import SEED_TYPES, filed_seeds, runs_of, texts_as_words, unpack
-from ridelake.llm.storage import saved
-from ridelake.llm.words import shingle_codes
+from ridelake.llm.seeds import PACKED, SEED_TYPES, filed_seeds, pack, runs_of, texts_as_words, unpack
+from ridelake.llm.words import mix, shingle_codes
 
 SEED_WORDS = 20
 MATCH = "doc_id long, start int, end int, other_id long"
-SUFFIX = "seed long, doc_id long, place int, after binary, before binary"
 
 
 def _shared_places(docs: DataFrame, window: int, partitions: int) -> DataFrame:
@@ -41,82 +38,40 @@ def _shared_places(docs: DataFrame, window: int, partitions: int) -> DataFrame:
     return found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
-def _suffixes(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """The ``reach`` words after and before every shared seed, nearest first."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def runs_around(words: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of every run of ``least`` words that holds a seed at one of the places ``at``."""
+    if len(words) < least:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    seeds = shingle_codes(words, SEED_WORDS)
+    at = at[at < len(seeds)]  # the others are places in another text under the same id
+    # Of equal seeds in a row only one in SEED_WORDS is filed, and stands for those up to the next.
+    same = len(seeds) - runs_of(seeds[::-1])[::-1]
+    change = np.zeros(len(seeds) + 1, np.int64)
+    np.add.at(change, np.maximum(at - (least - SEED_WORDS), 0), 1)
+    np.add.at(change, np.minimum(same[at], at + SEED_WORDS), -1)
+    start = np.flatnonzero(np.cumsum(change)[:len(words) - least + 1])
+    runs = np.zeros(len(start), np.uint64)
+    for k in [*range(0, least - SEED_WORDS, SEED_WORDS), least - SEED_WORDS]:
+        runs = mix(runs + seeds[start + k])
+    return start, runs
+
+
+def _filed_runs(docs: DataFrame, places: DataFrame, least: int, partitions: int) -> DataFrame:
+    """Packed rows of the hash, ``doc_id`` and position of the runs around shared seeds, dealt out by hash."""
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keys, ids, starts = [], [], []
             for doc_id, at, words in zip(batch["doc_id"].to_pylist(), batch["places"], texts_as_words(batch["text"])):
-                at = np.sort(at.values.to_numpy()).astype(np.int64)
-                if not len(words) or at[-1] + SEED_WORDS > len(words):
-                    continue  # another text under the same id
-                seeds = shingle_codes(words, SEED_WORDS)[at]
-                # Codes of 32 bits; 0 stands for words before or after the text and equals nothing.
-                short = np.concatenate([np.zeros(reach, np.uint32), (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1),
-                                        np.zeros(reach, np.uint32)])
-                after = short[at[:, None] + reach + SEED_WORDS + np.arange(reach)]
-                before = short[at[:, None] + reach - 1 - np.arange(reach)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(seeds.astype(np.int64)), pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32)),
-                     pa.array([x.tobytes() for x in after], pa.binary()), pa.array([x.tobytes() for x in before], pa.binary())],
-                    ["seed", "doc_id", "place", "after", "before"])
-
-    return docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(cut, SUFFIX)
-
-
-def _matches(rows: pa.Table, least: int, reach: int) -> pa.RecordBatch:
-    """What each of the sorted suffixes shares with the nearest ones of other documents."""
-    seed, ids, place = (rows[c].to_numpy() for c in ("seed", "doc_id", "place"))
-    after, before = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint32).reshape(-1, reach) for c in ("after", "before"))
-
-    def common(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        differ = (x[a] != x[b]) | (x[a] == 0)
-        return np.where(differ.any(axis=1), differ.argmax(axis=1), reach)
-
-    previous = runs_of(ids) - 1
-    following = len(ids) - runs_of(ids[::-1])[::-1]
-    out = []
-    for other in (previous, following):
-        row = np.flatnonzero((other >= 0) & (other < len(ids)))
-        row = row[seed[row] == seed[other[row]]]
-        start = place[row] - common(before, row, other[row])
-        end = place[row] + SEED_WORDS + common(after, row, other[row])
-        long = end - start >= least
-        out.append((ids[row][long], start[long], end[long], ids[other[row]][long]))
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(t)) for c, t in zip(zip(*out), (np.int64, np.int32, np.int32, np.int64))],
-                                      ["doc_id", "start", "end", "other_id"])
-
-
-def _compare_neighbours(suffixes: DataFrame, side: str, least: int, reach: int, partitions: int) -> DataFrame:
-    """Matches of suffixes sorted by their seed and the words on one ``side``, after or before."""
-    order = ["seed", side, "doc_id", "place"]
-    edge_type = pa.struct([("seed", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("after", pa.binary()), ("before", pa.binary())])
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, rest = None, None
-        for batch in batches:
-            if not len(batch):
-                continue
-            table = pa.Table.from_batches([batch])
-            first = first or table.slice(0, 1)
-            if rest:
-                table = pa.concat_tables([rest, table])
-            found = _matches(table, least, reach)
-            yield pa.RecordBatch.from_arrays([*found.columns, pa.nulls(len(found), edge_type)], [*found.schema.names, "edge"])
-            # The last suffix and the last one of another document, for the next batch to find.
-            other = int(runs_of(table["doc_id"].to_numpy())[-1]) - 1
-            rest = table.take([max(other, 0), len(table) - 1])
-        if rest:
-            edges = pa.array(pa.concat_tables([first, rest]).to_pylist(), edge_type)
-            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(edges), t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64())), edges],
-                                             ["doc_id", "start", "end", "other_id", "edge"])
-
-    walked = saved(suffixes.repartitionByRange(partitions, *order).sortWithinPartitions(*order).mapInArrow(
-        walk, f"{MATCH}, edge struct<seed:long,doc_id:long,place:int,after:binary,before:binary>"), "matches")
-    # Neighbours on both sides of a cut between two partitions: three rows for each partition.
-    edges = walked.where("edge is not null").select("edge.*").coalesce(1).sortWithinPartitions(*order)
-    across = edges.mapInArrow(lambda batches: (_matches(pa.Table.from_batches([b]), least, reach) for b in batches if len(b)), MATCH)
-    return walked.where("edge is null").drop("edge").union(across)
+                start, runs = runs_around(words, at.values.to_numpy().astype(np.int64), least)
+                keys.append(runs)
+                ids.append(np.full(len(start), doc_id, np.int64))
+                starts.append(start.astype(np.int32))
+            if keys:
+                keys = np.concatenate(keys)
+                yield pack((keys % np.uint64(partitions)).astype(np.int32), [keys, np.concatenate(ids), np.concatenate(starts)])
+
+    return docs.select("doc_id", "text").join(places, "doc_id").mapInArrow(file, PACKED).repartition(partitions, "part")
 
 
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -128,12 +83,32 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     least its beginning) too. Passages that repeat only within one document are
     left out; null, empty and short texts have none.
     """
-    window = least - SEED_WORDS + 1
-    reach = least - SEED_WORDS
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    suffixes = saved(_suffixes(docs, _shared_places(docs, window, partitions), reach), "suffixes")
-    after, before = (_compare_neighbours(suffixes, side, least, reach, partitions) for side in ("after", "before"))
-    return merge_overlaps(after.union(before))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, ids, starts in unpack(batches, SEED_TYPES):
+            order = np.lexsort((ids, keys))
+            keys, ids, starts = keys[order], ids[order], starts[order]
+            group = runs_of(keys)
+            last = len(ids) - 1 - runs_of(keys[::-1])[::-1]
+            other = np.where(ids != ids[group], ids[group], ids[last])
+            shared = other != ids
+            ids, starts, other = ids[shared], starts[shared], other[shared]
+            if len(ids):
+                yield pack((mix(ids.astype(np.uint64)) % np.uint64(partitions)).astype(np.int32), [ids, starts, other])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, starts, other in unpack(batches, [np.int64, np.int32, np.int64]):
+            order = np.lexsort((other, starts, ids))
+            ids, starts, other = ids[order], starts[order], other[order]
+            first = np.append(True, (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + least))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[first]), pa.array(starts[first]), pa.array(starts[np.append(first[1:], True)] + np.int32(least)), pa.array(other[first])],
+                ["doc_id", "start", "end", "other_id"])
+
+    places = _shared_places(docs, least - SEED_WORDS + 1, partitions)
+    shared = _filed_runs(docs, places, least, partitions).mapInArrow(meet, PACKED)
+    return shared.repartition(partitions, "part").mapInArrow(join, MATCH)
 
 
 def merge_overlaps(matches: DataFrame) -> DataFrame:
