@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.exact_dedup import create_index, deduplicate
 from ridelake.llm.jobs import default_tokenizer
-from ridelake.llm.language import UNKNOWN, identify_languages
+from ridelake.llm.language import UNKNOWN, has_letters, identify_languages
 from ridelake.llm.mixing import mix_sources
 from ridelake.llm.packing import pack_documents
 from ridelake.llm.similar_texts import group_similar
@@ -26,8 +26,13 @@ def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    return _keep(docs, identify_languages(docs).where(F.col("lang_pred") != UNKNOWN))
+    """Drop documents in which no language can be recognised.
+
+    Without labels to learn from, every document that has letters stays.
+    """
+    # A text with letters scores 0 only if there was nothing to learn from.
+    known = identify_languages(docs).where((F.col("lang_pred") != UNKNOWN) | (F.col("score") == 0))
+    return _keep(docs.where(has_letters(F.col("text"))), known)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

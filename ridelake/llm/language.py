@@ -136,6 +136,11 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, per_language: int = 1000) -> DataFrame:
     """Predict the language of every document from its text alone.
 
@@ -170,8 +175,7 @@ def identify_languages(docs: DataFrame, per_language: int = 1000) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][low:high], pa.array(lang, pa.string()), pa.array(score),
                                                   batch["letters"][low:high]], ["doc_id", "lang_pred", "score", "letters"])
 
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = docs.select("doc_id", "text", letters.alias("letters")).mapInArrow(predict, result + ", letters boolean")
+    found = docs.select("doc_id", "text", has_letters(F.col("text")).alias("letters")).mapInArrow(predict, result + ", letters boolean")
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         F.when(F.col("letters"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
                         F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"))

@@ -31,3 +31,9 @@ def test_whole_run(spark, tmp_path):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert found and {"doc_id", "sequence_id", "offset"} <= set(found[0].asDict())
     assert len({(r["sequence_id"], r["offset"]) for r in found}) == len(found)
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(i, text, None, source, n) for i, text, _, source, n in documents()]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    assert {r["doc_id"] for r in kept} == {r[0] for r in rows if any(c.isalpha() for c in r[1] or "")}
