@@ -5,9 +5,10 @@ packing is planned on that histogram, which has at most as many rows as a
 sequence has tokens. The plan is a configuration linear program (a
 configuration is a multiset of lengths that fit one sequence), solved by
 multiplicative weights: lengths still badly covered get a higher price, and a
-knapsack over the prices gives the next configuration. Rounding down leaves few
-pieces, which are packed best fit, longest first. Pieces then find their
-places by their rank among those of their length.
+knapsack over the prices gives the next configurations, one for every length
+over half a sequence. Rounding down leaves few pieces, which are packed best
+fit, longest first. Pieces then find their places by their rank among those of
+their length.
 """
 
 from __future__ import annotations
@@ -50,28 +51,68 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def price_configuration(prices: np.ndarray, counts: np.ndarray, capacity: int) -> Counter:
-    """The lengths of greatest total price that fit ``capacity``, each at most as often as it occurs."""
-    best = np.zeros(capacity + 1)
+def best_fillings(prices: np.ndarray, counts: np.ndarray, rooms: np.ndarray) -> np.ndarray:
+    """For each of ``rooms``, how many pieces of each length have the greatest total price in it.
+
+    A length is taken at most as often as it occurs.
+    """
+    most = int(rooms.max())
+    best = np.zeros(most + 1)
     taken: list[tuple[int, int, np.ndarray]] = []
-    for length in np.flatnonzero(prices).tolist():
-        left, size = min(int(counts[length]), capacity // length), 1
+    for length in np.flatnonzero(prices[:most + 1])[::-1].tolist():  # of equal prices, the fewest pieces
+        left, size = min(int(counts[length]), most // length), 1
         while left > 0:  # pieces of one length in groups of 1, 2, 4 ...
             n = min(size, left)
-            with_it = np.full(capacity + 1, -1.0)
-            with_it[n * length:] = best[:capacity + 1 - n * length] + n * prices[length]
-            taken.append((length, n, with_it > best))
-            best = np.maximum(best, with_it)
+            if n * length <= most:
+                with_it = best.copy()
+                with_it[n * length:] = best[:most + 1 - n * length] + n * prices[length]
+                taken.append((length, n, with_it > best))
+                best = np.maximum(best, with_it)
             left, size = left - n, size * 2
-    room, chosen = int(np.argmax(best)), Counter()
+    room, chosen = rooms.copy(), np.zeros((len(rooms), len(prices)), np.int64)
     for length, n, better in reversed(taken):
-        if better[room]:
-            chosen[length] += n
-            room -= n * length
+        has = better[room]
+        chosen[has, length] += n
+        room[has] -= n * length
     return chosen
 
 
-def plan_packing(counts: np.ndarray, capacity: int, rounds: int = 300, step: float = 0.2) -> list[tuple[int, list[int]]]:
+def _solve(left: np.ndarray, capacity: int, rounds: int, step: float) -> list[tuple[int, list[int]]]:
+    """Configurations for most of the pieces ``left``, which are taken from it."""
+    lengths = np.arange(capacity + 1)
+    # Each piece over half a sequence has one to itself; the last row is for sequences without such a piece.
+    long = np.append(np.flatnonzero(left[capacity // 2 + 1:]) + capacity // 2 + 1, 0)
+    short = np.where(lengths <= capacity // 2, left, 0)
+    some = short > 0
+    covered = np.zeros(capacity + 1)
+    uses: Counter = Counter()
+    for _ in range(rounds if some.any() else 0):
+        # A length costs its tokens at first, and less the more it has been used beyond its share.
+        prices = np.where(some, lengths * np.exp(-step * (covered - covered[some].min())), 0)
+        chosen = best_fillings(prices, short, capacity - long)
+        times = left[long].astype(float)
+        rest = (short - times[:-1] @ chosen[:-1]) @ lengths
+        times[-1] = max(rest, 0) / max(chosen[-1] @ lengths, 1)
+        covered += np.minimum(times @ chosen / np.maximum(short, 1), 5) - 1
+        for x, row, n in zip(long.tolist(), chosen, times.tolist()):
+            held = np.flatnonzero(row)
+            uses[x, tuple(zip(held.tolist(), row[held].tolist()))] += n / rounds
+    # What rounding takes from one configuration goes to the next with the same long piece.
+    owed, plan = np.zeros(capacity + 1), []
+    for (x, held), times in uses.most_common():
+        owed[x] += times
+        chosen = [*([(x, 1)] if x else []), *held[::-1]]
+        # A long piece without company waits for what the others leave.
+        n = min([int(owed[x] + 1e-6), *(int(left[y] // k) for y, k in chosen)]) if held else 0
+        if n:
+            owed[x] -= n
+            plan.append((n, [y for y, k in chosen for _ in range(k)]))
+            for y, k in chosen:
+                left[y] -= n * k
+    return plan
+
+
+def plan_packing(counts: np.ndarray, capacity: int, rounds: int = 100, step: float = 0.05) -> list[tuple[int, list[int]]]:
     """Configurations and how many sequences use each; together they hold every piece once.
 
     ``counts[l]`` is the number of pieces of length ``l``.
@@ -79,27 +120,7 @@ def plan_packing(counts: np.ndarray, capacity: int, rounds: int = 300, step: flo
     left = counts.astype(np.int64).copy()
     plan = [(int(left[capacity]), [capacity])] if left[capacity] else []
     left[capacity] = 0
-    lengths = np.arange(capacity + 1)
-    # Covering all lengths evenly: a configuration covers a_l / count_l of length l.
-    covered = np.zeros(capacity + 1)
-    uses: Counter = Counter()
-    some = left > 0
-    for _ in range(rounds if some.any() else 0):
-        weight = np.where(some, np.exp(-step * (covered - covered[some].min())), 0)
-        prices = np.where(some, weight / np.maximum(left, 1), 0)
-        chosen = price_configuration(prices / prices.max() + 1e-9 * lengths * some, left, capacity)
-        # As many copies as cover its scarcest length by one unit.
-        times = min(left[x] / n for x, n in chosen.items())
-        uses[tuple(sorted(chosen.items(), reverse=True))] += times
-        for x, n in chosen.items():
-            covered[x] += times * n / left[x]
-    scale = max(covered[some].min(), 1e-9) if some.any() else 1
-    for chosen, times in uses.most_common():
-        n = min([int(times / scale), *(int(left[x] // k) for x, k in chosen)])
-        if n:
-            plan.append((n, [x for x, k in chosen for _ in range(k)]))
-            for x, k in chosen:
-                left[x] -= n * k
+    plan += _solve(left, capacity, rounds, step)
     while left.any():  # fill one sequence at a time, and repeat it as often as its lengths allow
         config, room = Counter(), capacity
         while room and len(fits := np.flatnonzero(left[:room + 1] - [config[x] for x in range(room + 1)])):
@@ -141,9 +162,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
             taken[x] += n
             offset += x
         sequence += n
-    by_length: dict[int, tuple[np.ndarray, ...]] = {}
-    for x in {s[0] for s in slots}:
-        by_length[x] = tuple(np.array(c, np.int64) for c in list(zip(*(s for s in slots if s[0] == x)))[1:])
+    grouped: dict[int, list[list[int]]] = {}
+    for x, *slot in slots:
+        grouped.setdefault(x, []).append(slot)
+    by_length = {x: np.array(own, np.int64).T for x, own in grouped.items()}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

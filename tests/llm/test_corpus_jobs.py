@@ -142,6 +142,20 @@ def test_packing_plan_is_close_to_the_lower_bound():
     assert sum(n for n, _ in plan) <= 1.005 * (counts * np.arange(1025)).sum() / 1024 + 1
 
 
+def test_packing_plan_with_every_long_length_and_few_short_ones():
+    rng = np.random.default_rng(1)
+    counts = np.zeros(1025, int)
+    counts[513:1024], counts[100:400] = rng.integers(500, 3000, 511), rng.integers(500, 3000, 300)
+    plan = plan_packing(counts, 1024)
+    held = np.zeros(1025, int)
+    for n, lengths in plan:
+        np.add.at(held, lengths, n)
+        assert sum(lengths) <= 1024
+    assert (held == counts).all()
+    # No two pieces over half a sequence fit together.
+    assert sum(n for n, _ in plan) <= 1.005 * counts[513:].sum()
+
+
 def vectors():
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(300)]
