@@ -7,8 +7,11 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridelake.llm.byte_bpe import decode_ids, encode_texts
 from ridelake.llm.exact_dedup import create_index, deduplicate
+from ridelake.llm.filter_audit import audit_filters
 from ridelake.llm.fuzzy_passages import fuzzy_passages
 from ridelake.llm.language import identify_languages
 from ridelake.llm.mixing import mix_sources
@@ -32,6 +35,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def merge_ranks() -> str:
+    """The ranks of the byte-level BPE for many languages in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return group_similar(_table(spark, base_dir, "documents"), width=3, percent=90)
@@ -82,3 +90,16 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes of each document."""
     return mix_sources(_table(spark, base_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    ranks = merge_ranks()
+    texts = decode_ids(encode_texts(_table(spark, base_dir, "documents"), ranks), ranks)
+    return texts.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each quality filter removes from each source, in every order of the filters."""
+    return audit_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
