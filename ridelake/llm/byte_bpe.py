@@ -3,14 +3,13 @@
 A text is split into pre-tokens, and each is merged on its own: of all pairs of
 neighbouring tokens, the one whose bytes have the lowest rank becomes one token,
 the leftmost first. The pairs wait in buckets by rank, and a bitmap over the
-ranks, with a bitmap over its words above, finds the lowest bucket in a few
+ranks, with a bitmap over its words above, finds the lowest bucket in two
 steps. So a pre-token of a million bytes costs about as much a byte as a word.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -37,46 +36,51 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class RankQueue:
     """Positions waiting by rank; ``pop`` gives the lowest rank's leftmost one."""
 
-    BITS = 8  # a word of the bitmap has 256 bits
-
     def __init__(self, ranks: int):
+        self.shift = (ranks.bit_length() + 1) // 2
+        self.low = (1 << self.shift) - 1
+        self.words = [0] * ((ranks >> self.shift) + 1)  # a bit for each rank that has positions
+        self.top = 0  # and one for each word that has bits
         self.waiting: dict[int, list[int]] = {}
-        self.levels = []  # the first has a bit for each rank, the last is one word
-        while not self.levels or len(self.levels[-1]) > 1:
-            ranks = (ranks >> self.BITS) + 1
-            self.levels.append([0] * ranks)
 
     def push(self, rank: int, position: int) -> None:
         held = self.waiting.get(rank)
-        if held:
+        if held is None:
+            self.waiting[rank] = [position]
+            word = rank >> self.shift
+            self.words[word] |= 1 << (rank & self.low)
+            self.top |= 1 << word
+        else:
             heappush(held, position)
-            return
-        self.waiting[rank] = [position]
-        for words in self.levels:
-            word, bit = rank >> self.BITS, 1 << (rank & 255)
-            before, words[word] = words[word], words[word] | bit
-            if before:
-                break
-            rank = word
-
-    def pop(self) -> tuple[int, int] | None:
-        rank = 0
-        for words in reversed(self.levels):
-            word = words[rank]
-            if not word:
-                return None
-            rank = rank << self.BITS | (word & -word).bit_length() - 1
-        held = self.waiting[rank]
-        position = heappop(held)
-        if not held:
-            place = rank
-            for words in self.levels:
-                word, bit = place >> self.BITS, 1 << (place & 255)
-                words[word] ^= bit
-                if words[word]:
-                    break
-                place = word
-        return rank, position
+
+    def fill(self, ranks: list[int]) -> None:
+        """Push every position of ``ranks`` that has one (isn't -1); nothing may be waiting."""
+        waiting, words, shift, low, top = self.waiting, self.words, self.shift, self.low, 0
+        for position, rank in enumerate(ranks):
+            if rank >= 0:
+                if rank in waiting:
+                    waiting[rank].append(position)
+                else:
+                    waiting[rank] = [position]
+                    word = rank >> shift
+                    words[word] |= 1 << (rank & low)
+                    top |= 1 << word
+        self.top = top
+
+    def pop(self) -> tuple[int, int]:
+        """Only while ``top`` isn't 0."""
+        word = (self.top & -self.top).bit_length() - 1
+        bits = self.words[word]
+        lowest = bits & -bits
+        rank = word << self.shift | lowest.bit_length() - 1
+        held = self.waiting.pop(rank)
+        if len(held) > 1:
+            self.waiting[rank] = held
+            return rank, heappop(held)
+        self.words[word] = bits = bits ^ lowest
+        if not bits:
+            self.top ^= 1 << word
+        return rank, held[0]
 
 
 class BytePairs(dict):
@@ -86,12 +90,11 @@ class BytePairs(dict):
         super().__init__()
         self.ranks = ranks
         self.queue = RankQueue(max(ranks.values()) + 1)
-        self.longest = max(map(len, ranks))
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode(errors="replace")
         whole = self.ranks.get(data)
-        ids = np.array(self.merge(data) if whole is None else [whole], "<u4").tobytes()
+        ids = b"".join([i.to_bytes(4, "little") for i in (self.merge(data) if whole is None else [whole])])
         if len(piece) <= LONGEST_KEPT:
             if len(self) >= MOST_PIECES:
                 self.clear()
@@ -100,36 +103,32 @@ class BytePairs(dict):
 
     def merge(self, data: bytes) -> list[int]:
         """Token ids of one pre-token."""
-        ranks, queue, longest, end = self.ranks, self.queue, self.longest, len(data)
+        rank_of, queue, end = self.ranks.get, self.queue, len(data)
+        push, pop = queue.push, queue.pop
         # A token begins at ``i`` and ends where the next begins; ``pair[i]`` is the rank it has with the next.
-        after, before, pair = array("q", range(1, end + 1)), array("q", range(-1, end - 1)), array("q", [-1]) * end
-
-        def wait(i: int) -> None:
-            j = after[i]
-            rank = -1
-            if j < end and after[j] - i <= longest:
-                rank = ranks.get(data[i:after[j]], -1)
-            pair[i] = rank
-            if rank >= 0:
-                queue.push(rank, i)
-
-        for i in range(end - 1):
-            wait(i)
-        while found := queue.pop():
-            rank, i = found
+        after, before = list(range(1, end + 2)), list(range(-1, end))
+        pair = [rank_of(data[i:i + 2], -1) for i in range(end - 1)]
+        pair.append(-1)
+        queue.fill(pair)
+        while queue.top:
+            rank, i = pop()
             if pair[i] != rank:  # a merge has changed this pair since
                 continue
             gone = after[i]
-            after[i] = after[gone]
             pair[gone] = -1
-            if after[i] < end:
-                before[after[i]] = i
-            wait(i)
-            if before[i] >= 0:
-                wait(before[i])
+            after[i] = next_one = after[gone]
+            before[next_one] = i
+            pair[i] = rank = rank_of(data[i:after[next_one]], -1) if next_one < end else -1
+            if rank >= 0:
+                push(rank, i)
+            if i:
+                i = before[i]
+                pair[i] = rank = rank_of(data[i:next_one], -1)
+                if rank >= 0:
+                    push(rank, i)
         ids, i = [], 0
         while i < end:
-            ids.append(ranks[data[i:after[i]]])
+            ids.append(self.ranks[data[i:after[i]]])
             i = after[i]
         return ids
 
@@ -153,7 +152,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, split: str = SPLIT) -> DataFr
     ``ranks_path`` is a file that executors can read; ``split`` is the pattern whose matches
     are merged separately. Special tokens count as ordinary text. A null or empty text has
     no ids, repeated rows are encoded one by one, and other columns are left out. A text is
-    held whole by its task, and a single pre-token takes about 100 bytes of memory a byte.
+    held whole by its task, and a single pre-token takes about 200 bytes of memory a byte.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

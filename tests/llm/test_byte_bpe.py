@@ -71,8 +71,9 @@ def test_queue_gives_lowest_rank_then_leftmost():
             held.append(entry)
         else:
             want = min(held, default=None)
-            assert queue.pop() == want
+            assert bool(queue.top) == bool(held)
             if want:
+                assert queue.pop() == want
                 held.remove(want)
 
 
