@@ -3,31 +3,32 @@
 ``exact_quantiles`` never gathers a column into one task. Spark's own
 ``percentile`` aggregate keeps every distinct value of a column in one
 in-memory buffer, which does not survive a column with billions of distinct
-values. Instead:
-
-1. unpivot the columns to ``(column_name, value)`` and count each distinct
-   value (partial aggregation first, so a hot value costs one row);
-2. cut every column's distinct values into ``buckets`` ranges with
-   ``percentile_approx`` (bounded memory, one small row per column);
-3. total the rows of each bucket and turn the totals into running offsets
-   (a table of at most ``columns x buckets`` rows);
-4. checkpoint the bucketed counts, so both uses below see one computation;
-5. rank values inside each bucket with a window, add the bucket offset to get
-   each value's first and last position in the sorted column;
-6. join the wanted positions ``floor(h)`` and ``ceil(h)`` (``h = p (n - 1)``)
-   and interpolate linearly, as ``percentile`` and DuckDB's
-   ``quantile_cont`` do.
-
-Each stage is spread over ``columns x buckets`` tasks or more, and every
-broadcast side has at most ``columns x buckets`` rows.
+values. Instead the wanted values are selected in two scans:
+
+1. approximate quantiles a little below and above each wanted one give a range
+   that is sure to hold it (bounded memory, one small row per column);
+2. rows outside these ranges are only counted, by the gap they fall into, and
+   those inside by value. Both are summed before the shuffle, so a value that
+   very many rows share costs one row a task.
+
+Counted up in order, this small table has the exact position of every value
+inside a range, and ``floor(h)`` and ``ceil(h)`` (``h = p (n - 1)``) are
+interpolated linearly, as ``percentile`` and DuckDB's ``quantile_cont`` do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.session import checkpoint_dir
+from ridelake.operators.broadcasting import summary_side
+
+# The approximation's largest error in rank, as a share of all values, is one part in so many.
+ACCURACY = 20_000
 
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -40,112 +41,72 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def default_buckets(spark) -> int:
-    """Buckets per column: four per shuffle partition, between 128 and 16384.
-
-    A cluster sized for a large table runs with many shuffle partitions, so
-    the buckets (each ranked by one task) shrink as the table grows.
-    """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(128, min(16384, 4 * parts))
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
-                    buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], accuracy: int = ACCURACY) -> DataFrame:
     """One row per column: ``column_name``, ``n`` and ``q_0 .. q_k`` for ``probs``.
 
     ``q_j`` is the exact ``probs[j]`` quantile of the column's non-missing
     values with linear interpolation between closest ranks; null when the
-    column has no values. ``accuracy`` only balances the buckets; it never
-    changes a result.
+    column has no values. ``accuracy`` never changes a result: about
+    ``4 / accuracy`` of a column's values are counted one by one for each quantile.
     """
-    spark = df.sparkSession
     long = long_values(df, cols).withColumnRenamed("column_name", "__key")
-    # One statistics row per column: small by construction, so broadcast.
-    q = _quantiles_by_key(long, probs, buckets, accuracy, broadcast_stats=True)
-    names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, ordinal int")
+    # One row of ranges per column: small by construction, so broadcast.
+    q = _quantiles_by_key(long, probs, accuracy, F.broadcast)
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, ordinal int")
     return (names.join(q.withColumnRenamed("__key", "column_name"), "column_name", "left")
             .select("column_name", F.coalesce("n", F.lit(0)).alias("n"),
                     *[f"q_{j}" for j in range(len(probs))], "ordinal"))
 
 
-def grouped_exact_quantiles(df: DataFrame, keys: list[str], value, probs: list[float],
-                            buckets: int | None = None, accuracy: int | None = None) -> DataFrame:
+def grouped_exact_quantiles(df: DataFrame, keys: list[str], value, probs: list[float], accuracy: int = ACCURACY) -> DataFrame:
     """Exact quantiles of ``value`` (a column name or expression) per group of
     ``keys``: the keys, ``n`` and ``q_0 .. q_k``. Groups with no value are absent.
 
-    The same bucketed ranking as ``exact_quantiles``, so a group holding a
-    large share of the rows is ranked by many tasks.
+    The same selection as ``exact_quantiles``, so a group holding a large share
+    of the rows is counted by many tasks.
     """
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
     long = (df.select(F.struct(*keys).alias("__key"), v.alias("value"))
             .filter(F.col("value").isNotNull() & ~F.isnan("value")))
-    q = _quantiles_by_key(long, probs, buckets, accuracy, broadcast_stats=False)
+    q = _quantiles_by_key(long, probs, accuracy, summary_side)
     return q.select(*[F.col("__key")[k].alias(k) for k in keys], "n", *[f"q_{j}" for j in range(len(probs))])
 
 
-def _quantiles_by_key(long: DataFrame, probs: list[float], buckets: int | None, accuracy: int | None,
-                      broadcast_stats: bool) -> DataFrame:
-    """``(__key, n, q_0 ..)`` from ``(__key, value)`` rows of non-missing values."""
-    spark = long.sparkSession
-    buckets = buckets or default_buckets(spark)
-    accuracy = accuracy or max(10000, 4 * buckets)
-    small = F.broadcast if broadcast_stats else (lambda d: d)
-    counts = long.groupBy("__key", "value").agg(F.count(F.lit(1)).alias("cnt"))
-
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy("__key").agg(
-        F.percentile_approx("value", fractions, accuracy).alias("bounds"),
-        F.sum("cnt").alias("n"))
-
-    # Bucket number = how many bounds lie below the value: monotone in value,
-    # so buckets are ordered ranges and equal values share a bucket. Found by
-    # a binary search over the sorted bounds, one compiled step per bit.
-    bucketed = counts.join(small(bounds.drop("n")), "__key").withColumn("bucket", F.lit(0))
-    step = 1 << max(0, (buckets - 1).bit_length() - 1)
-    while step >= 1:
-        probe = F.col("bucket") + F.lit(step)
-        below = (probe <= F.lit(buckets - 1)) & (F.try_element_at("bounds", probe) < F.col("value"))
-        bucketed = bucketed.withColumn("bucket", F.when(below, probe).otherwise(F.col("bucket")))
-        step >>= 1
-    # Offsets and ranks below both read these rows. Checkpointing them (to the
-    # session's checkpoint folder) computes the approximate bounds once, so a
-    # recomputed branch can never bucket a value differently, and the value
-    # counts survive the loss of the executors that made them.
-    checkpoint_dir(spark)
-    bucketed = bucketed.drop("bounds").checkpoint(eager=True)
-
-    before = Window.partitionBy("__key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (bucketed.groupBy("__key", "bucket").agg(F.sum("cnt").alias("bucket_rows"))
-               .withColumn("offset", F.coalesce(F.sum("bucket_rows").over(before), F.lit(0)))
-               .drop("bucket_rows"))
-
-    within = Window.partitionBy("__key", "bucket").orderBy("value") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (bucketed.join(small(offsets), ["__key", "bucket"])
-              .withColumn("last_pos", F.col("offset") + F.sum("cnt").over(within) - 1)
-              .withColumn("first_pos", F.col("last_pos") - F.col("cnt") + 1)
-              .select("__key", "value", "first_pos", "last_pos"))
-
-    sizes = bucketed.groupBy("__key").agg(F.sum("cnt").alias("n"))
-    prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (sizes.select("__key", "n", F.posexplode(prob_array).alias("j", "p"))
-               .withColumn("h", F.col("p") * (F.col("n") - 1))
-               .withColumn("pos", F.explode(F.array(F.floor("h"), F.ceil("h"))))
-               .withColumn("pos", F.col("pos").cast("long")))
-
-    t = targets.select(F.col("__key").alias("t_key"), "j", "h", "pos")
-    hit = ranked.join(small(t), (F.col("__key") == F.col("t_key"))
-                      & (F.col("pos") >= F.col("first_pos")) & (F.col("pos") <= F.col("last_pos")))
-    per_prob = (hit.groupBy("__key", "j", "h")
-                .agg(F.min("value").alias("x_lo"), F.max("value").alias("x_hi")))
-    # x_lo and x_hi are the values at floor(h) and ceil(h): positions ascend
-    # with value, so the smaller hit is the lower position.
-    per_prob = per_prob.withColumn(
-        "q", F.col("x_lo") + (F.col("h") - F.floor("h")) * (F.col("x_hi") - F.col("x_lo")))
-    wide = per_prob.groupBy("__key").agg(
-        *[F.max(F.when(F.col("j") == j, F.col("q"))).alias(f"q_{j}") for j in range(len(probs))])
-    return sizes.join(wide, "__key", "left")
+def _quantiles_by_key(long: DataFrame, probs: list[float], accuracy: int, side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(__key, n, q_0 ..)`` from ``(__key, value)`` rows of non-missing values.
+
+    ``side`` readies the ranges, one row per key, for the join with all rows.
+    """
+    k, margin = len(probs), 2 / accuracy
+    ends = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    # With few values the error is less than one rank and rounding counts for more: all of them are inside.
+    few = F.count(F.lit(1)) < 4 * accuracy
+    everything = F.array(*[F.lit(float(x)) for x in ["-inf"] * k + ["inf"] * k])
+    ranges = long.groupBy("__key").agg(F.when(few, everything).otherwise(F.percentile_approx("value", ends, accuracy)).alias("ends"))
+    v, lows, highs = F.col("value"), [F.col("ends")[j] for j in range(k)], [F.col("ends")[k + j] for j in range(k)]
+    lows = [low if ends[j] > 0 else F.lit(float("-inf")) for j, low in enumerate(lows)]
+    highs = [high if ends[k + j] < 1 else F.lit(float("inf")) for j, high in enumerate(highs)]
+    inside = reduce(or_, [v.between(low, high) for low, high in zip(lows, highs)])
+    # A value outside stands behind the last range below it.
+    gap = F.array_max(F.array(*[F.when(high < v, high) for high in highs]))
+    counts = (long.join(side(ranges), "__key")
+              .groupBy("__key", F.when(inside, v).otherwise(gap).alias("value"), (~inside).alias("outside"))
+              .agg(F.count(F.lit(1)).alias("cnt")))
+
+    order = Window.partitionBy("__key").orderBy(F.asc_nulls_first("value"), "outside")
+    placed = (counts.withColumn("last_pos", F.sum("cnt").over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+              .withColumn("n", F.sum("cnt").over(Window.partitionBy("__key"))))
+
+    def value_at(pos: Column) -> Column:
+        here = ~F.col("outside") & (pos <= F.col("last_pos")) & (pos > F.col("last_pos") - F.col("cnt"))
+        return F.coalesce(F.max(F.when(here, v)), F.raise_error(F.lit("a quantile lies outside its approximate range")).cast("double"))
+
+    found = []
+    for j, p in enumerate(probs):
+        h = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = value_at(F.floor(h)), value_at(F.ceil(h))
+        found.append((low + F.max(h - F.floor(h)) * (high - low)).alias(f"q_{j}"))
+    return placed.groupBy("__key").agg(F.max("n").alias("n"), *found)
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float],

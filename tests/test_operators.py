@@ -71,7 +71,7 @@ def test_top_n_per_group_keeps_n(spark, hot):
 
 def test_exact_quantiles_match_numpy(spark, hot):
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(hot, ["v", "id"], probs, buckets=8).collect()
+    got = exact_quantiles(hot, ["v", "id"], probs, accuracy=8).collect()
     for r in got:
         vals = np.array([x[0] for x in hot.select(r.column_name).collect() if x[0] is not None], dtype=float)
         assert r.n == len(vals)
