@@ -328,12 +328,12 @@ WHERE ('0x' || substr(md5('42:' || trip_id), 1, 8))::UBIGINT < 0.05 * 4294967296
 def merge_resent_trips(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The raw trip table after a re-sent delivery corrected and extended it."""
     root, suffix = _root(spark, "merge_resent_trips", root)
-    table = TableRef(f"{DATABASE}.trips_raw_{suffix}", f"{root.rstrip('/')}/delivery_1", ())
+    table = TableRef(f"{DATABASE}.trips_raw_{suffix}", f"{root.rstrip('/')}/trips_raw", ())
     first, resent = (scan_table_file(spark, base_dir, name).select(*RAW_TRIP_COLUMNS) for name in ("trips", "resent_trips"))
     sink.create_or_replace(first.dropDuplicates(["trip_id"]), table)
     if not spark.catalog.tableExists(table.name):  # an empty first delivery
         return resent.dropDuplicates(["trip_id"])
-    sink.merge_records(resent, table, "trip_id", f"{root.rstrip('/')}/delivery_2")
+    sink.merge_records(resent, table, "trip_id")
     return spark.table(table.name)
 
 

@@ -92,9 +92,7 @@ def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None
         undo_unfinished(spark, vt, finished, df.schema)
     # The history gets the file layout; the table is then written from those
     # files as they are (one output file per history file, no second shuffle).
-    laid_out, options = sink.layout(df, (vt.key,), target_bytes, None)
-    (laid_out.withColumn("load_id", F.lit(load_id)).write.mode("append").options(**options)
-     .partitionBy("load_id", vt.key).parquet(vt.history_path))
+    sink.write_files(df.withColumn("load_id", F.lit(load_id)), vt.history_path, "append", ("load_id", vt.key), target_bytes)
     history_schema = T.StructType([*df.schema.fields, T.StructField("load_id", T.IntegerType())])
     history = sink.read_folder(spark, vt.history_path, history_schema)
     batch = history.filter(F.col("load_id") == load_id).select(*df.columns)

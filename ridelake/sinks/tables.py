@@ -14,8 +14,8 @@ load log that makes earlier states readable).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,11 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Pass as ``target_bytes`` to write rows as they are partitioned, with no
 # shuffle: for input already laid out in files of the right size.
 KEEP_FILES = -1
+_ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Bytes that rows take in a shuffle for each byte they take in a Parquet file.
+SHUFFLED_BYTES = 2.0
+# About how many bytes a value takes, before the columns' encodings halve it.
+_COMPRESSED = {"string": 16, "binary": 64, "integer": 4, "date": 4, "boolean": 1}
 
 
 @dataclass(frozen=True)
@@ -98,11 +103,18 @@ def declare(spark: SparkSession, table: TableRef, schema: T.StructType) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING parquet{parts} LOCATION '{table.path}'")
 
 
+def data_folder(spark: SparkSession, table: TableRef) -> str:
+    """Where the table's rows are now: a merge moves them away from ``table.path``."""
+    if not spark.catalog.tableExists(table.name):
+        return table.path
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table.name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def named_table(spark: SparkSession, database: str, name: str, partition_by: tuple[str, ...] = ("request_date",)) -> TableRef:
     """The table of that name where the catalog has it, or else where the database keeps its tables."""
     full = f"{database}.{name}"
     if spark.catalog.tableExists(full):
-        path = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").first()["data_type"]
+        path = data_folder(spark, TableRef(full, ""))
     elif spark.catalog.databaseExists(database):
         path = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
     else:
@@ -124,61 +136,43 @@ def read_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return found if found is not None else spark.createDataFrame([], schema)
 
 
-def layout(df: DataFrame, partition_by: tuple[str, ...], target_bytes: int | None,
-            bytes_per_row: float | None) -> tuple[DataFrame, dict[str, str]]:
-    """Arrange rows so that each data file is about ``target_bytes``.
+def write_files(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...], target_bytes: int | None = TARGET_FILE_BYTES,
+                bytes_per_row: float | None = None, **options: str) -> None:
+    """Write ``df`` to a folder in data files of about ``target_bytes``.
 
-    Rows per file come from ``bytes_per_row`` (estimated from the input
-    files when not given). Each partition value gets as many files as its
-    row count needs: rows carry a salt in ``[0, files)`` and are shuffled by
-    (partition value, salt), so one task writes one file of about the target
-    size, and a busy date is spread over many tasks. ``maxRecordsPerFile``
-    caps the rare task that receives two groups.
+    Spark rebalances the rows by partition value while it shuffles them: it knows the
+    size of every part by then, cuts those of a busy date and joins small ones. So
+    nothing is counted or listed beforehand. ``bytes_per_row`` also limits the rows of
+    a file, for when one task has more of a date than can be cut; without it the
+    columns' types give a rough upper limit. ``KEEP_FILES`` writes the rows as they
+    are, and no ``target_bytes`` leaves the size to the session.
     """
-    if target_bytes == KEEP_FILES:
-        return df, {}
-    if not target_bytes or not partition_by:
-        return (df.hint("rebalance", *partition_by) if partition_by else df), {}
-    per_row = bytes_per_row or estimate_bytes_per_row(df)
-    rows_per_file = max(1, int(target_bytes / per_row))
-    counts = df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("__rows"))
-    plan = counts.select(*partition_by, F.ceil(F.col("__rows") / F.lit(rows_per_file)).alias("__files"))
-    totals = plan.agg(F.sum("__files").alias("files"), F.count(F.lit(1)).alias("values")).first()
-    total_files = totals["files"] or 1
-    # One row per partition value: broadcast when there are at most a million.
-    side = F.broadcast(plan) if totals["values"] <= 1_000_000 else plan
-    salted = (df.join(side, list(partition_by), "left")
-              .withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__files")))
-              .repartition(int(total_files), *partition_by, "__salt")
-              .drop("__files", "__salt"))
-    return salted, {"maxRecordsPerFile": str(int(rows_per_file * 1.25) + 1)}
-
-
-def estimate_bytes_per_row(df: DataFrame) -> float:
-    """Compressed bytes per output row, from the sizes and row count of the input
-    files, scaled by the share of input columns kept."""
-    spark = df.sparkSession
-    files = [unquote(f) for f in df.inputFiles()]  # listed as encoded URIs, read as plain paths
-    if not files:
-        return 64.0
-    size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0
-    source = spark.read.parquet(*files)
-    rows = source.count()
-    if not rows:
-        return 64.0
-    share = min(1.0, len(df.columns) / max(1, len(source.columns)))
-    return max(1.0, size / rows * share)
+    spark, sized = df.sparkSession, bool(target_bytes and target_bytes != KEEP_FILES and partition_by)
+    if target_bytes != KEEP_FILES and partition_by:
+        df = df.hint("rebalance", *partition_by)
+    if sized:
+        width = bytes_per_row or sum(_COMPRESSED.get(f.dataType.typeName(), 8) for f in df.schema) / 2
+        options["maxRecordsPerFile"] = str(max(1, int(target_bytes / width)))
+    writer = df.write.mode(mode).options(**options)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    before = spark.conf.get(_ADVISORY, None)
+    if sized:
+        spark.conf.set(_ADVISORY, str(int(target_bytes * SHUFFLED_BYTES)))
+    try:
+        writer.parquet(path)
+    finally:
+        if sized and before is None:
+            spark.conf.unset(_ADVISORY)
+        elif sized:
+            spark.conf.set(_ADVISORY, before)
 
 
 def create_or_replace(df: DataFrame, table: TableRef, target_bytes: int | None = TARGET_FILE_BYTES,
                   bytes_per_row: float | None = None) -> None:
     """Replace the whole table (every partition) with ``df``."""
     spark = df.sparkSession
-    laid_out, options = layout(df, table.partition_by, target_bytes, bytes_per_row)
-    writer = laid_out.write.mode("overwrite").options(**options)
-    if table.partition_by:
-        writer = writer.partitionBy(*table.partition_by)
-    writer.parquet(table.path)
+    write_files(df, data_folder(spark, table), "overwrite", table.partition_by, target_bytes, bytes_per_row)
     register(spark, table)
 
 
@@ -189,9 +183,8 @@ def overwrite_partitions(df: DataFrame, table: TableRef, target_bytes: int | Non
     A batch must therefore hold whole partitions (every row of each date it touches).
     """
     spark = df.sparkSession
-    laid_out, options = layout(df, table.partition_by, target_bytes, bytes_per_row)
-    (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
-     .partitionBy(*table.partition_by).parquet(table.path))
+    write_files(df, data_folder(spark, table), "overwrite", table.partition_by, target_bytes, bytes_per_row,
+                partitionOverwriteMode="dynamic")
     register(spark, table)
 
 
@@ -199,11 +192,7 @@ def append_table(df: DataFrame, table: TableRef, target_bytes: int | None = TARG
                  bytes_per_row: float | None = None) -> None:
     """Add the rows of ``df``; existing rows are never touched or deduplicated."""
     spark = df.sparkSession
-    laid_out, options = layout(df, table.partition_by, target_bytes, bytes_per_row)
-    writer = laid_out.write.mode("append").options(**options)
-    if table.partition_by:
-        writer = writer.partitionBy(*table.partition_by)
-    writer.parquet(table.path)
+    write_files(df, data_folder(spark, table), "append", table.partition_by, target_bytes, bytes_per_row)
     register(spark, table)
 
 
@@ -217,18 +206,21 @@ def create_or_overwrite(df: DataFrame, table: TableRef, **kw) -> str:
     return "replace"
 
 
-def merge_records(delivery: DataFrame, table: TableRef, key: str, folder: str) -> None:
+def merge_records(delivery: DataFrame, table: TableRef, key: str) -> None:
     """Bring an unpartitioned table up to date: records of ``delivery`` replace those
     with the same ``key``, new ones are added, all others stay.
 
-    The merged rows are written to the new ``folder``, and only then does the
-    table point there, so a merge that fails leaves the table as it was.
-    Rows of the delivery that share a key are copies and count once.
+    The merged rows are written to a new folder beside ``table.path``, and only then
+    does the table point there. So a merge that fails leaves the table as it was and
+    can be run again, and merging a delivery twice changes nothing more. Earlier
+    folders stay for readers that still use them. Rows of the delivery that share a
+    key are copies and count once.
     """
     spark = delivery.sparkSession
     current = spark.table(table.name)
     fresh = delivery.select(*current.columns).dropDuplicates([key])
     kept = current.join(fresh.select(key), key, "left_anti").select(*current.columns)
+    folder = f"{table.path.rstrip('/')}-merged-{uuid.uuid4().hex}"
     kept.unionByName(fresh).write.parquet(folder)
     spark.sql(f"ALTER TABLE {table.name} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table.name)
@@ -237,7 +229,7 @@ def merge_records(delivery: DataFrame, table: TableRef, key: str, folder: str) -
 def files_per_partition(spark: SparkSession, table: TableRef) -> DataFrame:
     """Data files of a table per partition folder: count and sizes in bytes."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet").load(table.path).select("path", "length"))
+             .option("pathGlobFilter", "*.parquet").load(data_folder(spark, table)).select("path", "length"))
     folder = F.regexp_extract("path", r"/([^/=]+=[^/]+)/[^/]+$", 1)
     return (files.groupBy(folder.alias("partition"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),

@@ -69,6 +69,18 @@ def test_sized_layout_splits_a_busy_date(spark, built_dir, tmp_path):
     assert _bag(spark.table(t.name)) == _bag(rows)
 
 
+def test_files_of_a_busy_date_have_about_the_wanted_size(spark, tmp_path):
+    t, target = _table(tmp_path, "busy_t"), 200_000
+    rows = spark.range(0, 400_000, 1, 40).selectExpr("id", "xxhash64(id) v", "if(id % 5 > 0, '2025-06-01', '2025-06-0' || id % 9) request_date")
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(setting, None)
+    sink.create_or_replace(rows, t, target)
+    assert spark.conf.get(setting, None) == before
+    busy = sink.files_per_partition(spark, t).where("partition = 'request_date=2025-06-01'").first()
+    assert busy["files"] > 5 and 0.4 * target <= busy["bytes"] / busy["files"] and busy["max_file_bytes"] <= 2 * target
+    assert spark.table(t.name).count() == 400_000
+
+
 def test_history_reads_and_restores_earlier_loads(spark, built_dir, tmp_path):
     vt = hist.versioned("tests_db.hist_t", str(tmp_path / "hist_t"))
     first, second = _clean(spark, built_dir), _clean(spark, built_dir, "resent_trips")
@@ -168,8 +180,14 @@ def test_merge_replaces_adds_and_survives_a_failure(spark, tmp_path):
     sink.create_or_replace(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), table)
     resent = spark.createDataFrame([(2, None), (2, None), (3, "c")], "id long, v string")
     with pytest.raises(Exception):
-        sink.merge_records(resent.withColumn("v", F.raise_error(F.lit("stop")).cast("string")), table, "id", str(tmp_path / "two"))
+        sink.merge_records(resent.withColumn("v", F.raise_error(F.lit("stop")).cast("string")), table, "id")
     assert rows_of(spark.table(table.name)) == [(1, "a"), (2, "b")]
-    for folder in ("three", "four"):  # merging again changes nothing
-        sink.merge_records(resent, table, "id", str(tmp_path / folder))
+    for _ in range(2):  # merging again changes nothing
+        sink.merge_records(resent, table, "id")
         assert rows_of(spark.table(table.name)) == [(1, "a"), (2, None), (3, "c")]
+    sink.append_table(spark.createDataFrame([(4, "d")], "id long, v string"), table)
+    for _ in range(2):
+        assert rows_of(spark.table(table.name)) == [(1, "a"), (2, None), (3, "c"), (4, "d")]
+        sink.merge_records(resent, table, "id")
+    sink.create_or_replace(spark.createDataFrame([(5, "e")], "id long, v string"), table)
+    assert rows_of(spark.table(table.name)) == [(5, "e")]
