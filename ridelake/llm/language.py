@@ -98,6 +98,13 @@ class ContextTrees:
             self.bits[first[depth - 1]:first[depth]] = cost
             shorter = cost
 
+    @classmethod
+    def from_arrays(cls, parts: dict) -> ContextTrees:
+        """The trees whose ``vars`` are ``parts``."""
+        trees = cls.__new__(cls)
+        vars(trees).update(parts)
+        return trees
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """Bits that each language needs for each text."""
         symbols, begins = padded(texts)
@@ -149,6 +156,8 @@ def identify_languages(docs: DataFrame, per_language: int = 1000) -> DataFrame:
     Returns ``doc_id, held_out, lang_pred, score``; ``score`` is the probability of
     the language among those learned. Texts that are null or have no letter are
     ``und`` with score 0, and so is every text when there is nothing to learn from.
+    Repeated rows are judged one by one, other columns don't matter, and an empty
+    table gives no rows. A text is held whole by one task, at about 100 bytes a byte.
     """
     spark = docs.sparkSession
     result = "doc_id long, lang_pred string, score double"
@@ -159,10 +168,11 @@ def identify_languages(docs: DataFrame, per_language: int = 1000) -> DataFrame:
         shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
         grams = count_grams(labelled.where(place < shares[F.col("lang")])).toPandas()
     trees = ContextTrees(grams.lang.to_numpy(), grams.gram.to_numpy(), grams.uses.to_numpy()) if share and len(grams) else None
-    shared = spark.sparkContext.broadcast(trees)
+    # Only arrays are sent, so executors need not have this package to read them.
+    shared = spark.sparkContext.broadcast(trees and vars(trees))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = ContextTrees.from_arrays(shared.value) if shared.value else None
         for batch in batches:
             for low, high in slices(batch["text"]):
                 if model is None:

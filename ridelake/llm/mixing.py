@@ -48,7 +48,7 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...], share: float,
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
     """How many words the mix takes of each document.
 
-    Returns ``doc_id, size, source, source_size, target, copies, taken`` for every
+    Returns ``doc_id, size, source_size, target, taken, source, copies`` for every
     row; ``taken`` is ``copies`` times ``size``, with at most ``most`` copies. A null
     text has size 0, and null sources form a source of their own. Rows with equal
     ``doc_id`` and source are taken or left together. Empty tables give empty results.
@@ -67,8 +67,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     copies = F.col("copies") + (F.col("place") < F.col("threshold")).cast("int")
     return (sizes.join(side, F.col("source").eqNullSafe(F.col("plan_source")))
             .withColumn("copies", copies)
-            .select("doc_id", "size", "source", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                    "source", "copies"))
 
 
 def _refine(sizes: DataFrame, plan: DataFrame, low_bits: int, last: bool) -> DataFrame:

@@ -6,8 +6,8 @@ sequence has tokens. The plan is a configuration linear program (a
 configuration is a multiset of lengths that fit one sequence), solved by
 multiplicative weights: lengths still badly covered get a higher price, and a
 knapsack over the prices gives the next configurations, one for every length
-over half a sequence. Rounding down leaves few pieces, which are packed best
-fit, longest first. Pieces then find their places by their rank among those of
+over half a sequence. Rounding down leaves few pieces, which go where they leave
+the least room, longest first. Pieces then find their places by their rank among those of
 their length.
 """
 
@@ -77,12 +77,12 @@ def best_fillings(prices: np.ndarray, counts: np.ndarray, rooms: np.ndarray) ->
     return chosen
 
 
-def _solve(left: np.ndarray, capacity: int, rounds: int, step: float) -> list[tuple[int, list[int]]]:
-    """Configurations for most of the pieces ``left``, which are taken from it."""
+def _solve(counts: np.ndarray, capacity: int, rounds: int, step: float) -> list[tuple[float, int, list[int]]]:
+    """How often each configuration is used, most used first: times, its piece over half a sequence (or 0), the others."""
     lengths = np.arange(capacity + 1)
     # Each piece over half a sequence has one to itself; the last row is for sequences without such a piece.
-    long = np.append(np.flatnonzero(left[capacity // 2 + 1:]) + capacity // 2 + 1, 0)
-    short = np.where(lengths <= capacity // 2, left, 0)
+    long = np.append(np.flatnonzero(counts[capacity // 2 + 1:]) + capacity // 2 + 1, 0)
+    short = np.where(lengths <= capacity // 2, counts, 0)
     some = short > 0
     covered = np.zeros(capacity + 1)
     uses: Counter = Counter()
@@ -90,47 +90,76 @@ def _solve(left: np.ndarray, capacity: int, rounds: int, step: float) -> list[tu
         # A length costs its tokens at first, and less the more it has been used beyond its share.
         prices = np.where(some, lengths * np.exp(-step * (covered - covered[some].min())), 0)
         chosen = best_fillings(prices, short, capacity - long)
-        times = left[long].astype(float)
+        times = counts[long].astype(float)
         rest = (short - times[:-1] @ chosen[:-1]) @ lengths
         times[-1] = max(rest, 0) / max(chosen[-1] @ lengths, 1)
         covered += np.minimum(times @ chosen / np.maximum(short, 1), 5) - 1
         for x, row, n in zip(long.tolist(), chosen, times.tolist()):
             held = np.flatnonzero(row)
-            uses[x, tuple(zip(held.tolist(), row[held].tolist()))] += n / rounds
+            uses[x, tuple(np.repeat(held, row[held])[::-1].tolist())] += n / rounds
+    return [(times, x, list(held)) for (x, held), times in uses.most_common() if held]
+
+
+def _round(solution: list[tuple[float, int, list[int]]], left: np.ndarray) -> list[tuple[int, list[int]]]:
+    """Whole numbers of sequences for the solution; their pieces are taken from ``left``."""
     # What rounding takes from one configuration goes to the next with the same long piece.
-    owed, plan = np.zeros(capacity + 1), []
-    for (x, held), times in uses.most_common():
+    owed, plan = np.zeros(len(left)), []
+    for times, x, held in solution:
         owed[x] += times
-        chosen = [*([(x, 1)] if x else []), *held[::-1]]
-        # A long piece without company waits for what the others leave.
-        n = min([int(owed[x] + 1e-6), *(int(left[y] // k) for y, k in chosen)]) if held else 0
+        chosen = Counter([x, *held] if x else held)
+        n = min([int(owed[x] + 1e-6), *(int(left[y] // k) for y, k in chosen.items())])
         if n:
             owed[x] -= n
-            plan.append((n, [y for y, k in chosen for _ in range(k)]))
-            for y, k in chosen:
+            plan.append((n, [x, *held] if x else held))
+            for y, k in chosen.items():
                 left[y] -= n * k
     return plan
 
 
+def best_fit(plan: list[tuple[int, list[int]]], left: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
+    """Add the pieces ``left``, longest first, each where it leaves the least room; ``plan`` may have none."""
+    by_room: list[list[tuple[int, list[int]]]] = [[] for _ in range(capacity + 1)]
+    for n, lengths in plan:
+        by_room[capacity - sum(lengths)].append((n, lengths))
+    for x in np.flatnonzero(left)[::-1].tolist():
+        waiting, room = int(left[x]), x
+        while waiting and room <= capacity:
+            if not by_room[room]:
+                room += 1
+                continue
+            n, lengths = by_room[room].pop()
+            fits = min(room // x, -(-waiting // n))  # pieces that each of these sequences takes
+            if fits * n > waiting:  # the last of them go to some sequences only
+                full, rest = divmod(waiting, fits)
+                parts = [(full, fits), (int(rest > 0), rest), (n - full - int(rest > 0), 0)]
+            else:
+                parts = [(n, fits)]
+            for m, k in parts:
+                if m:
+                    by_room[room - k * x].append((m, lengths + [x] * k))
+                    waiting -= m * k
+        each = capacity // x
+        for m, k in ((waiting // each, each), (int(waiting % each > 0), waiting % each)):
+            if m:
+                by_room[capacity - k * x].append((m, [x] * k))
+    return [group for groups in by_room for group in groups]
+
+
 def plan_packing(counts: np.ndarray, capacity: int, rounds: int = 100, step: float = 0.05) -> list[tuple[int, list[int]]]:
     """Configurations and how many sequences use each; together they hold every piece once.
 
-    ``counts[l]`` is the number of pieces of length ``l``.
+    ``counts[l]`` is the number of pieces of length ``l``. A share of the short pieces is
+    kept out of the linear program, to fill what rounding leaves. Of two such shares, and
+    of keeping back everything, the plan with the fewest sequences is taken. The last
+    is plain best fit, so the result never needs more than that.
     """
-    left = counts.astype(np.int64).copy()
-    plan = [(int(left[capacity]), [capacity])] if left[capacity] else []
-    left[capacity] = 0
-    plan += _solve(left, capacity, rounds, step)
-    while left.any():  # fill one sequence at a time, and repeat it as often as its lengths allow
-        config, room = Counter(), capacity
-        while room and len(fits := np.flatnonzero(left[:room + 1] - [config[x] for x in range(room + 1)])):
-            config[int(fits[-1])] += 1
-            room -= int(fits[-1])
-        n = min(int(left[x] // k) for x, k in config.items())
-        plan.append((n, [x for x, k in sorted(config.items(), reverse=True) for _ in range(k)]))
-        for x, k in config.items():
-            left[x] -= n * k
-    return plan
+    lengths, plans = np.arange(capacity + 1), []
+    for shorter_than, share in ((0.4, 0.5), (0.5, 0.3), (2, 1)):
+        kept_back = np.where(lengths < shorter_than * capacity, np.ceil(counts * share), 0).astype(np.int64)
+        left = counts.astype(np.int64) - kept_back
+        solved = _round(_solve(np.where(lengths < capacity, left, 0), capacity, rounds, step), left)
+        plans.append(best_fit(solved, left + kept_back, capacity))
+    return min(plans, key=lambda plan: sum(n for n, _ in plan))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:

@@ -15,6 +15,7 @@ import gzip
 import hashlib
 import io
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -66,11 +67,16 @@ def duplicates(pages: DataFrame, least_bytes: int) -> DataFrame:
     return rows.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
 
 
+def file_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there. Spark's names for S3 are known too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``page_id, url, html`` as archives of one gzip stream each; returns their paths."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         store.create_dir(root)
         out, size, paths = None, 0, []
         for batch in batches:
@@ -141,7 +147,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite every listed ``archive`` with one member per record, and an ``.idx`` file beside it."""
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         for batch in batches:
             done = []
             for name in batch["archive"].to_pylist():
@@ -169,7 +175,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = file_store(folder)
         number = lambda urn: int(urn.strip("<>").rpartition(":")[2]) if urn else None
         for batch in batches:
             for name in batch["archive"].to_pylist():

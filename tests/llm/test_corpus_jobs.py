@@ -4,23 +4,25 @@ import io
 import gzip
 import math
 import os
+import pickle
 import re
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from ridelake.llm.exact_dedup import create_index, deduplicate
 from ridelake.llm.jobs import URL_RULES, default_tokenizer
-from ridelake.llm.language import identify_languages
+from ridelake.llm.language import ContextTrees, identify_languages
 from ridelake.llm.mixing import mix_sources
-from ridelake.llm.packing import pack_documents, plan_packing
+from ridelake.llm.packing import best_fit, pack_documents, plan_packing
 from ridelake.llm.topk import nearest_vectors
 from ridelake.llm.url_rules import UrlRule, judge_urls
-from ridelake.llm.warc import archive_pages, read_head, split_members
+from ridelake.llm.warc import archive_pages, file_store, read_head, split_members
 from tests.llm.rows import DOCUMENTS, documents
 
 
@@ -156,6 +158,24 @@ def test_packing_plan_with_every_long_length_and_few_short_ones():
     assert sum(n for n, _ in plan) <= 1.005 * counts[513:].sum()
 
 
+def test_packing_plan_never_needs_more_than_best_fit():
+    rng = np.random.default_rng(4)
+    for n in (1, 30, 300, 3000):
+        lengths = np.sort(np.minimum(rng.lognormal(5, 1.2, n).astype(int) + 1, 256))[::-1].tolist()
+        rooms = []
+        for x in lengths:  # one piece at a time, where it leaves the least room
+            fits = [k for k, room in enumerate(rooms) if room >= x]
+            if fits:
+                rooms[min(fits, key=rooms.__getitem__)] -= x
+            else:
+                rooms.append(256 - x)
+        counts = np.bincount(lengths, minlength=257)
+        assert sum(k for k, _ in best_fit([], counts, 256)) == len(rooms)
+        plan = plan_packing(counts, 256)
+        assert sum(k for k, _ in plan) <= len(rooms)
+        assert sum((np.bincount(own, minlength=257) * k for k, own in plan), np.zeros(257, int)).tolist() == counts.tolist()
+
+
 def vectors():
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(300)]
@@ -181,6 +201,12 @@ def test_archives(spark):
                          "revisit" if i in last else "response", last.get(i)) for i, _, h in pages}
 
 
+def test_archive_folders_on_s3():
+    for scheme in ("s3", "s3a", "s3n"):
+        store, path = file_store(f"{scheme}://bucket/archives?region=us-east-1")
+        assert store.type_name == "s3" and path == "bucket/archives"
+
+
 def test_members_can_be_read_alone():
     record = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     target = io.BytesIO()
@@ -198,6 +224,36 @@ def test_languages_of_held_out_documents(spark):
     assert sum(r["lang"] == r["lang_pred"] for r in tested) >= 0.97 * len(tested)
 
 
+def test_code_lengths_equal_brute_force():
+    """Two languages learned from a few made-up words; each byte is coded after up to four before it."""
+    learned = {"a": [b"abab abba", b"aab"], "b": [b"bcd bcd", b"xyz"]}
+    rows = Counter()
+    for lang, texts in learned.items():
+        for text in texts:
+            symbols = [0] * 4 + [x + 1 for x in text]
+            for k in range(len(text)):
+                rows[lang, sum(x * 257 ** (4 - i) for i, x in enumerate(symbols[k:k + 5]))] += 1
+    trees = ContextTrees(np.array([k[0] for k in rows], object), np.array([k[1] for k in rows]), np.array(list(rows.values())))
+    trees = ContextTrees.from_arrays(pickle.loads(pickle.dumps(vars(trees))))
+
+    def bits(lang, context, symbol):
+        after = Counter()
+        for text in learned[lang]:
+            symbols = [0] * 4 + [x + 1 for x in text]
+            after.update(symbols[k] for k in range(4, len(symbols)) if symbols[k - len(context):k] == context)
+        total = sum(after.values()) + len(after)
+        if after[symbol]:
+            return math.log2(total / after[symbol])
+        return (math.log2(total / len(after)) if after else 0) + (bits(lang, context[1:], symbol) if context else 8)
+
+    texts = ["abab", "bcd xq", "", "é"]
+    scores = trees.score(pa.array(texts))
+    for text, found in zip(texts, scores):
+        symbols = [0] * 4 + [x + 1 for x in text.encode()]
+        want = [sum(bits(lang, symbols[k - 4:k], symbols[k]) for k in range(4, len(symbols))) for lang in ("a", "b")]
+        assert np.allclose(found, want, rtol=1e-4)
+
+
 def test_languages_of_odd_texts(spark, docs):
     rows = {r["doc_id"]: r for r in identify_languages(docs).collect()}
     for doc_id, text, *_ in documents():

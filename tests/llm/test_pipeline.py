@@ -1,7 +1,6 @@
 import corpus_pipeline
 from tests.llm.rows import DOCUMENTS, documents
 from tests.llm.test_similar_texts import brute_force
-from tests.llm.test_similar_texts import brute_force
 
 
 def test_stages_keep_what_they_should(spark, tmp_path):
@@ -37,3 +36,15 @@ def test_documents_without_labels_stay(spark):
     rows = [(i, text, None, source, n) for i, text, _, source, n in documents()]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
     assert {r["doc_id"] for r in kept} == {r[0] for r in rows if any(c.isalpha() for c in r[1] or "")}
+
+
+def test_extra_columns_and_repeated_rows(spark):
+    rows = [r for r in documents() if r[0] < 70]
+    names = ["chosen_id", "mixed_id", "turns", "turn", "digest", "place"]
+    docs = spark.createDataFrame(rows + rows[:20], DOCUMENTS).selectExpr("*", *[f"'{n}' as {n}" for n in names])
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "")
+        found = docs.collect()
+        assert found and all(r[n] == n for r in found for n in names)
+        if name == "exact copies":
+            assert len({r["doc_id"] for r in found}) == len(found)
