@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.exact_dedup import create_index, deduplicate
+from ridelake.llm.exact_dedup import create_index, deduplicate, text_digest
 from ridelake.llm.jobs import default_tokenizer
 from ridelake.llm.language import UNKNOWN, has_letters, identify_languages
 from ridelake.llm.mixing import mix_sources
@@ -20,9 +20,18 @@ from ridelake.llm.similar_texts import group_similar
 from ridelake.llm.storage import saved
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is chosen."""
-    return docs.join(chosen.select(F.col("doc_id").alias("chosen_id")), F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _keep(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is chosen (or isn't, with ``left_anti``)."""
+    name = _unused(docs, "chosen_id")
+    return docs.join(chosen.select(F.col("doc_id").alias(name)), F.col("doc_id").eqNullSafe(F.col(name)), how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +45,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space, and one row of each."""
     index = f"pipeline_digests_{uuid.uuid4().hex}"
     create_index(spark, index)
-    return _keep(docs, deduplicate(docs, index).where("kept"))
+    found = saved(deduplicate(docs, index).where("kept"), "kept_texts")
+    kept = _keep(docs, found)
+    repeated = found.groupBy("doc_id", "text_sha256").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    digest = _unused(docs, "digest")
+    once = _keep(kept, repeated).withColumn(digest, text_digest(F.col("text"))).dropDuplicates(["doc_id", digest]).drop(digest)
+    return _keep(kept, repeated, "left_anti").unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +65,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's share of the mix asks for."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.sequence(F.lit(1), "copies").alias("turns"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).select(
-        *[docs[c] for c in docs.columns], F.explode("turns").alias("turn")).drop("turn")
+    mixed_id, turns, turn = (_unused(docs, name) for name in ("mixed_id", "turns", "turn"))
+    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias(mixed_id), F.sequence(F.lit(1), "copies").alias(turns))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col(mixed_id))).select(
+        *[docs[c] for c in docs.columns], F.explode(turns).alias(turn)).drop(turn)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
