@@ -266,6 +266,29 @@ def moving_average(df: DataFrame, keys: list[str], order: str, col: str, n: int,
     return df.withColumn(name, F.avg(col).over(w))
 
 
+def moving_average_of_rows(df: DataFrame, keys: list[str], ts: str, tiebreak: str, col: str, n: int, name: str,
+                           block: int = 100_000, segments: int | None = None) -> DataFrame:
+    """``moving_average`` over raw records in ``(ts, tiebreak)`` order, spread over many tasks.
+
+    Rows are numbered within their group and cut into blocks of ``block`` successive
+    ones. The last ``n - 1`` rows of a block also go to the next, where they only fill
+    the frames of its first rows, so no task ever holds a whole busy group.
+    """
+    order: list[OrderSpec] = [(ts, True, True), (tiebreak, True, True)]
+    size = max(block, n)
+
+    def derive(w):
+        return [F.coalesce(F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__prior")]
+
+    seg = _with_segment_summary(with_range_segment(df, keys, order, segments=segments), keys, {"rows": F.count(F.lit(1))}, derive)
+    local = Window.partitionBy(*keys, "__seg").orderBy(*spark_order(order))
+    pos = seg.withColumn("__pos", F.col("__prior") + F.row_number().over(local) - 1).withColumn("__own", F.floor(F.col("__pos") / size))
+    last = F.col("__pos") % size > size - n
+    held = pos.withColumn("__block", F.explode(F.when(last, F.array("__own", F.col("__own") + 1)).otherwise(F.array("__own"))))
+    frame = Window.partitionBy(*keys, "__block").orderBy("__pos").rowsBetween(1 - n, 0)
+    return held.withColumn(name, F.avg(col).over(frame)).where("__block = __own").select(*df.columns, name)
+
+
 def share_of_group(df: DataFrame, keys: list[str], col: str, name: str,
                    total_name: str = "group_total") -> DataFrame:
     """Each row's share of its group's total of ``col``.

@@ -280,3 +280,20 @@ FROM (SELECT DISTINCT trip_id, PULocationID, DOLocationID, trip_time FROM trips
       WHERE trip_miles > 0 AND trip_time > 0 AND driver_pay > 0 AND tips >= 0)
 GROUP BY 1, 2
 """
+
+
+def recent_wait_by_license(spark: SparkSession, base_dir: str, trips: int = 100) -> DataFrame:
+    """How long passengers of each licensee have been waiting lately: at every request,
+    the mean wait of the licensee's last ``trips`` requests that record an arrival."""
+    wait = seconds_between(F.col("request_datetime"), F.col("on_scene_datetime")).alias("wait_sec")
+    rows = scan_table_file(spark, base_dir, "trips").select("trip_id", "hvfhs_license_num", "request_datetime", wait)
+    return win.moving_average_of_rows(rows.where("wait_sec is not null").dropDuplicates(["trip_id"]), ["hvfhs_license_num"],
+                                      "request_datetime", "trip_id", "wait_sec", trips, "recent_wait_sec")
+
+
+RECENT_WAIT_BY_LICENSE_SQL = """
+SELECT trip_id, hvfhs_license_num, request_datetime, wait_sec,
+  avg(wait_sec) OVER (PARTITION BY hvfhs_license_num ORDER BY request_datetime, trip_id ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS recent_wait_sec
+FROM (SELECT DISTINCT trip_id, hvfhs_license_num, request_datetime, date_sub('second', request_datetime, on_scene_datetime) AS wait_sec FROM trips)
+WHERE wait_sec IS NOT NULL
+"""

@@ -3,7 +3,9 @@
 A file stream over an append-only landing folder, aggregated by request
 date. The state is one counter per date, so there is no watermark: a late
 row still counts under its own date, as a full recount would. Each trigger
-writes the complete table of counts to the output folder. Progress lives in
+writes the complete table of counts to a subfolder of its own, as one file that
+appears whole, and readers take the newest: they never meet a result that is
+half written. Progress lives in
 the checkpoint folder, so a stopped query resumes where it left off and never
 counts a file twice.
 
@@ -38,8 +40,9 @@ def daily_counts_query(spark: SparkSession, landing: str, output: str, checkpoin
     stream = spark.readStream.schema(CLEAN_TRIP_SCHEMA).parquet(landing)
     counts = stream.groupBy("request_date").agg(F.count(F.lit(1)).alias("row_count"))
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output)
+    def publish(batch: DataFrame, epoch: int) -> None:
+        # A batch that is run again after a failure replaces only its own folder.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={epoch}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -51,5 +54,7 @@ def read_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest published counts (no rows before the first trigger)."""
     from ridelake.sinks.tables import read_folder
 
-    schema = T.StructType.fromDDL("request_date date, row_count bigint")
-    return read_folder(spark, output, schema).select("request_date", "row_count")
+    schema = T.StructType.fromDDL("request_date date, row_count bigint, batch int")
+    counts = read_folder(spark, output, schema)
+    newest = counts.agg(F.max("batch")).first()[0]
+    return counts.where(F.col("batch") == newest).select("request_date", "row_count")

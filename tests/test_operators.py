@@ -205,3 +205,14 @@ def test_many_segments_plan_quickly_and_stay_even(spark):
     assert time.monotonic() - began < 20
     sizes = [r["count"] for r in cut.groupBy("__seg").count().collect()]
     assert len(sizes) > 1900 and max(sizes) < 400
+
+
+def test_moving_average_of_rows_equals_a_plain_window(spark):
+    """One group has most rows, and blocks are shorter than it and than the frame."""
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 < 8, null, id % 3) as g", "id * 7919 % 500 as t", "if(id % 11 = 0, null, id % 17) as v",
+                                        "'kept' as extra")
+    plain = Window.partitionBy("g").orderBy(F.asc_nulls_first("t"), "id").rowsBetween(-6, 0)
+    want = sorted(map(str, rows.withColumn("mean", F.avg("v").over(plain)).collect()))
+    for block in (3, 50, 10_000):
+        found = windows.moving_average_of_rows(rows, ["g"], "t", "id", "v", 7, "mean", block=block)
+        assert sorted(map(str, found.collect())) == want

@@ -2,6 +2,7 @@
 streaming daily counts, each in a fresh folder."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,3 +192,20 @@ def test_merge_replaces_adds_and_survives_a_failure(spark, tmp_path):
         sink.merge_records(resent, table, "id")
     sink.create_or_replace(spark.createDataFrame([(5, "e")], "id long, v string"), table)
     assert rows_of(spark.table(table.name)) == [(5, "e")]
+
+
+def test_counts_refresh_on_a_timer(spark, built_dir, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "counts", "ckpt"))
+    rows = _clean(spark, built_dir)
+    stream.land_files(rows, landing)
+    query = stream.daily_counts_query(spark, landing, out, ckpt, refresh="1 second")
+    try:
+        for copies in (1, 2):
+            end = time.monotonic() + 60
+            while stream.read_counts(spark, out).agg(F.sum("row_count")).first()[0] != copies * rows.count():
+                assert time.monotonic() < end and query.isActive
+                time.sleep(0.5)
+            if copies == 1:
+                stream.land_files(rows, landing)
+    finally:
+        query.stop()
