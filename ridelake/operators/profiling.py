@@ -328,15 +328,20 @@ def histogram(df: DataFrame, col: str) -> DataFrame:
                     F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
+# exp(-x * x / 2) is 0 in double precision from here on.
+KERNEL_REACH = 39.0
+
+
 def kernel_density(df: DataFrame, col: str, by: str | None = None, grid: int = 200) -> DataFrame:
     """Gaussian kernel density of ``col`` on ``grid`` points, overall and per ``by`` value.
 
-    Bandwidth ``h = s n^(-1/5)`` (Scott). The work is distinct values times
-    grid points, not rows times grid points: values are counted first (with
+    Bandwidth ``h = s n^(-1/5)`` (Scott). Values are counted first (with
     grouping sets, so the overall group and the per-group split come from one
-    aggregate), each distinct value adds ``count x kernel`` to every grid
-    point, and the contributions are summed with partial aggregation.
-    Groups with fewer than 2 values or no spread give no rows.
+    aggregate), and each distinct value adds ``count x kernel`` to the grid
+    points within ``KERNEL_REACH`` bandwidths; beyond, a kernel is exactly 0 in
+    double precision, so nothing is lost. The more rows, the narrower the kernels and
+    the fewer points a value meets. The contributions are summed with partial
+    aggregation. Groups with fewer than 2 values or no spread give no rows.
     """
     v = _present(df, col).alias("v")
     base = df.select(v, F.col(by).alias("g") if by else F.lit(None).cast("string").alias("g")) \
@@ -360,11 +365,17 @@ def kernel_density(df: DataFrame, col: str, by: str | None = None, grid: int = 2
               .select("overall", "g", "v", "cnt", "n", "h", "lo", "hi"))
     step = (F.col("hi") - F.col("lo")) / F.lit(grid - 1)
     norm = F.lit(1.0 / math.sqrt(2 * math.pi))
-    contrib = (joined.select(*keys, "v", "cnt", "n", "h", "lo", "hi",
-                             F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("grid_index"))
-               .withColumn("x", F.when(F.col("grid_index") == grid - 1, F.col("hi"))
-                           .otherwise(F.col("lo") + F.col("grid_index") * step))
-               .withColumn("k", F.col("cnt") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2)))
+    reach = KERNEL_REACH * F.col("h")
+    first = F.greatest(F.lit(0), F.floor((F.col("v") - reach - F.col("lo")) / step)).cast("int")
+    last = F.least(F.lit(grid - 1), F.ceil((F.col("v") + reach - F.col("lo")) / step)).cast("int")
+    x = F.when(F.col("grid_index") == grid - 1, F.col("hi")).otherwise(F.col("lo") + F.col("grid_index") * step)
+    near = (joined.withColumn("grid_index", F.explode(F.sequence(first, last))).withColumn("x", x)
+            .withColumn("k", F.col("cnt") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2)))
+    # Points that no value reaches have a density of 0.
+    points = (stats.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))).withColumn("x", x)
+              .withColumn("k", F.lit(0.0)))
+    wanted = [*keys, "grid_index", "x", "n", "h", "k"]
+    contrib = near.select(*wanted).unionByName(points.select(*wanted))
     dens = (contrib.groupBy(*keys, "grid_index", "x", "n", "h")
             .agg(F.sum("k").alias("ksum"))
             .select(F.when(F.col("overall") == 0, F.col("g")).alias(by or "group"),

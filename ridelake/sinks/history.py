@@ -1,18 +1,21 @@
 """Load history for a partitioned table: every load is kept, so earlier
 states can be read back and restored.
 
-Parquet tables have no snapshots, so each load is also appended, untouched,
-to a history folder partitioned by ``(load_id, <partition column>)``, and a
-load log records ``(load_id, mode, partition value, rows)``. The state after
-load ``N`` is, for each partition value, the rows of the last load up to
-``N`` that replaced it, plus the rows appended after that load:
+Parquet tables have no snapshots. So each load is written once, to a history
+folder partitioned by ``(load_id, <partition column>)``, and a load log records
+``(load_id, mode, from_load, partition value, rows)``. The state after load ``N``
+is, for each partition value, the rows of the last load up to ``N`` that replaced
+it, plus the rows appended after that load:
 
 * mode ``replace`` (and ``restore``) replaces every partition;
 * mode ``overwrite`` replaces the partitions it holds;
 * mode ``append`` replaces nothing.
 
-The visible ``(load_id, value)`` pairs are computed from the (small) log and
-semi-joined to the history, which prunes the history's partition folders.
+The table itself holds no files. Its name is a view of a catalog entry whose
+partitions are just the folders of the history that are visible now. A load adds an
+entry and then points the view there, in one step, so readers see all of a load or
+nothing. A restore writes no rows: it logs the folders of the earlier state (hence
+``from_load``) and shows them again.
 One writer per table is assumed; load ids come from the log.
 """
 
@@ -29,11 +32,13 @@ from ridelake.sinks import tables as sink
 from ridelake.sinks.tables import TARGET_FILE_BYTES, TableRef
 
 REPLACING_MODES = ("replace", "restore")
+# Partitions named in one statement to the catalog.
+ADDED_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A catalog table plus its history and load log folders."""
+    """A table's name, and the folders of its history and load log."""
 
     table: TableRef
     history_path: str
@@ -45,7 +50,7 @@ class VersionedTable:
 
 
 def versioned(name: str, root: str, partition_by: str = "request_date") -> VersionedTable:
-    """A versioned table whose data, history and log live below ``root``."""
+    """A versioned table whose history and log live below ``root``."""
     root = root.rstrip("/")
     return VersionedTable(TableRef(name, f"{root}/data", (partition_by,)),
                           f"{root}/history", f"{root}/loads")
@@ -55,86 +60,103 @@ def load_log(spark: SparkSession, vt: VersionedTable) -> DataFrame | None:
     return sink.try_read(spark, vt.log_path)
 
 
-def last_load_ids(spark: SparkSession, vt: VersionedTable) -> tuple[int, int]:
-    """The newest finished load and the newest one the history holds; 0 for none.
-
-    The second is larger when a load stopped before it was logged.
-    """
+def next_load_id(spark: SparkSession, vt: VersionedTable) -> int:
+    """One more than any load in the log, or in the history of a load that stopped before it was logged."""
     newest = [folder.agg(F.max("load_id")).first()[0] if folder is not None else 0
               for folder in (load_log(spark, vt), sink.try_read(spark, vt.history_path))]
-    return int(newest[0] or 0), int(newest[1] or 0)
+    return max(int(n or 0) for n in newest) + 1
 
 
-def undo_unfinished(spark: SparkSession, vt: VersionedTable, finished: int, schema: T.StructType) -> None:
-    """Put the table back to its state after the load ``finished``, or empty it when there is none."""
-    state = read_as_of(spark, vt, finished, schema) if finished else spark.createDataFrame([], schema)
-    sink.create_or_replace(state.select(*schema.names), vt.table, sink.KEEP_FILES)
+def show_loads(spark: SparkSession, vt: VersionedTable, load_id: int, pairs: DataFrame, schema: T.StructType) -> None:
+    """Let the table's name stand for the history folders in ``pairs`` (``load_id`` and partition value).
+
+    The entry before this one stays for queries that have begun to read it; older
+    ones leave the catalog. The folders are never touched.
+    """
+    entry = TableRef(f"{vt.table.name}_load_{load_id}", vt.history_path, ("load_id", vt.key))
+    spark.sql(f"DROP TABLE IF EXISTS {entry.name}")
+    sink.declare(spark, entry, T.StructType([*(f for f in schema if f.name != vt.key), T.StructField("load_id", T.IntegerType()), schema[vt.key]]))
+    # One pair for each folder, as the catalog itself holds them.
+    text = F.regexp_replace(F.col(vt.key).cast("string"), r"(['\\])", r"\\$1")
+    value = F.coalesce(F.concat(F.lit("'"), text, F.lit("'")), F.lit("NULL"))
+    parts = [r[0] for r in pairs.select(F.format_string(f"PARTITION (load_id = %d, `{vt.key}` = %s)", "load_id", value)).collect()]
+    for i in range(0, len(parts), ADDED_AT_ONCE):
+        spark.sql(f"ALTER TABLE {entry.name} ADD IF NOT EXISTS {' '.join(parts[i:i + ADDED_AT_ONCE])}")
+    columns = ", ".join(f"`{c}`" for c in schema.names)
+    spark.sql(f"CREATE OR REPLACE VIEW {vt.table.name} AS SELECT {columns} FROM {entry.name}")
+    prefix = f"{vt.table.name.rsplit('.', 1)[-1]}_load_".lower()
+    places = f" IN {vt.table.database}" if vt.table.database else ""
+    names = [r["tableName"] for r in spark.sql(f"SHOW TABLES{places} LIKE '{prefix}*'").collect()]
+    numbers = sorted(int(n[len(prefix):]) for n in names if n[len(prefix):].isdigit())
+    for old in numbers[:-2]:
+        spark.sql(f"DROP TABLE IF EXISTS {vt.table.name}_load_{old}")
+
+
+def reopen(spark: SparkSession, vt: VersionedTable) -> DataFrame:
+    """The table as its log has it, for a session whose catalog doesn't know it yet."""
+    log, history = load_log(spark, vt), sink.try_read(spark, vt.history_path)
+    if log is None or history is None:
+        raise ValueError("no rows were ever loaded")
+    last = log.agg(F.max("load_id")).first()[0]
+    schema = T.StructType([f for f in history.schema if f.name != "load_id"])
+    show_loads(spark, vt, last, visible_loads(spark, vt, last), schema)
+    return spark.table(vt.table.name)
 
 
 def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None = TARGET_FILE_BYTES) -> int:
-    """Write one load of ``df`` to the table with ``mode`` (``replace``,
-    ``overwrite``, ``append``, or ``create_or_overwrite``), keep it in the
-    history and log it. Returns the load id.
-
-    The batch is computed once: it lands in the history first, and the
-    table is written from that history partition. A load counts once it is
-    logged: what an earlier one left that stopped before that is undone first,
-    so a load that failed can simply be run again.
+    """Write one load of ``df`` with ``mode`` (``replace``, ``overwrite``, ``append``,
+    or ``create_or_overwrite``), show it in the table and log it. Returns the load id.
+
+    Rows are computed and written once. A load counts once it is logged: the next
+    load starts from the log, so one that failed can simply be run again.
     """
     spark = df.sparkSession
     if mode == "create_or_overwrite":
-        mode = "overwrite" if sink.table_exists(spark, vt.table) else "replace"
-    if mode not in ("replace", "overwrite", "append", "restore"):
+        mode = "overwrite" if load_log(spark, vt) is not None else "replace"
+    if mode not in ("replace", "overwrite", "append"):
         raise ValueError(f"unknown load mode {mode!r}")
-    finished, newest = last_load_ids(spark, vt)
-    load_id = max(finished, newest) + 1
-    if newest > finished and mode not in REPLACING_MODES:
-        undo_unfinished(spark, vt, finished, df.schema)
-    # The history gets the file layout; the table is then written from those
-    # files as they are (one output file per history file, no second shuffle).
+    load_id = next_load_id(spark, vt)
     sink.write_files(df.withColumn("load_id", F.lit(load_id)), vt.history_path, "append", ("load_id", vt.key), target_bytes)
     history_schema = T.StructType([*df.schema.fields, T.StructField("load_id", T.IntegerType())])
-    history = sink.read_folder(spark, vt.history_path, history_schema)
-    batch = history.filter(F.col("load_id") == load_id).select(*df.columns)
-    keep = sink.KEEP_FILES if target_bytes else None
-    if mode in REPLACING_MODES:
-        sink.create_or_replace(batch, vt.table, keep)
-    elif mode == "overwrite":
-        sink.overwrite_partitions(batch, vt.table, keep)
-    else:
-        sink.append_table(batch, vt.table, keep)
-    entries = (batch.groupBy(vt.key).agg(F.count(F.lit(1)).alias("rows"))
-               .select(F.lit(load_id).alias("load_id"), F.lit(mode).alias("mode"),
-                       F.col(vt.key).alias("partition_value"), "rows",
-                       F.localtimestamp().alias("logged_at")))
-    if mode in REPLACING_MODES:
-        # A replacing load is logged even when its batch is empty.
-        marker = spark.range(1).select(F.lit(load_id).alias("load_id"), F.lit(mode).alias("mode"),
-                                       F.lit(None).cast(batch.schema[vt.key].dataType).alias("partition_value"),
-                                       F.lit(0).cast("long").alias("rows"),
-                                       F.localtimestamp().alias("logged_at"))
-        entries = entries.unionByName(marker)
-    entries.coalesce(1).write.mode("append").parquet(vt.log_path)
+    batch = sink.read_folder(spark, vt.history_path, history_schema).filter(F.col("load_id") == load_id)
+    held = batch.groupBy(F.col(vt.key).alias("partition_value")).agg(F.count(F.lit(1)).alias("rows"))
+    _finish(spark, vt, load_id, mode, held.withColumn("from_load", F.lit(load_id)), df.schema)
     return load_id
 
 
-def visible_loads(spark: SparkSession, vt: VersionedTable, load_id: int) -> DataFrame:
-    """The ``(load_id, partition value)`` pairs that make up the state after ``load_id``."""
+def _finish(spark: SparkSession, vt: VersionedTable, load_id: int, mode: str, held: DataFrame, schema: T.StructType) -> None:
+    """Show a load that ``held`` these folders (``from_load, partition_value, rows``), then log it."""
+    if mode in REPLACING_MODES:
+        # A replacing load is logged even when it holds no rows.
+        held = held.unionByName(spark.range(1).select(
+            F.lit(None).cast(held.schema["partition_value"].dataType).alias("partition_value"),
+            F.lit(0).cast("long").alias("rows"), F.lit(load_id).alias("from_load")))
+    entries = held.select(F.lit(load_id).alias("load_id"), F.lit(mode).alias("mode"), "from_load", "partition_value", "rows")
     log = load_log(spark, vt)
-    if log is None:
-        raise ValueError("the table has no loads")
-    upto = log.filter(F.col("load_id") <= load_id)
-    last_full = upto.filter(F.col("mode").isin(*REPLACING_MODES)).agg(F.max("load_id")).scalar()
-    last_over = (upto.filter(F.col("mode") == "overwrite").groupBy("partition_value")
+    show_loads(spark, vt, load_id, _visible(vt, log.select(*entries.columns).union(entries) if log is not None else entries), schema)
+    entries.withColumn("logged_at", F.localtimestamp()).coalesce(1).write.mode("append").parquet(vt.log_path)
+
+
+def _visible(vt: VersionedTable, log: DataFrame) -> DataFrame:
+    last_full = log.filter(F.col("mode").isin(*REPLACING_MODES)).agg(F.max("load_id")).scalar()
+    last_over = (log.filter(F.col("mode") == "overwrite").groupBy("partition_value")
                  .agg(F.max("load_id").alias("last_over"))
                  .withColumnRenamed("partition_value", "__over_value"))
     real = ~(F.col("partition_value").isNull() & (F.col("rows") == 0))
-    pairs = (upto.filter(real)
+    pairs = (log.filter(real)
              .join(last_over, F.col("partition_value").eqNullSafe(F.col("__over_value")), "left")
              .drop("__over_value"))
     start = F.greatest(F.coalesce(last_full, F.lit(0)), F.coalesce(F.col("last_over"), F.lit(0)))
     return (pairs.filter(F.col("load_id") >= start)
-            .select("load_id", F.col("partition_value").alias(vt.key)).distinct())
+            .select(F.col("from_load").alias("load_id"), F.col("partition_value").alias(vt.key)).distinct())
+
+
+def visible_loads(spark: SparkSession, vt: VersionedTable, load_id: int) -> DataFrame:
+    """The ``(load_id, partition value)`` folders that make up the state after ``load_id``."""
+    log = load_log(spark, vt)
+    if log is None:
+        raise ValueError("the table has no loads")
+    return _visible(vt, log.filter(F.col("load_id") <= load_id))
 
 
 def read_as_of(spark: SparkSession, vt: VersionedTable, load_id: int,
@@ -162,10 +184,14 @@ def read_as_of(spark: SparkSession, vt: VersionedTable, load_id: int,
     return rows.select(*data_cols)
 
 
-def restore_load(spark: SparkSession, vt: VersionedTable, load_id: int,
-                 target_bytes: int | None = TARGET_FILE_BYTES, schema: T.StructType | None = None) -> int:
-    """Make the table equal its state after ``load_id`` again; logged as a new load."""
-    state = read_as_of(spark, vt, load_id, schema)
-    if spark.catalog.tableExists(vt.table.name):
-        state = state.select(*spark.table(vt.table.name).columns)
-    return load(state, vt, "restore", target_bytes)
+def restore_load(spark: SparkSession, vt: VersionedTable, load_id: int) -> int:
+    """Make the table equal its state after ``load_id`` again; logged as a new load, without writing any rows."""
+    upto = load_log(spark, vt)
+    if upto is None:
+        raise ValueError("the table has no loads")
+    rows = upto.select("from_load", "partition_value", "rows").distinct()
+    shown = visible_loads(spark, vt, load_id).select(F.col("load_id").alias("__load"), F.col(vt.key).alias("__value"))
+    held = rows.join(shown, (F.col("from_load") == F.col("__load")) & F.col("partition_value").eqNullSafe(F.col("__value")), "left_semi")
+    new_id = next_load_id(spark, vt)
+    _finish(spark, vt, new_id, "restore", held.where("rows > 0"), spark.table(vt.table.name).schema)
+    return new_id

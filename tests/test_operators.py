@@ -114,6 +114,16 @@ def test_density_integrates_to_about_one(spark, hot):
     assert 0.5 < np.trapezoid(ys, xs) <= 1.0 + 1e-9
 
 
+def test_density_equals_the_formula_far_from_all_values(spark):
+    values = np.append(np.random.default_rng(2).normal(0, 1, 5000), [400.0, 1000.0])
+    d = profiling.kernel_density(spark.createDataFrame([(float(v),) for v in values], "v double"), "v").orderBy("grid_index").collect()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    xs = np.linspace(values.min(), values.max(), 200)
+    want = np.exp(-((xs[:, None] - values) / h) ** 2 / 2).sum(1) / (len(values) * h * math.sqrt(2 * math.pi))
+    assert (want == 0).any()
+    np.testing.assert_allclose([r.density for r in d], want, rtol=1e-9, atol=1e-300)
+
+
 def test_crosstab_lists_every_pair_of_many_values(spark):
     df = spark.range(20_000).selectExpr("cast(id as string) c", "id % 2 r")
     out = profiling.crosstab(df, "r", "c")

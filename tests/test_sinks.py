@@ -109,6 +109,32 @@ def test_history_append_mode(spark, built_dir, tmp_path):
     assert _bag(hist.read_as_of(spark, vt, 1)) == _bag(first)
 
 
+def test_loads_are_written_once_and_restored_without_rows(spark, tmp_path):
+    def batch(low, high):
+        value = F.expr("case id % 4 when 0 then null when 1 then 'a b' when 2 then '12:30' else 'it''s' end")
+        return spark.range(low, high).withColumn("part", value).withColumn("v", F.col("id") * 2)
+
+    def files():
+        return {str(f) for f in tmp_path.rglob("*.parquet") if "loads" not in f.parts}
+
+    vt = hist.versioned("tests_db.once", str(tmp_path), "part")
+    hist.load(batch(0, 40), vt, "replace")
+    hist.load(batch(40, 50), vt, "append")
+    hist.load(batch(50, 51).where("part is not null"), vt, "overwrite")
+    assert {r["part"] for r in spark.table(vt.table.name).collect()} == {None, "a b", "12:30", "it's"}
+    written = files()
+    assert sum(spark.read.parquet(f).count() for f in written) == 51
+    assert hist.restore_load(spark, vt, 1) == 4
+    assert rows_of(spark.table(vt.table.name)) == rows_of(batch(0, 40))
+    assert files() == written
+    hist.load(batch(90, 94), vt, "append")
+    want = rows_of(batch(0, 40).unionByName(batch(90, 94)))
+    assert rows_of(spark.table(vt.table.name)) == rows_of(hist.read_as_of(spark, vt, 5).select("id", "part", "v")) == want
+    spark.sql(f"DROP VIEW {vt.table.name}")  # as in a new session without a shared catalog
+    assert rows_of(hist.reopen(spark, vt).select("id", "part", "v")) == want
+    assert spark.sql("SHOW TABLES IN tests_db LIKE 'once_load_*'").count() == 2
+
+
 def test_write_by_date_replaces_only_batch_dates(spark, built_dir, tmp_path):
     path = str(tmp_path / "by_date")
     rows = _clean(spark, built_dir)
@@ -143,7 +169,7 @@ def test_unknown_mode_is_rejected(spark, built_dir, tmp_path):
 
 @pytest.mark.parametrize("mode", ["replace", "overwrite", "append"])
 @pytest.mark.parametrize("first", [True, False])
-@pytest.mark.parametrize("stops_at", ["create_or_replace overwrite_partitions append_table", "log"])
+@pytest.mark.parametrize("stops_at", ["table", "log"])
 def test_a_failed_load_can_be_run_again(spark, tmp_path, monkeypatch, mode, first, stops_at):
     def batch(low, high):
         return spark.range(low, high).withColumn("request_date", F.expr("date_add(date'2025-06-01', cast(id % 3 as int))"))
@@ -155,8 +181,7 @@ def test_a_failed_load_can_be_run_again(spark, tmp_path, monkeypatch, mode, firs
         if stops_at == "log":
             m.setattr(F, "localtimestamp", lambda: 1 / 0)  # used by the log alone
         else:
-            for name in stops_at.split():
-                m.setattr(sink, name, lambda *a: 1 / 0)
+            m.setattr(hist, "show_loads", lambda *a: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             hist.load(batch(10, 16), vt, mode)
     done = hist.load(batch(10, 16), vt, mode)
