@@ -126,3 +126,15 @@ def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) ->
         return (F.col(c).cast(target) if strict else F.col(c).try_cast(target)).alias(c)
 
     return df.select(*[convert(c) for c in df.columns])
+
+
+def to_layout(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """The columns named in ``types``, in that order and with those types, and no others.
+
+    Names match whatever their case. A column that ``df`` lacks is null, and so is a
+    value that does not convert.
+    """
+    found = {c.lower(): c for c in df.columns}
+    present = df.select(*[F.col(f"`{found[c.lower()]}`").alias(c) for c in types if c.lower() in found])
+    cast = cast_columns(present, types)
+    return cast.select(*[F.col(c) if c in cast.columns else F.lit(None).cast(t).alias(c) for c, t in types.items()])

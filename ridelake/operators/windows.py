@@ -256,6 +256,43 @@ def compare_neighbours(df: DataFrame, keys: list[str], ts: str, tiebreak: str,
             .drop("__seg", "__prev_last", "__next_first", "__rows", "__rn"))
 
 
+def next_event(marks: DataFrame, events: DataFrame, keys: list[str], ts: str, name: str, segments: int | None = None) -> DataFrame:
+    """Add to each row of ``marks`` the earliest ``ts`` in ``events``, at or after its own, with the same ``keys``.
+
+    Null when there is none; rows whose keys or ``ts`` are null have none either. Both
+    sides are laid in one time order and cut into segments. A row looks at the rest of
+    its segment, then at the first event of the later ones, so a busy key is spread
+    over many tasks and nothing is paired up.
+    """
+    both = marks.withColumn("__event", F.lit(0)).unionByName(
+        events.select(*keys, ts).withColumn("__event", F.lit(1)), allowMissingColumns=True)
+    order: list[OrderSpec] = [(ts, True, True), ("__event", True, True)]
+    event = F.when(F.col("__event") == 1, F.col(ts))
+
+    def derive(w):
+        later = w.orderBy(F.desc("__seg")).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.min("first_event").over(later).alias("__later")]
+
+    out = _with_segment_summary(with_range_segment(both, keys, order, segments=segments), keys, {"first_event": F.min(event)}, derive)
+    rest = (Window.partitionBy(*keys, "__seg").orderBy(F.desc_nulls_last(ts), F.desc("__event"))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    usable = F.lit(True)
+    for c in [*keys, ts]:
+        usable &= F.col(c).isNotNull()
+    return (out.withColumn(name, F.when(usable, F.coalesce(F.min(event).over(rest), F.col("__later"))))
+            .where("__event = 0").select(*marks.columns, name))
+
+
+def sessions(df: DataFrame, keys: list[str], ts: str, tiebreak: str, most_seconds: float, name: str,
+             segments: int | None = None) -> DataFrame:
+    """Number the sessions of each group: rows that follow the one before by at most ``most_seconds`` are in its session."""
+    near = compare_neighbours(df, keys, ts, tiebreak, "__prev", "__next", segments)
+    gap = F.timestamp_diff("MICROSECOND", F.col("__prev"), F.col(ts))
+    begins = near.withColumn("__begins", F.coalesce((gap > int(most_seconds * 1_000_000)).cast("int"), F.lit(1)))
+    numbered = running_total(begins, keys, ts, tiebreak, "__begins", name, segments)
+    return numbered.withColumn(name, F.col(name).cast("bigint")).drop("__prev", "__next", "__begins")
+
+
 def moving_average(df: DataFrame, keys: list[str], order: str, col: str, n: int, name: str) -> DataFrame:
     """Mean of ``col`` over each row and up to ``n - 1`` rows before it in its group.
 

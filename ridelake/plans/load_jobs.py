@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from ridelake.operators import cleaning
 from ridelake.operators.sampling import sample_fraction
-from ridelake.schemas import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, RAW_TRIP_COLUMNS
+from ridelake.schemas import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, RAW_TRIP_COLUMNS, RAW_TRIP_TYPES
 from ridelake.session import work_area
 from ridelake.sinks import history as hist
 from ridelake.sinks import tables as sink
@@ -190,6 +191,19 @@ def quarantine_invalid_trips(spark: SparkSession, base_dir: str, root: str | Non
     return sink.read_table(spark, quarantine, rejected.schema)
 
 
+def load_mixed_layouts(spark: SparkSession, sources: list[str], table: TableRef) -> DataFrame:
+    """Replace a raw trip table with the files of all ``sources``, whatever types, names and order their columns have.
+
+    Each source is a file or a folder whose files share a layout. Spark can't merge
+    layouts whose types differ, so each is read by its own and brought to the
+    table's types. Text that is no number becomes null, and no row is dropped.
+    """
+    parts = [cleaning.to_layout(spark.read.parquet(source), RAW_TRIP_TYPES) for source in sources]
+    rows = reduce(DataFrame.unionByName, parts)
+    sink.create_or_replace(rows, table, target_bytes=None)
+    return sink.read_table(spark, table, rows.schema)
+
+
 def elt_two_stage(spark: SparkSession, base_dir: str, cutoff: str = "2025-07-15",
                   root: str | None = None) -> DataFrame:
     """Land raw trips in two parts (up to the cutoff, then the rest) in a raw

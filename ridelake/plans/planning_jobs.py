@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.time import as_ntz, weekday_monday0
 from ridelake.operators.intervals import daily_peak_overlap
-from ridelake.operators.windows import null_safe_join
+from ridelake.operators.quantiles import grouped_exact_quantiles
+from ridelake.operators.relational import lookup_join
+from ridelake.operators.windows import next_event, null_safe_join, sessions
+from ridelake.session import checkpoint_dir
 from ridelake.sources.files import scan_table_file
 
 LICENSEE = "hvfhs_license_num"
+# Zone ids that stand for an unknown place.
+UNKNOWN_ZONES = (264, 265)
 # Weeks of the pattern common to all licensees that count with a licensee's own weeks.
 COMMON_WEEKS = 8
 
@@ -71,3 +76,71 @@ def forecast_hourly_trips(spark: SparkSession, base_dir: str, learn_from: str =
     usual = F.try_divide(F.col("all_own"), weeks) * F.try_divide(F.col("licensee_trips"), every)
     expected = (F.coalesce("own", F.lit(0)) + COMMON_WEEKS * F.coalesce(usual, F.lit(0.0))) / (weeks + COMMON_WEEKS)
     return grid.select(LICENSEE, "request_hour", expected.alias("predicted_trips"))
+
+
+def time_to_next_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long drivers wait where they drop a passenger: seconds until their company's next request from that zone.
+
+    One row per drop-off zone and hour, with the exact median of the gaps and the
+    number of drop-offs that no request follows.
+    """
+    trips = (scan_table_file(spark, base_dir, "trips")
+             .select("trip_id", LICENSEE, "PULocationID", "DOLocationID", "request_datetime", "dropoff_datetime")
+             .dropDuplicates(["trip_id"]))
+    ends = (trips.where((F.col("dropoff_datetime") > F.col("request_datetime")) & ~F.col("DOLocationID").isin(*UNKNOWN_ZONES))
+            .select(LICENSEE, F.col("DOLocationID").alias("zone"), F.col("dropoff_datetime").alias("at")))
+    requests = trips.select(LICENSEE, F.col("PULocationID").alias("zone"), F.col("request_datetime").alias("at"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("at"), F.col("next_at"))
+    checkpoint_dir(spark)
+    gaps = next_event(ends, requests, [LICENSEE, "zone"], "at", "next_at").select(
+        F.col("zone").alias("DOLocationID"), F.hour("at").alias("dropoff_hour"), gap.alias("gap")).checkpoint()
+    keys = ["DOLocationID", "dropoff_hour"]
+    counts = gaps.groupBy(*keys).agg(F.count("*").alias("dropoff_count"), F.count_if(F.col("gap").isNull()).alias("without_next"))
+    medians = grouped_exact_quantiles(gaps, keys, "gap", [0.5]).select(*keys, (F.col("q_0") / 1_000_000).alias("median_gap_sec"))
+    return counts.join(medians, keys, "left")
+
+
+TIME_TO_NEXT_REQUEST_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, hvfhs_license_num AS l, PULocationID AS p, DOLocationID AS d,
+             request_datetime AS r, dropoff_datetime AS e FROM trips),
+gaps AS (
+  SELECT t.d, hour(t.e) AS h, epoch_us(n.r) - epoch_us(t.e) AS gap
+  FROM (SELECT * FROM t WHERE e > r AND d NOT IN (264, 265)) t
+  ASOF LEFT JOIN (SELECT DISTINCT l, p, r FROM t) n ON t.l = n.l AND t.d = n.p AND t.e <= n.r)
+SELECT d AS DOLocationID, CAST(h AS INTEGER) AS dropoff_hour, count(*) AS dropoff_count,
+  count(*) - count(gap) AS without_next, quantile_cont(gap, 0.5) / 1e6 AS median_gap_sec
+FROM gaps GROUP BY ALL
+"""
+
+
+def shared_ride_potential(spark: SparkSession, base_dir: str, minutes: float = 5) -> DataFrame:
+    """How many pairs of trips could have shared a vehicle, per licensee and pickup zone.
+
+    Two trips can share when they are requested in the same zone at most ``minutes``
+    apart and end in the same borough. In time order, a session of trips that each
+    follow the last closely enough gives a pair for every two of them, and no choice of
+    pairs gives more.
+    """
+    zones = scan_table_file(spark, base_dir, "zones").where(~F.col("LocationID").isin(*UNKNOWN_ZONES))
+    trips = (scan_table_file(spark, base_dir, "trips")
+             .select("trip_id", LICENSEE, "PULocationID", "DOLocationID", "request_datetime").dropDuplicates(["trip_id"]))
+    for end, borough in (("PULocationID", "from_borough"), ("DOLocationID", "to_borough")):
+        trips = lookup_join(trips, zones, end, "LocationID", {"Borough": borough}, "inner")
+    keys = [LICENSEE, "PULocationID", "to_borough"]
+    rows = sessions(trips.select(*keys, "trip_id", "request_datetime"), keys, "request_datetime", "trip_id", 60 * minutes, "session")
+    sizes = rows.groupBy(*keys, "session").agg(F.count("*").alias("trips"))
+    return sizes.groupBy(LICENSEE, "PULocationID").agg(
+        F.sum("trips").alias("trip_count"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_pairs"))
+
+
+SHARED_RIDE_POTENTIAL_SQL = """
+WITH t AS (
+  SELECT DISTINCT t.trip_id, t.hvfhs_license_num AS l, t.PULocationID AS p, d.Borough AS b, t.request_datetime AS r
+  FROM trips t JOIN zones o ON o.LocationID = t.PULocationID JOIN zones d ON d.LocationID = t.DOLocationID
+  WHERE t.PULocationID NOT IN (264, 265) AND t.DOLocationID NOT IN (264, 265)),
+marked AS (SELECT *, coalesce(r - lag(r) OVER w > INTERVAL 5 MINUTE, true) AS begins FROM t WINDOW w AS (PARTITION BY l, p, b ORDER BY r, trip_id)),
+numbered AS (SELECT *, sum(begins::INT) OVER (PARTITION BY l, p, b ORDER BY r, trip_id) AS s FROM marked),
+sizes AS (SELECT l, p, count(*) AS n FROM numbered GROUP BY l, p, b, s)
+SELECT l AS hvfhs_license_num, p AS PULocationID, CAST(sum(n) AS BIGINT) AS trip_count, CAST(sum(n // 2) AS BIGINT) AS shared_pairs
+FROM sizes GROUP BY l, p
+"""

@@ -55,6 +55,12 @@ TRIP_MEASURE_COLUMNS = [
     "congestion_surcharge", "airport_fee", "tips", "driver_pay", "cbd_congestion_fee",
 ]
 
+# Spark SQL types of the raw trip columns.
+RAW_TRIP_TYPES = {
+    c: "double" if c in TRIP_MEASURE_COLUMNS else "timestamp_ntz" if c.endswith("_datetime") else "string"
+    for c in RAW_TRIP_COLUMNS
+} | {"trip_id": "bigint", "trip_time": "bigint", "PULocationID": "int", "DOLocationID": "int"}
+
 # The ten columns of the correlation matrix.
 TRIP_CORRELATION_COLUMNS = TRIP_MEASURE_COLUMNS[:10]
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.documents import extract_text, text_dumps
 from ridelake.plans import ingest_jobs as ingest
-from ridelake.schemas import PASSENGER_COLUMNS
+from ridelake.plans import load_jobs
+from ridelake.schemas import PASSENGER_COLUMNS, RAW_TRIP_COLUMNS, RAW_TRIP_TYPES
+from ridelake.sinks.tables import TableRef
 from tests.builders import passenger_rows
 from tests.conftest import rows_of
 
@@ -105,3 +107,17 @@ def test_stack_deliveries_fills_missing_columns(spark, built_dir):
     out = ingest.stack_deliveries(trips, older)
     assert out.columns == trips.columns and out.count() == 2 * trips.count()
     assert out.filter(F.col("airport_fee").isNull()).count() >= trips.count()
+
+
+def test_files_of_different_layouts_become_one_table(spark, tmp_path):
+    older = spark.createDataFrame([(1, 7, 3.0, 2.5, "x")], "trip_id int, PULocationID long, trip_time double, Airport_fee double, note string")
+    newer = spark.createDataFrame([("0.1", 9, 2), ("n/a", None, 3)], "tips string, PULocationID int, trip_id long")
+    paths = [str(tmp_path / name) for name in ("older", "newer")]
+    for df, path in zip((older, newer), paths):
+        df.write.parquet(path)
+    for i, order in enumerate((paths, paths[::-1])):
+        table = TableRef(f"tests_db.mixed_{i}", str(tmp_path / f"table_{i}"), ())
+        got = load_jobs.load_mixed_layouts(spark, order, table)
+        assert dict(got.dtypes) == RAW_TRIP_TYPES and got.columns == RAW_TRIP_COLUMNS
+        assert rows_of(got.select("trip_id", "PULocationID", "trip_time", "airport_fee", "tips")) == [
+            (1, 7, 3, 2.5, None), (2, 9, None, None, 0.1), (3, None, None, None, None)]

@@ -226,3 +226,30 @@ def test_moving_average_of_rows_equals_a_plain_window(spark):
     for block in (3, 50, 10_000):
         found = windows.moving_average_of_rows(rows, ["g"], "t", "id", "v", 7, "mean", block=block)
         assert sorted(map(str, found.collect())) == want
+
+
+@pytest.mark.parametrize("segments", [1, 7, 40])
+def test_next_event_equals_a_search_for_each_row(spark, segments):
+    rng = np.random.default_rng(segments)
+    marks = [(i, None if i % 29 == 0 else int(rng.integers(0, 3) ** 2), None if i % 31 == 0 else int(rng.integers(0, 500))) for i in range(300)]
+    events = [(None if i % 17 == 0 else int(rng.integers(0, 3) ** 2), int(rng.integers(0, 450))) for i in range(60)]
+    time = F.expr("timestamp_ntz'2025-06-01' + make_dt_interval(0, 0, 0, t)")
+    out = windows.next_event(spark.createDataFrame(marks, "id int, k int, t int").withColumn("t", time),
+                             spark.createDataFrame(events, "k int, t int").withColumn("t", time), ["k"], "t", "next", segments)
+    seconds = F.timestamp_diff("SECOND", F.lit("2025-06-01").cast("timestamp_ntz"), F.col("next"))
+    got = {r[0]: r[1] for r in out.select("id", seconds).collect()}
+    want = {i: min((e for g, e in events if k is not None and t is not None and g == k and e >= t), default=None) for i, k, t in marks}
+    assert got == want and out.columns == ["id", "k", "t", "next"]
+
+
+def test_sessions_end_after_a_longer_gap(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, i % 2, int(t)) for i, t in enumerate(np.cumsum(rng.integers(0, 9, 200)))]
+    df = spark.createDataFrame(rows, "id int, k int, s int").withColumn(
+        "t", F.expr("timestamp_ntz'2025-06-01' + make_dt_interval(0, 0, 0, s)"))
+    got = {r.id: r.session for r in windows.sessions(df, ["k"], "t", "id", 8, "session", 9).collect()}
+    for k in (0, 1):
+        number, last = 0, -100
+        for i, _, s in (r for r in rows if r[1] == k):
+            number, last = number + (s - last > 8), s
+            assert got[i] == number
