@@ -58,8 +58,8 @@ def with_real_times(trips: DataFrame) -> DataFrame:
     return trips.withColumns({c: parse_timestamp(F.col(c), "yyyy-MM-dd HH:mm:ss") for c in texts}) if texts else trips
 
 
-def clean_trips(trips: DataFrame) -> DataFrame:
-    """Raw trip records to the 13-column cleaned trip table.
+def clean_trips(trips: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Raw trip records to the 13-column cleaned trip table, after the raw columns named in ``also``.
 
     Valid trips only, ``total_price`` added, ``request_date`` derived from the
     zone-less request time, which may be text. One filter and one projection: Spark pushes the
@@ -70,7 +70,7 @@ def clean_trips(trips: DataFrame) -> DataFrame:
         "request_date": tf.request_date(),
     }
     return (with_real_times(trips).filter(valid_trip_condition())
-            .select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in CLEAN_TRIP_COLUMNS]))
+            .select(*also, *[exprs[c].alias(c) if c in exprs else F.col(c) for c in CLEAN_TRIP_COLUMNS]))
 
 
 def filter_before(df: DataFrame, col: str, cutoff, inclusive: bool = True) -> DataFrame:

@@ -291,6 +291,24 @@ def daily_counts_stream(spark: SparkSession, base_dir: str, root: str | None = N
     return stream.read_counts(spark, output)
 
 
+def trip_table_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The cleaned trip table, every trip once in its newest version, after two raw deliveries.
+
+    The stream is stopped between the deliveries and resumes from its checkpoint.
+    """
+    from ridelake.streaming.trip_table import trip_table_query
+
+    root, suffix = _root(spark, "trip_table_stream", root)
+    vt = hist.versioned(f"{DATABASE}.trips_current_{suffix}", f"{root}/trips_current")
+    for number, name in enumerate(("trips", "resent_trips"), 1):
+        scan_table_file(spark, base_dir, name).select(*RAW_TRIP_COLUMNS).write.parquet(f"{root}/landing/delivery={number}")
+        query = trip_table_query(spark, f"{root}/landing", vt, f"{root}/checkpoint", available_now=True)
+        query.awaitTermination()
+        query.stop()
+    schema = T.StructType([T.StructField("trip_id", T.LongType()), *CLEAN_TRIP_SCHEMA])
+    return sink.read_table(spark, vt.table, schema).select(*schema.names)
+
+
 def _clean_sql(table: str) -> str:
     return f"""SELECT request_datetime, on_scene_datetime, pickup_datetime, dropoff_datetime,
   PULocationID, DOLocationID, trip_miles,
@@ -368,3 +386,8 @@ SELECT {", ".join(RAW_TRIP_COLUMNS)}, concat_ws(',',
   CASE WHEN driver_pay > 0 THEN NULL ELSE 'driver_pay' END, CASE WHEN tips >= 0 THEN NULL ELSE 'tips' END) AS failed_checks
 FROM trips WHERE failed_checks <> ''
 """
+
+TRIP_TABLE_STREAM_SQL = f"""
+WITH newest AS ({MERGE_RESENT_TRIPS_SQL})
+{_clean_sql("newest").replace("SELECT ", "SELECT trip_id, ", 1)}
+"""

@@ -103,12 +103,14 @@ def reopen(spark: SparkSession, vt: VersionedTable) -> DataFrame:
     return spark.table(vt.table.name)
 
 
-def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None = TARGET_FILE_BYTES) -> int:
+def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None = TARGET_FILE_BYTES,
+         replaced: DataFrame | None = None) -> int:
     """Write one load of ``df`` with ``mode`` (``replace``, ``overwrite``, ``append``,
     or ``create_or_overwrite``), show it in the table and log it. Returns the load id.
 
     Rows are computed and written once. A load counts once it is logged: the next
     load starts from the log, so one that failed can simply be run again.
+    An ``overwrite`` also empties the partition values in ``replaced`` that it holds no rows of.
     """
     spark = df.sparkSession
     if mode == "create_or_overwrite":
@@ -120,6 +122,9 @@ def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None
     history_schema = T.StructType([*df.schema.fields, T.StructField("load_id", T.IntegerType())])
     batch = sink.read_folder(spark, vt.history_path, history_schema).filter(F.col("load_id") == load_id)
     held = batch.groupBy(F.col(vt.key).alias("partition_value")).agg(F.count(F.lit(1)).alias("rows"))
+    if replaced is not None:
+        emptied = replaced.select(F.col(vt.key).alias("partition_value"), F.lit(0).cast("long").alias("rows"))
+        held = held.unionByName(emptied).groupBy("partition_value").agg(F.sum("rows").alias("rows"))
     _finish(spark, vt, load_id, mode, held.withColumn("from_load", F.lit(load_id)), df.schema)
     return load_id
 
@@ -142,8 +147,7 @@ def _visible(vt: VersionedTable, log: DataFrame) -> DataFrame:
     last_over = (log.filter(F.col("mode") == "overwrite").groupBy("partition_value")
                  .agg(F.max("load_id").alias("last_over"))
                  .withColumnRenamed("partition_value", "__over_value"))
-    real = ~(F.col("partition_value").isNull() & (F.col("rows") == 0))
-    pairs = (log.filter(real)
+    pairs = (log.filter("rows > 0")
              .join(last_over, F.col("partition_value").eqNullSafe(F.col("__over_value")), "left")
              .drop("__over_value"))
     start = F.greatest(F.coalesce(last_full, F.lit(0)), F.coalesce(F.col("last_over"), F.lit(0)))

@@ -7,13 +7,14 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators.cleaning import clean_trips
-from ridelake.schemas import CLEAN_TRIP_COLUMNS
+from ridelake.operators.cleaning import clean_trips, to_layout
+from ridelake.schemas import CLEAN_TRIP_COLUMNS, RAW_TRIP_TYPES
 from ridelake.sinks import history as hist
 from ridelake.sinks import tables as sink
 from ridelake.sinks.files import write_by_date
 from ridelake.sinks.tables import TableRef
 from ridelake.streaming import daily_counts as stream
+from ridelake.streaming.trip_table import apply_records, newest_records
 from tests.conftest import rows_of
 
 
@@ -234,3 +235,22 @@ def test_counts_refresh_on_a_timer(spark, built_dir, tmp_path):
                 stream.land_files(rows, landing)
     finally:
         query.stop()
+
+
+def test_newest_delivery_decides_each_trip(spark, tmp_path):
+    """Deliveries made up for the test: a trip moves to another date, one turns invalid, one is new."""
+    def records(*rows):
+        given = spark.createDataFrame(rows, "trip_id long, request_datetime string, tips double")
+        full = given.withColumns({c: F.lit(1.0) for c in RAW_TRIP_TYPES if c not in given.columns and RAW_TRIP_TYPES[c] in ("double", "bigint")})
+        return to_layout(full, RAW_TRIP_TYPES)
+
+    vt = hist.versioned("tests_db.newest", str(tmp_path / "t"))
+    first = records((1, "2025-06-01 08:00:00", 1.0), (2, "2025-06-02 08:00:00", 1.0), (3, "2025-06-02 09:00:00", 1.0), (4, "2025-06-04 09:00:00", 1.0))
+    second = records((1, "2025-06-03 08:00:00", 5.0), (2, "2025-06-02 08:00:00", -1.0), (5, "2025-06-03 08:00:00", 2.0))
+    apply_records(first, vt)
+    want = [(1, "2025-06-03", 5.0), (3, "2025-06-02", 1.0), (4, "2025-06-04", 1.0), (5, "2025-06-03", 2.0)]
+    for _ in range(2):  # a batch that runs again changes nothing
+        apply_records(second, vt)
+        assert rows_of(spark.table(vt.table.name).selectExpr("trip_id", "cast(request_date as string)", "tips")) == want
+    both = first.withColumn("delivery", F.lit(1)).union(second.withColumn("delivery", F.lit(2)))
+    assert rows_of(newest_records(both).select("trip_id", "tips")) == [(1, 5.0), (2, -1.0), (3, 1.0), (4, 1.0), (5, 2.0)]
