@@ -96,24 +96,28 @@ def with_range_segment(df: DataFrame, keys: list[str], order: list[OrderSpec], n
     """Add the segment number of each row in the window order.
 
     A row's segment is the number of boundaries below its sort key, found by
-    a binary search with one projection per bit; rows with equal sort keys
-    share a segment.
+    a binary search; rows with equal sort keys share a segment. The search is one
+    fold over its steps: as a column for each step, each naming the one before
+    several times, the plan would grow exponentially when Spark merges them.
     """
     segments = segments or default_segments(df.sparkSession)
     rows = df.count()
-    out = df.withColumn(name, F.lit(0))
     if rows == 0 or segments <= 1:
-        return out
+        return df.withColumn(name, F.lit(0))
     key = sort_key(df, keys, order)
     bounds = _boundaries(df, key, rows, segments, per_segment, seed)
-    out = out.withColumn("__sk", key)
-    step = 1 << ((segments - 1).bit_length() - 1)
-    while step:
-        probe = F.col(name) + F.lit(step)
-        below = (probe < F.lit(segments)) & (F.try_element_at(bounds, probe) < F.col("__sk"))
-        out = out.withColumn(name, F.when(below, probe).otherwise(F.col(name)))
-        step >>= 1
-    return out.drop("__sk")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range((segments - 1).bit_length()))])
+
+    def search(sought: Column) -> Column:
+        def narrow(found: Column, step: Column) -> Column:
+            below = (found + step < F.lit(segments)) & (F.try_element_at("__cuts", found + step) < sought)
+            return F.when(below, found + step).otherwise(found)
+
+        return F.aggregate(steps, F.lit(0), narrow)
+
+    # In an array of one, the key is made once for a row and not at every step.
+    segment = F.coalesce(F.transform(F.array(key), search)[0], F.lit(0))
+    return df.withColumn("__cuts", bounds).withColumn(name, segment).drop("__cuts")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -253,3 +253,11 @@ def test_sessions_end_after_a_longer_gap(spark):
         for i, _, s in (r for r in rows if r[1] == k):
             number, last = number + (s - last > 8), s
             assert got[i] == number
+
+
+def test_positions_plan_with_as_many_segments_as_a_default_session_has(spark):
+    """Joining the summary of 800 segments to their rows must not multiply the search for a row's segment."""
+    rows = spark.range(2000).select((F.col("id") * 7919 % 2003).alias("v"), "id")
+    numbered = row_positions(rows, [("v", True, True), ("id", True, True)], "at", segments=800)
+    assert len(numbered._jdf.queryExecution().executedPlan().toString()) < 20_000
+    assert [r.at for r in numbered.orderBy("v", "id").collect()] == list(range(2000))
