@@ -261,3 +261,10 @@ def test_positions_plan_with_as_many_segments_as_a_default_session_has(spark):
     numbered = row_positions(rows, [("v", True, True), ("id", True, True)], "at", segments=800)
     assert len(numbered._jdf.queryExecution().executedPlan().toString()) < 20_000
     assert [r.at for r in numbered.orderBy("v", "id").collect()] == list(range(2000))
+
+
+def test_moving_average_plans_with_800_segments(spark):
+    rows = spark.range(500).selectExpr("id % 2 as g", "id as t", "id", "id as v")
+    found = windows.moving_average_of_rows(rows, ["g"], "t", "id", "v", 3, "mean", segments=800)
+    assert len(found._jdf.queryExecution().executedPlan().toString()) < 20_000
+    assert {r.id: r["mean"] for r in found.collect()} == {i: sum(x := [j for j in (i, i - 2, i - 4) if j >= 0]) / len(x) for i in range(500)}
