@@ -268,3 +268,11 @@ def test_moving_average_plans_with_800_segments(spark):
     found = windows.moving_average_of_rows(rows, ["g"], "t", "id", "v", 3, "mean", segments=800)
     assert len(found._jdf.queryExecution().executedPlan().toString()) < 20_000
     assert {r.id: r["mean"] for r in found.collect()} == {i: sum(x := [j for j in (i, i - 2, i - 4) if j >= 0]) / len(x) for i in range(500)}
+
+
+def test_sessions_plan_with_800_segments(spark):
+    """Sessions search for segments twice, the second time over the result of the first."""
+    rows = spark.range(300).selectExpr("id", "id % 2 as k", "timestamp_ntz'2025-06-01' + make_dt_interval(0, 0, 0, id + id div 100 * 60) as t")
+    found = windows.sessions(rows, ["k"], "t", "id", 30, "session", 800)
+    assert len(found._jdf.queryExecution().executedPlan().toString()) < 40_000
+    assert {(r.id, r.session) for r in found.collect()} == {(i, i // 100 + 1) for i in range(300)}
