@@ -276,3 +276,15 @@ def test_sessions_plan_with_800_segments(spark):
     found = windows.sessions(rows, ["k"], "t", "id", 30, "session", 800)
     assert len(found._jdf.queryExecution().executedPlan().toString()) < 40_000
     assert {(r.id, r.session) for r in found.collect()} == {(i, i // 100 + 1) for i in range(300)}
+
+
+def test_tables_side_by_side_plan_in_a_session_with_200_partitions(spark):
+    was = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        left, right, order = spark.range(40), spark.range(100, 130), [("id", True, True)]
+        found = concat_columns(left, right, order, order, {"id": "a"}, {"id": "b"})
+        assert len(found._jdf.queryExecution().executedPlan().toString()) < 30_000
+        assert sorted(map(tuple, found.collect())) == [(i, i, i + 100 if i < 30 else None) for i in range(40)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", was)
