@@ -23,9 +23,18 @@ UNKNOWN_ZONES = (264, 265)
 COMMON_WEEKS = 8
 
 
+def _each_once(trips: DataFrame) -> DataFrame:
+    """One row for each trip id.
+
+    The rows are dealt out by id first: otherwise each task that reads a file would
+    sort all rows of its share of it, which takes many times the memory of the file.
+    """
+    return trips.repartition("trip_id").dropDuplicates(["trip_id"])
+
+
 def peak_trips_underway(spark: SparkSession, base_dir: str) -> DataFrame:
     """Largest number of each licensee's trips under way at one moment, per day."""
-    trips = scan_table_file(spark, base_dir, "trips").dropDuplicates(["trip_id"])
+    trips = _each_once(scan_table_file(spark, base_dir, "trips"))
     peaks = daily_peak_overlap(trips, LICENSEE, "pickup_datetime", "dropoff_datetime")
     return peaks.select(LICENSEE, F.col("day").alias("trip_date"), F.col("peak").alias("peak_trips"),
                         F.col("first_at").alias("first_peak_at"))
@@ -56,7 +65,7 @@ def forecast_hourly_trips(spark: SparkSession, base_dir: str, learn_from: str =
     hours with few trips.
     """
     start, end = dt.date.fromisoformat(learn_from), dt.date.fromisoformat(first_day)
-    trips = scan_table_file(spark, base_dir, "trips").select("trip_id", LICENSEE, "request_datetime").dropDuplicates(["trip_id"])
+    trips = _each_once(scan_table_file(spark, base_dir, "trips").select("trip_id", LICENSEE, "request_datetime"))
     slot = [weekday_monday0(F.col("request_datetime")).alias("weekday"), F.hour("request_datetime").alias("hour")]
     counts = (trips.where((F.col("request_datetime") >= as_ntz(start)) & (F.col("request_datetime") < as_ntz(end)))
               .groupBy(LICENSEE, *slot).agg(F.count("*").alias("own")))
@@ -84,9 +93,8 @@ def time_to_next_request(spark: SparkSession, base_dir: str) -> DataFrame:
     One row per drop-off zone and hour, with the exact median of the gaps and the
     number of drop-offs that no request follows.
     """
-    trips = (scan_table_file(spark, base_dir, "trips")
-             .select("trip_id", LICENSEE, "PULocationID", "DOLocationID", "request_datetime", "dropoff_datetime")
-             .dropDuplicates(["trip_id"]))
+    trips = _each_once(scan_table_file(spark, base_dir, "trips").select(
+        "trip_id", LICENSEE, "PULocationID", "DOLocationID", "request_datetime", "dropoff_datetime"))
     ends = (trips.where((F.col("dropoff_datetime") > F.col("request_datetime")) & ~F.col("DOLocationID").isin(*UNKNOWN_ZONES))
             .select(LICENSEE, F.col("DOLocationID").alias("zone"), F.col("dropoff_datetime").alias("at")))
     requests = trips.select(LICENSEE, F.col("PULocationID").alias("zone"), F.col("request_datetime").alias("at"))
@@ -122,8 +130,8 @@ def shared_ride_potential(spark: SparkSession, base_dir: str, minutes: float = 5
     pairs gives more.
     """
     zones = scan_table_file(spark, base_dir, "zones").where(~F.col("LocationID").isin(*UNKNOWN_ZONES))
-    trips = (scan_table_file(spark, base_dir, "trips")
-             .select("trip_id", LICENSEE, "PULocationID", "DOLocationID", "request_datetime").dropDuplicates(["trip_id"]))
+    trips = _each_once(scan_table_file(spark, base_dir, "trips").select(
+        "trip_id", LICENSEE, "PULocationID", "DOLocationID", "request_datetime"))
     for end, borough in (("PULocationID", "from_borough"), ("DOLocationID", "to_borough")):
         trips = lookup_join(trips, zones, end, "LocationID", {"Borough": borough}, "inner")
     keys = [LICENSEE, "PULocationID", "to_borough"]

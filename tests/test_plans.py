@@ -1,6 +1,6 @@
 """The physical plans have the shape the jobs are written for."""
 
-from ridelake.plans import passenger_queries, profile_queries, trip_queries, trip_windows
+from ridelake.plans import passenger_queries, planning_jobs, profile_queries, trip_queries, trip_windows
 
 
 def _plan(df):
@@ -37,3 +37,12 @@ def test_zone_lookup_is_broadcast(spark, small_dir):
 def test_one_scan_for_many_columns(spark, small_dir):
     plan = _plan(profile_queries.null_counts(spark, small_dir))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_trips_are_dealt_out_before_repeats_are_dropped(spark, small_dir):
+    """A task that reads a file only passes its rows on, whatever the size of the file."""
+    trips = spark.read.parquet(f"{small_dir}/trips.parquet")
+    found = planning_jobs._each_once(trips.union(trips))
+    dealt = _plan(found).split("Exchange hashpartitioning(trip_id")
+    assert len(dealt) == 2 and "Aggregate" not in dealt[1] and "Sort" not in dealt[1]
+    assert found.count() == trips.select("trip_id").distinct().count()
