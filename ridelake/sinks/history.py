@@ -62,9 +62,12 @@ def load_log(spark: SparkSession, vt: VersionedTable) -> DataFrame | None:
 
 def next_load_id(spark: SparkSession, vt: VersionedTable) -> int:
     """One more than any load in the log, or in the history of a load that stopped before it was logged."""
-    newest = [folder.agg(F.max("load_id")).first()[0] if folder is not None else 0
-              for folder in (load_log(spark, vt), sink.try_read(spark, vt.history_path))]
-    return max(int(n or 0) for n in newest) + 1
+    log, files = load_log(spark, vt), None
+    if sink.try_read(spark, vt.history_path) is not None:
+        # The folders' names have the ids: a row for each file, and none is opened.
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(vt.history_path)
+    newest = [found.agg(F.max("load_id")).first()[0] for found in (log, files) if found is not None]
+    return max((int(n or 0) for n in newest), default=0) + 1
 
 
 def show_loads(spark: SparkSession, vt: VersionedTable, load_id: int, pairs: DataFrame, schema: T.StructType) -> None:
@@ -125,7 +128,11 @@ def load(df: DataFrame, vt: VersionedTable, mode: str, target_bytes: int | None
     if replaced is not None:
         emptied = replaced.select(F.col(vt.key).alias("partition_value"), F.lit(0).cast("long").alias("rows"))
         held = held.unionByName(emptied).groupBy("partition_value").agg(F.sum("rows").alias("rows"))
-    _finish(spark, vt, load_id, mode, held.withColumn("from_load", F.lit(load_id)), df.schema)
+    held = held.persist()  # one row for each folder; the table and the log need it several times
+    try:
+        _finish(spark, vt, load_id, mode, held.withColumn("from_load", F.lit(load_id)), df.schema)
+    finally:
+        held.unpersist()
     return load_id
 
 

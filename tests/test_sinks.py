@@ -136,6 +136,35 @@ def test_loads_are_written_once_and_restored_without_rows(spark, tmp_path):
     assert spark.sql("SHOW TABLES IN tests_db LIKE 'once_load_*'").count() == 2
 
 
+def test_a_loads_rows_are_counted_once(spark, tmp_path, monkeypatch):
+    vt = hist.versioned("tests_db.counted", str(tmp_path / "t"), "part")
+    rows = spark.range(10).withColumn("part", F.expr("if(id < 4, null, id % 2)"))
+    plans, show = [], hist.show_loads
+
+    def watched(session, table, load_id, pairs, schema):
+        plans.append(pairs._jdf.queryExecution().withCachedData().toString())
+        show(session, table, load_id, pairs, schema)
+
+    monkeypatch.setattr(hist, "show_loads", watched)
+    for mode in ("replace", "overwrite"):
+        hist.load(rows, vt, mode)
+        # What isn't kept from the first count would be scanned again for each use.
+        outside = [line for line in plans[-1].splitlines() if "Relation [id#" in line and not line.strip(" :+-").startswith("InMemory")]
+        assert "InMemoryRelation" in plans[-1] and not outside
+        assert rows_of(spark.table(vt.table.name)) == rows_of(rows)
+    log = hist.load_log(spark, vt).where("rows > 0").select("load_id", "partition_value", "rows")
+    assert rows_of(log) == rows_of(spark.createDataFrame([(n, p, r) for n in (1, 2) for p, r in ((None, 4), (0, 3), (1, 3))], "a int, b long, c long"))
+
+
+def test_the_next_load_needs_no_data_of_a_stopped_one(spark, tmp_path):
+    vt = hist.versioned("tests_db.half_written", str(tmp_path), "part")
+    hist.load(spark.range(4).withColumn("part", F.lit("a")), vt, "replace")
+    broken = tmp_path / "history" / "load_id=7" / "part=a"
+    broken.mkdir(parents=True)
+    (broken / "part-00000.parquet").write_text("half a file, made up for the test")
+    assert hist.next_load_id(spark, vt) == 8
+
+
 def test_write_by_date_replaces_only_batch_dates(spark, built_dir, tmp_path):
     path = str(tmp_path / "by_date")
     rows = _clean(spark, built_dir)
