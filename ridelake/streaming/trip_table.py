@@ -42,7 +42,10 @@ def apply_records(records: DataFrame, vt: VersionedTable) -> int:
     ids = records.select("trip_id")
     old_dates = now.join(ids, "trip_id", "left_semi").select(vt.key)
     touched = summary_side(old_dates.union(fresh.select(vt.key)).distinct())
-    kept = null_safe_join(now, touched, [vt.key], "left_semi").join(ids, "trip_id", "left_anti")
+    # Only a plain filter keeps Spark from opening the other dates' folders; the join doesn't.
+    dates = [r[0] for r in touched.select(F.col(vt.key).cast("string")).collect()]
+    near = now.where(F.col(vt.key).isNull() | F.col(vt.key).cast("string").isin(dates))
+    kept = null_safe_join(near, touched, [vt.key], "left_semi").join(ids, "trip_id", "left_anti")
     return hist.load(kept.unionByName(fresh), vt, "overwrite", replaced=touched)
 
 

@@ -266,16 +266,18 @@ def test_counts_refresh_on_a_timer(spark, built_dir, tmp_path):
         query.stop()
 
 
+def _records(spark, *rows):
+    """Raw trips made up for the tests, valid unless ``tips`` is negative."""
+    given = spark.createDataFrame(rows, "trip_id long, request_datetime string, tips double")
+    full = given.withColumns({c: F.lit(1.0) for c in RAW_TRIP_TYPES if c not in given.columns and RAW_TRIP_TYPES[c] in ("double", "bigint")})
+    return to_layout(full, RAW_TRIP_TYPES)
+
+
 def test_newest_delivery_decides_each_trip(spark, tmp_path):
     """Deliveries made up for the test: a trip moves to another date, one turns invalid, one is new."""
-    def records(*rows):
-        given = spark.createDataFrame(rows, "trip_id long, request_datetime string, tips double")
-        full = given.withColumns({c: F.lit(1.0) for c in RAW_TRIP_TYPES if c not in given.columns and RAW_TRIP_TYPES[c] in ("double", "bigint")})
-        return to_layout(full, RAW_TRIP_TYPES)
-
     vt = hist.versioned("tests_db.newest", str(tmp_path / "t"))
-    first = records((1, "2025-06-01 08:00:00", 1.0), (2, "2025-06-02 08:00:00", 1.0), (3, "2025-06-02 09:00:00", 1.0), (4, "2025-06-04 09:00:00", 1.0))
-    second = records((1, "2025-06-03 08:00:00", 5.0), (2, "2025-06-02 08:00:00", -1.0), (5, "2025-06-03 08:00:00", 2.0))
+    first = _records(spark, (1, "2025-06-01 08:00:00", 1.0), (2, "2025-06-02 08:00:00", 1.0), (3, "2025-06-02 09:00:00", 1.0), (4, "2025-06-04 09:00:00", 1.0))
+    second = _records(spark, (1, "2025-06-03 08:00:00", 5.0), (2, "2025-06-02 08:00:00", -1.0), (5, "2025-06-03 08:00:00", 2.0))
     apply_records(first, vt)
     want = [(1, "2025-06-03", 5.0), (3, "2025-06-02", 1.0), (4, "2025-06-04", 1.0), (5, "2025-06-03", 2.0)]
     for _ in range(2):  # a batch that runs again changes nothing
@@ -283,3 +285,23 @@ def test_newest_delivery_decides_each_trip(spark, tmp_path):
         assert rows_of(spark.table(vt.table.name).selectExpr("trip_id", "cast(request_date as string)", "tips")) == want
     both = first.withColumn("delivery", F.lit(1)).union(second.withColumn("delivery", F.lit(2)))
     assert rows_of(newest_records(both).select("trip_id", "tips")) == [(1, 5.0), (2, -1.0), (3, 1.0), (4, 1.0), (5, 2.0)]
+
+
+def test_a_delivery_opens_only_the_dates_it_touches(spark, tmp_path, monkeypatch):
+    """Trips without a request time count as a date of their own."""
+    vt = hist.versioned("tests_db.touched", str(tmp_path / "t"))
+    plans, load = [], hist.load
+
+    def watched(df, *args, **kw):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return load(df, *args, **kw)
+
+    monkeypatch.setattr(hist, "load", watched)
+    apply_records(_records(spark, (1, None, 1.0), (2, None, 1.0), (3, "2025-06-02 09:00:00", 1.0), (4, "2025-06-04 09:00:00", 1.0)), vt)
+    apply_records(_records(spark, (1, "2025-06-02 08:00:00", 2.0)), vt)
+    assert "PartitionFilters: [(isnull(request_date" in plans[1]
+    want = [(1, "2025-06-02", 2.0), (2, None, 1.0), (3, "2025-06-02", 1.0), (4, "2025-06-04", 1.0)]
+    assert rows_of(spark.table(vt.table.name).selectExpr("trip_id", "cast(request_date as string)", "tips")) == want
+    apply_records(_records(spark, (2, None, -1.0), (3, None, 3.0)), vt)
+    want = [want[0], (3, None, 3.0), want[3]]
+    assert rows_of(spark.table(vt.table.name).selectExpr("trip_id", "cast(request_date as string)", "tips")) == want
