Count trips under way with two shuffles less of every trip

Symptom: peak_trips_underway shuffled far more than it read.
Evidence: Over 1.9 million trips it wrote 234 MB of shuffled data and read 322 MB: the starts and ends of trips were computed and shuffled three times, for the hours, for the midnights and for the moments in between.
Fix: They are summed up within each hour once, and what earlier hours left open is added to the one row per hour. Day and hour are no longer shuffled beside the time that they come from.
Effect: at 1 GB of input CPU 491 -> 337 s, shuffle 2.23 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2587 -> 1483 s, shuffle 13.36 -> 7.58 GB, spill 0.61 -> 0.20 GB, read 2.18 -> 2.18 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 521 -> 327 s, shuffle 2.23 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,31 +15,34 @@ def daily_peak_overlap(intervals: DataFrame, key: str, start: str, end: str) ->
     doesn't end after it starts never is. ``first_at`` is the date's earliest moment
     with that number, midnight included. Dates without an open interval are absent.
 
-    Openings and closings are summed per hour first. Each hour then begins with
-    what the hours before it left open, so no task sees more than one key's hour.
+    Openings and closings are counted within each hour first, from none open. What the
+    hours before left open is then added to one row per hour, so the intervals are
+    read once and no task sees more than one key's hour.
     """
     change = F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).cast("long").alias("change")),
                                F.struct(F.col(end).alias("at"), F.lit(-1).cast("long").alias("change"))))
     changes = (intervals.where(F.col(end) > F.col(start)).select(key, change.alias("c")).groupBy(key, "c.at")
-               .agg(F.sum("c.change").alias("change"))
+               .agg(F.sum("c.change").alias("change")))
+
+    # Dealt out by expressions, so that day and hour needn't be shuffled too.
+    by_hour = (changes.repartition(key, F.to_date("at"), F.hour("at"))
                .select(key, F.to_date("at").alias("day"), F.hour("at").alias("hour"), "at", "change"))
+    rise = F.sum("change").over(Window.partitionBy(key, "day", "hour").orderBy("at"))
+    hours = (by_hour.withColumn("rise", rise).groupBy(key, "day", "hour")
+             .agg(F.sum("change").alias("net"), F.min("at").alias("begins"),
+                  F.min(F.struct((-F.col("rise")).alias("less"), "at")).alias("best")))
 
     in_order = Window.partitionBy(key).orderBy("day", "hour")
-    hours = (changes.groupBy(key, "day", "hour").agg(F.sum("change").alias("net"))
-             .withColumn("open_after", F.sum("net").over(in_order))
-             .withColumn("next_day", F.lead("day").over(in_order)).withColumn("next_hour", F.lead("hour").over(in_order)))
-    begin = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("hour"))
-    carried = hours.select(key, "day", "hour", begin.alias("at"), (F.col("open_after") - F.col("net")).alias("change"))
-    # Midnights that pass while intervals stay open; an hour with changes of its own begins with them already.
-    last = F.when(F.col("next_hour") == 0, F.date_sub("next_day", 1)).otherwise(F.col("next_day"))
-    midnights = (hours.where((F.col("open_after") > 0) & (last > F.col("day")))
-                 .select(key, F.explode(F.sequence(F.date_add("day", 1), last)).alias("day"), "open_after")
-                 .select(key, "day", F.lit(0).alias("hour"), F.col("day").cast("timestamp_ntz").alias("at"),
-                         F.col("open_after").alias("change")))
-
-    # Changes at the same moment count together: the frame ends with the last of them.
-    so_far = Window.partitionBy(key, "day", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    moments = changes.union(carried).union(midnights).withColumn("open", F.sum("change").over(so_far))
+    hours = (hours.withColumn("open_after", F.sum("net").over(in_order))
+             .withColumn("next_begins", F.lead("begins").over(in_order)))
+    # A row for the hour itself, and one for each midnight that passes before the next change while intervals stay open.
+    last = F.when(F.col("open_after") > 0, F.to_date(F.col("next_begins") - F.lit(dt.timedelta(microseconds=1))))
+    dates = hours.withColumn("date", F.explode(F.sequence("day", F.greatest("day", last))))
+    own = F.col("date") == F.col("day")
+    moments = dates.select(
+        key, F.col("date").alias("day"),
+        F.when(own, F.col("open_after") - F.col("net") - F.col("best.less")).otherwise(F.col("open_after")).alias("open"),
+        F.when(own, F.col("best.at")).otherwise(F.col("date").cast("timestamp_ntz")).alias("at"))
     best = F.min(F.struct((-F.col("open")).alias("less"), "at"))
     return (moments.where("open > 0").groupBy(key, "day").agg(best.alias("best"))
             .select(key, "day", (-F.col("best.less")).alias("peak"), F.col("best.at").alias("first_at")))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.windows import with_range_segment
 from ridelake.operators import profiling, windows
+from ridelake.operators.intervals import daily_peak_overlap
 from ridelake.operators.quantiles import approx_quantiles, exact_quantiles
 from ridelake.operators.relational import concat_columns, row_positions
 from ridelake.operators.sampling import sample_fraction, sample_n
+from tests.conftest import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -288,3 +290,21 @@ def test_tables_side_by_side_plan_in_a_session_with_200_partitions(spark):
         assert sorted(map(tuple, found.collect())) == [(i, i, i + 100 if i < 30 else None) for i in range(40)]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", was)
+
+
+def test_peak_overlap_around_midnight(spark):
+    intervals = spark.createDataFrame([
+        ("ends", "2025-06-01 23:00:00", "2025-06-02 00:00:00"), ("ends", "2025-06-02 00:00:00", "2025-06-02 00:30:00"),
+        ("long", "2025-06-01 10:15:00", "2025-06-03 05:00:00"), ("long", "2025-06-01 12:00:00", "2025-06-02 00:00:00"),
+        ("late", "2025-06-01 22:00:00", "2025-06-02 00:20:00"), ("late", "2025-06-01 22:00:00", "2025-06-02 00:20:00"),
+        ("late", "2025-06-02 00:20:00", "2025-06-02 00:40:00"),
+        (None, "2025-06-01 08:00:00", "2025-06-01 08:10:00"), (None, "2025-06-01 08:05:00", "2025-06-01 08:10:00"),
+        (None, "2025-06-01 08:10:00", "2025-06-01 08:20:00"), (None, "2025-06-01 08:06:00", "2025-06-01 08:06:00"),
+        (None, "2025-06-01 08:06:00", None), ("none", "2025-06-01 08:06:00", "2025-06-01 08:00:00"),
+    ], "k string, a string, b string").select("k", F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz"))
+    found = daily_peak_overlap(intervals, "k", "a", "b").selectExpr("k", "cast(day as string)", "peak", "cast(first_at as string)")
+    assert rows_of(found) == [
+        ("ends", "2025-06-01", 1, "2025-06-01 23:00:00"), ("ends", "2025-06-02", 1, "2025-06-02 00:00:00"),
+        ("late", "2025-06-01", 2, "2025-06-01 22:00:00"), ("late", "2025-06-02", 2, "2025-06-02 00:00:00"),
+        ("long", "2025-06-01", 2, "2025-06-01 12:00:00"), ("long", "2025-06-02", 1, "2025-06-02 00:00:00"),
+        ("long", "2025-06-03", 1, "2025-06-03 00:00:00"), (None, "2025-06-01", 2, "2025-06-01 08:05:00")]

@@ -46,3 +46,10 @@ def test_trips_are_dealt_out_before_repeats_are_dropped(spark, small_dir):
     dealt = _plan(found).split("Exchange hashpartitioning(trip_id")
     assert len(dealt) == 2 and "Aggregate" not in dealt[1] and "Sort" not in dealt[1]
     assert found.count() == trips.select("trip_id").distinct().count()
+
+
+def test_trips_underway_are_counted_from_one_read(spark, small_dir):
+    plan = _plan(planning_jobs.peak_trips_underway(spark, small_dir))
+    assert plan.count("FileScan parquet") == 1
+    # By trip, by moment, by hour, and the few rows of hours by licensee.
+    assert plan.count("Exchange hashpartitioning") == 4
